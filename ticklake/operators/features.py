@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.blocks import BLOCK, HALO, block_bars, unblock
+from ticklake.functions.ranking import bar_positions
 from ticklake.operators.micro import add_microstructure_features
 from ticklake.operators.price import add_price_features
 from ticklake.operators.technical import add_bollinger_bands, add_time_features, rsi_and_macd
@@ -67,26 +68,6 @@ def all_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataF
 
 
 def warmup_skip(bars: DataFrame, warmup: int = 100) -> DataFrame:
-    """Drops each symbol's ``warmup`` bars with the smallest ``bar_idx``.
-
-    A bar's position in its symbol is the count of smaller ``bar_idx`` values.
-    For a symbol whose bar numbers are gap-free that is ``bar_idx - min``, so a
-    small per-symbol table replaces a symbol-wide ranking window; only symbols
-    with gaps are ranked by a window.
-    """
-    from pyspark.sql import Window
-
-    distinct = bars.dropDuplicates(["symbol", "bar_idx"])
-    stats = distinct.groupBy("symbol").agg(
-        F.min("bar_idx").alias("_first"), F.max("bar_idx").alias("_last"), F.count("*").alias("_n")
-    )
-    joined = distinct.join(stats, "symbol")
-    gap_free = F.col("_last") - F.col("_first") + 1 == F.col("_n")
-    dense = joined.where(gap_free & (F.col("bar_idx") - F.col("_first") >= warmup))
-    ranked = (
-        joined.where(~gap_free)
-        .withColumn("_pos", F.row_number().over(Window.partitionBy("symbol").orderBy("bar_idx")) - 1)
-        .where(F.col("_pos") >= warmup)
-        .drop("_pos")
-    )
-    return dense.unionByName(ranked).drop("_first", "_last", "_n")
+    """Drops each symbol's ``warmup`` bars with the smallest ``bar_idx``."""
+    positioned = bar_positions(bars.dropDuplicates(["symbol", "bar_idx"]))
+    return positioned.where(F.col("pos") >= warmup).drop("pos")

@@ -71,13 +71,17 @@ def quarantine(raw: DataFrame) -> DataFrame:
     return with_reason(with_symbol(raw)).where(F.col("reason").isNotNull())
 
 
-def parse_ticks(raw: DataFrame, chunk_us: int = CHUNK_US) -> DataFrame:
+def parse_ticks(raw: DataFrame, chunk_us: int = CHUNK_US, prices_checked: bool = True) -> DataFrame:
     """Valid raw rows with typed columns (not yet de-duplicated).
 
     Keeps the delivered text columns next to the typed ones so that copies can
-    be compared and the quarantine can report rows as delivered.
+    be compared and the quarantine can report rows as delivered. With
+    ``prices_checked=False`` only the date and time rules apply (null and zero
+    prices or volumes stay, as profiling wants them).
     """
-    rows = with_reason(with_symbol(raw)).where(F.col("reason").isNull()).drop("reason")
+    rows = with_reason(with_symbol(raw))
+    ok = F.col("reason").isNull() if prices_checked else ~F.col("reason").isin("bad_date", "bad_time")
+    rows = rows.where(ok).drop("reason")
     t = F.col("time")
     return rows.select(
         "symbol",
@@ -100,7 +104,7 @@ def parse_ticks(raw: DataFrame, chunk_us: int = CHUNK_US) -> DataFrame:
         "time",
         "session",
         F.floor(time_us(t) / F.lit(chunk_us)).alias("chunk"),
-    )
+    ).where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull() & F.col("chunk").isNotNull())
 
 
 
