@@ -296,3 +296,67 @@ def risk_adjusted_reward(replayed: DataFrame, vol_window: int = 20, vol_coef: fl
         (pnl - F.col("cost") - vol_coef * vol * F.abs(F.col("prev_position"))
          - dd_coef * F.pow(F.least(pnl, F.lit(0.0)), 2)).alias("reward_risk"),
     )
+
+
+SIZED_SCHEMA = (
+    "episode_id long, symbol string, step long, bar_idx long, close double, action int, quantity double, "
+    "position double, cash double, avg_entry double, cost double, realized_pnl double, reward double"
+)
+
+
+def _sized_episode(sizes: dict, cfg: ReplayConfig):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("step")
+        closes = pdf["close"].to_numpy(dtype=float)
+        acts = pdf["action"].fillna(HOLD).to_numpy(dtype=np.int64)
+        k_steps = len(pdf) - 1
+        pos, cash, entry = 0.0, cfg.initial_cash, 0.0
+        limit = float(cfg.max_position)
+        rows = []
+        for k in range(k_steps):
+            p = closes[k]
+            prev = pos
+            want = sizes.get(int(acts[k]), 0.0)
+            qty = float(np.clip(pos + want, -limit, limit) - pos)
+            cost = abs(qty) * p * cfg.cost_rate
+            realized = 0.0
+            if qty != 0:
+                if prev != 0 and np.sign(qty) != np.sign(prev):
+                    closed = min(abs(qty), abs(prev))
+                    realized = closed * (p - entry) * np.sign(prev)
+                new_pos = prev + qty
+                if new_pos == 0:
+                    entry = 0.0
+                elif prev == 0 or np.sign(new_pos) != np.sign(prev):
+                    entry = p
+                elif abs(new_pos) > abs(prev):
+                    entry = (entry * abs(prev) + p * abs(qty)) / abs(new_pos)
+                pos = new_pos
+            cash -= qty * p + cost
+            reward = prev * (closes[k + 1] - p) - cost
+            rows.append((k, int(acts[k]), qty, pos, cash, entry if pos != 0 else None, cost, realized, reward))
+        out = pd.DataFrame(rows, columns=["step", "action", "quantity", "position", "cash", "avg_entry", "cost",
+                                          "realized_pnl", "reward"])
+        out.insert(0, "episode_id", pdf["episode_id"].iloc[0])
+        out.insert(1, "symbol", pdf["symbol"].iloc[0])
+        out.insert(3, "bar_idx", pdf["bar_idx"].to_numpy()[:k_steps])
+        out.insert(4, "close", closes[:k_steps])
+        out["action"] = out["action"].astype("Int32")
+        return out
+
+    return run
+
+
+def sized_replay(episodes: DataFrame, actions: DataFrame, bars: DataFrame, sizes: dict,
+                 cfg: ReplayConfig = ReplayConfig()) -> DataFrame:
+    """Replay where each action code trades a signed fraction of a unit (``sizes``: code -> quantity).
+
+    Five-way lots (e.g. ``{1: 0.1, 2: 0.5, 3: -0.1, 4: -0.5}``) or any other
+    map; the position stays within ``[-max_position, max_position]`` (orders are
+    cut at the limit), the entry is the average cost of the open side, and
+    reducing a position realises profit against that average.
+    """
+    steps = episode_slices(episodes, bars, with_end=True)
+    a = actions.dropDuplicates(["episode_id", "bar_idx"]).select("episode_id", "bar_idx", "action")
+    joined = steps.join(a, ["episode_id", "bar_idx"], "left")
+    return joined.groupBy("episode_id").applyInPandas(_sized_episode(dict(sizes), cfg), SIZED_SCHEMA)
