@@ -80,7 +80,9 @@ def parse_ticks(raw: DataFrame, chunk_us: int = CHUNK_US, prices_checked: bool =
     prices or volumes stay, as profiling wants them).
     """
     rows = with_reason(with_symbol(raw))
-    ok = F.col("reason").isNull() if prices_checked else ~F.col("reason").isin("bad_date", "bad_time")
+    ok = F.col("reason").isNull()
+    if not prices_checked:
+        ok = ok | ~F.col("reason").isin("bad_date", "bad_time")
     rows = rows.where(ok).drop("reason")
     t = F.col("time")
     return rows.select(

@@ -1,16 +1,28 @@
 """Reference SQL (DuckDB dialect) that states what some queries return.
 
-Each ``<query>.sql`` beside this module reads the data folder's tables as
-views named after them; tests compare the Spark query with it.
+Each statement reads the data folder's tables as views named after them; the
+tests compare the Spark query with it. Queries whose result SQL cannot state
+plainly (approximate quantiles, random samples, written tables) have none.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).parent / "sql"
+from ticklake.plans import tick_sql
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> SQL text, for every ``.sql`` file present."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name -> SQL text."""
+    return {
+        "tick_normalize": tick_sql.TICK_NORMALIZE,
+        "tick_quarantine": tick_sql.TICK_QUARANTINE,
+        "tick_number": tick_sql.TICK_NUMBER,
+        "tick_bars": tick_sql.TICK_BARS,
+        "tick_bars_short": tick_sql.TICK_BARS_SHORT,
+        "tick_bars_daily": tick_sql.TICK_BARS_DAILY,
+        "time_bars": tick_sql.TIME_BARS,
+        "volume_bars": tick_sql.VOLUME_BARS,
+        "dollar_bars": tick_sql.DOLLAR_BARS,
+        "describe": tick_sql.DESCRIBE,
+        "ticks_per_day": tick_sql.TICKS_PER_DAY,
+        "reduction_ratio": tick_sql.REDUCTION_RATIO,
+    }
