@@ -7,7 +7,7 @@ plainly (approximate quantiles, random samples, written tables) have none.
 
 from __future__ import annotations
 
-from ticklake.plans import tick_sql
+from ticklake.plans import bar_sql, tick_sql
 
 
 def oracle_queries() -> dict[str, str]:
@@ -25,4 +25,27 @@ def oracle_queries() -> dict[str, str]:
         "describe": tick_sql.DESCRIBE,
         "ticks_per_day": tick_sql.TICKS_PER_DAY,
         "reduction_ratio": tick_sql.REDUCTION_RATIO,
+        "returns": bar_sql.RETURNS,
+        "rolling_stats": bar_sql.ROLLING_STATS,
+        "price_position": bar_sql.PRICE_POSITION,
+        "realized_vol": bar_sql.REALIZED_VOL,
+        "vol_ratio": bar_sql.VOL_RATIO,
+        "rolling_moments": bar_sql.ROLLING_MOMENTS,
+        "volume_ma": bar_sql.VOLUME_MA,
+        "volume_zscore": bar_sql.VOLUME_ZSCORE,
+        "vwap_deviation": bar_sql.VWAP_DEVIATION,
+        "dollar_volume_features": bar_sql.DOLLAR_VOLUME_FEATURES,
+        "volume_momentum": bar_sql.VOLUME_MOMENTUM,
+        "trade_sign": bar_sql.TRADE_SIGN,
+        "order_flow_imbalance": bar_sql.ORDER_FLOW_IMBALANCE,
+        "cum_trade_sign": bar_sql.CUM_TRADE_SIGN,
+        "tick_intensity": bar_sql.TICK_INTENSITY,
+        "price_impact": bar_sql.PRICE_IMPACT,
+        "amihud": bar_sql.AMIHUD,
+        "ema": bar_sql.EMA,
+        "rsi": bar_sql.RSI,
+        "macd": bar_sql.MACD,
+        "bollinger": bar_sql.BOLLINGER,
+        "time_features": bar_sql.TIME_FEATURES,
+        "warmup_skip": bar_sql.WARMUP_SKIP,
     }
