@@ -38,6 +38,14 @@ s AS (
 """
 
 
+# Distinct bars with their 0-based position in the symbol's bar order only
+# (kept apart from the feature columns above).
+ORDERED_CTE = """
+b AS (SELECT DISTINCT * FROM bar_archive),
+s AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY bar_idx) - 1 AS rn FROM b)
+"""
+
+
 def _frame(w: int) -> str:
     return f"OVER (PARTITION BY symbol ORDER BY bar_idx ROWS BETWEEN {w - 1} PRECEDING AND CURRENT ROW)"
 
@@ -303,6 +311,162 @@ FROM m
 """
 
 WARMUP_SKIP = f"""
-WITH {BARS_CTE}
+WITH {ORDERED_CTE}
 SELECT symbol, bar_idx, close, volume, date FROM s WHERE rn >= 100
 """
+
+# Whole-sample normalisation per symbol and column, over the bar table's
+# distinct rows.
+NORM_FIT_CTE = """
+b AS (SELECT DISTINCT * FROM bar_archive),
+long AS (
+    SELECT symbol, bar_idx, date, 'bar_return' AS feature, bar_return AS x FROM b
+    UNION ALL SELECT symbol, bar_idx, date, 'range', "range" FROM b
+    UNION ALL SELECT symbol, bar_idx, date, 'volume', CAST(volume AS DOUBLE) FROM b
+    UNION ALL SELECT symbol, bar_idx, date, 'vwap', vwap FROM b
+),
+fit AS (
+    SELECT symbol, feature,
+        avg(x) AS mean, coalesce(nullif(stddev_samp(x), 0), 1) AS sd,
+        min(x) AS mn, CASE WHEN max(x) = min(x) THEN min(x) + 1 ELSE max(x) END AS mx
+    FROM long GROUP BY 1, 2
+),
+scaled AS (
+    SELECT l.symbol, l.bar_idx, l.feature,
+        greatest(-5, least(5, (l.x - f.mean) / f.sd)) AS z,
+        greatest(0, least(1, (l.x - f.mn) / (f.mx - f.mn))) AS mm
+    FROM long l JOIN fit f USING (symbol, feature)
+)
+"""
+
+NORMALIZE_ZSCORE = f"""
+WITH {NORM_FIT_CTE}
+SELECT symbol, bar_idx,
+    max(z) FILTER (WHERE feature = 'bar_return') AS bar_return_norm,
+    max(z) FILTER (WHERE feature = 'range') AS range_norm,
+    max(z) FILTER (WHERE feature = 'volume') AS volume_norm,
+    max(z) FILTER (WHERE feature = 'vwap') AS vwap_norm
+FROM scaled GROUP BY 1, 2
+"""
+
+NORMALIZE_MINMAX = f"""
+WITH {NORM_FIT_CTE}
+SELECT symbol, bar_idx,
+    max(mm) FILTER (WHERE feature = 'bar_return') AS bar_return_norm,
+    max(mm) FILTER (WHERE feature = 'range') AS range_norm,
+    max(mm) FILTER (WHERE feature = 'volume') AS volume_norm,
+    max(mm) FILTER (WHERE feature = 'vwap') AS vwap_norm
+FROM scaled GROUP BY 1, 2
+"""
+
+NORM_PARAMS = f"""
+WITH {NORM_FIT_CTE}
+SELECT symbol, feature, 'zscore' AS method, mean AS a, sd AS b FROM fit
+UNION ALL
+SELECT symbol, feature, 'minmax' AS method, mn AS a, mx AS b FROM fit
+"""
+
+APPLY_NORM_PARAMS = """
+WITH b AS (SELECT DISTINCT * FROM bar_archive),
+fit AS (
+    SELECT symbol,
+        avg(bar_return) AS m1, coalesce(nullif(stddev_samp(bar_return), 0), 1) AS s1,
+        avg(volume) AS m2, coalesce(nullif(stddev_samp(volume), 0), 1) AS s2
+    FROM b WHERE date < DATE '2026-01-01' GROUP BY 1
+)
+SELECT symbol, bar_idx,
+    greatest(-5, least(5, (bar_return - m1) / s1)) AS bar_return_norm,
+    greatest(-5, least(5, (volume - m2) / s2)) AS volume_norm
+FROM b JOIN fit USING (symbol)
+WHERE date >= DATE '2026-01-01'
+"""
+
+RANK_NORMALIZE = """
+WITH b AS (SELECT DISTINCT * FROM bar_archive),
+r AS (
+    SELECT symbol, bar_idx,
+        CASE WHEN bar_return IS NOT NULL THEN
+            rank() OVER (PARTITION BY symbol ORDER BY bar_return) END AS r1,
+        count(bar_return) OVER (PARTITION BY symbol) AS n1,
+        rank() OVER (PARTITION BY symbol ORDER BY volume) AS r2,
+        count(volume) OVER (PARTITION BY symbol) AS n2,
+        bar_return, volume
+    FROM b
+)
+SELECT symbol, bar_idx,
+    CASE WHEN bar_return IS NULL THEN NULL WHEN n1 = 1 THEN 0.0 ELSE (r1 - 1) / (n1 - 1.0) END AS bar_return_rank,
+    CASE WHEN volume IS NULL THEN NULL WHEN n2 = 1 THEN 0.0 ELSE (r2 - 1) / (n2 - 1.0) END AS volume_rank
+FROM r
+"""
+
+ROLLING_ZSCORE_NORMALIZE = f"""
+WITH {BARS_CTE}
+SELECT symbol, bar_idx,
+    {", ".join(
+        f"CASE WHEN {roll('avg', x, 100)} IS NOT NULL THEN greatest(-5, least(5, ({x} - {roll('avg', x, 100)}) / "
+        f"coalesce(nullif({roll('stddev_samp', x, 100)}, 0), 1))) END AS {x}_rz"
+        for x in ("close", "volume", "bar_return"))}
+FROM s
+"""
+
+
+def _state_sql(columns: list[str]) -> str:
+    zs = ", ".join(
+        f"coalesce(greatest(-5, least(5, ({c} - avg({c}) OVER p) / "
+        f"coalesce(nullif(stddev_samp({c}) OVER p, 0), 1))), 0)"
+        for c in columns
+    )
+    return f"""
+WITH {ORDERED_CTE},
+kept AS (SELECT * FROM s WHERE rn >= 100)
+SELECT symbol, bar_idx, close, [{zs}] AS state
+FROM kept
+WINDOW p AS (PARTITION BY symbol)
+"""
+
+
+STATE_VECTOR = _state_sql(["bar_return", '"range"', "volume_mean", "vwap", "duration_us", "price_std"])
+STATE_WITH_PRICE = _state_sql(["bar_return", "volume_mean"])
+
+HISTOGRAM = """
+WITH b AS (SELECT DISTINCT * FROM bar_archive),
+x AS (SELECT symbol, bar_return AS x FROM b WHERE bar_return IS NOT NULL AND NOT isnan(bar_return)),
+rng AS (SELECT symbol, min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 100.0 AS width FROM x GROUP BY 1),
+binned AS (
+    SELECT symbol,
+        CAST(CASE WHEN width = 0 THEN 0 ELSE least(floor((x - lo) / width), 99) END AS INT) AS bin
+    FROM x JOIN rng USING (symbol)
+),
+counts AS (SELECT symbol, bin, count(*) AS c FROM binned GROUP BY 1, 2),
+grid AS (SELECT symbol, lo, width, CAST(bin AS INT) AS bin FROM rng, range(100) t(bin))
+SELECT g.symbol, g.bin, g.lo + g.bin * g.width AS bin_lo, g.lo + (g.bin + 1) * g.width AS bin_hi,
+    coalesce(c.c, 0) AS count
+FROM grid g LEFT JOIN counts c USING (symbol, bin)
+"""
+
+RETURN_MOMENTS = """
+WITH b AS (SELECT DISTINCT * FROM bar_archive),
+x AS (SELECT symbol, bar_return AS x FROM b WHERE bar_return IS NOT NULL AND NOT isnan(bar_return)),
+m AS (SELECT symbol, count(*) AS n, avg(x) AS mu FROM x GROUP BY 1),
+c AS (
+    SELECT symbol, n, mu,
+        avg((x - mu) * (x - mu)) AS m2,
+        avg((x - mu) * (x - mu) * (x - mu)) AS m3,
+        avg((x - mu) * (x - mu) * (x - mu) * (x - mu)) AS m4
+    FROM x JOIN m USING (symbol) GROUP BY 1, 2, 3
+)
+SELECT symbol, n, mu AS mean, sqrt(m2) AS std,
+    CASE WHEN m2 <> 0 THEN m3 / pow(m2, 1.5) END AS skew,
+    CASE WHEN m2 <> 0 THEN m4 / (m2 * m2) - 3 END AS kurtosis
+FROM c
+"""
+
+HEAD_ROWS = f"""
+WITH {ORDERED_CTE}
+SELECT symbol, bar_idx, open, high, low, close, volume, date FROM s WHERE rn < 10
+"""
+
+CHART_SERIES = f"""
+WITH {ORDERED_CTE}
+SELECT symbol, bar_idx, rn AS pos, close, volume, bar_return FROM s
+"""

@@ -48,4 +48,16 @@ def oracle_queries() -> dict[str, str]:
         "bollinger": bar_sql.BOLLINGER,
         "time_features": bar_sql.TIME_FEATURES,
         "warmup_skip": bar_sql.WARMUP_SKIP,
+        "normalize_zscore": bar_sql.NORMALIZE_ZSCORE,
+        "normalize_minmax": bar_sql.NORMALIZE_MINMAX,
+        "norm_params": bar_sql.NORM_PARAMS,
+        "apply_norm_params": bar_sql.APPLY_NORM_PARAMS,
+        "rank_normalize": bar_sql.RANK_NORMALIZE,
+        "rolling_zscore_normalize": bar_sql.ROLLING_ZSCORE_NORMALIZE,
+        "state_vector": bar_sql.STATE_VECTOR,
+        "state_with_price": bar_sql.STATE_WITH_PRICE,
+        "histogram": bar_sql.HISTOGRAM,
+        "return_moments": bar_sql.RETURN_MOMENTS,
+        "head_rows": bar_sql.HEAD_ROWS,
+        "chart_series": bar_sql.CHART_SERIES,
     }
