@@ -7,7 +7,7 @@ plainly (approximate quantiles, random samples, written tables) have none.
 
 from __future__ import annotations
 
-from ticklake.plans import bar_sql, tick_sql
+from ticklake.plans import bar_sql, episode_sql, tick_sql
 
 
 def oracle_queries() -> dict[str, str]:
@@ -60,4 +60,14 @@ def oracle_queries() -> dict[str, str]:
         "return_moments": bar_sql.RETURN_MOMENTS,
         "head_rows": bar_sql.HEAD_ROWS,
         "chart_series": bar_sql.CHART_SERIES,
+        "episode_bounds": episode_sql.EPISODE_BOUNDS,
+        "episode_slices": episode_sql.EPISODE_SLICES,
+        "replay_positions": episode_sql.REPLAY_POSITIONS,
+        "step_reward": episode_sql.STEP_REWARD,
+        "unrealized_pnl": episode_sql.UNREALIZED_PNL,
+        "return_pct": episode_sql.RETURN_PCT,
+        "trade_ledger": episode_sql.TRADE_LEDGER,
+        "episode_stats": episode_sql.EPISODE_STATS,
+        "evaluation_summary": episode_sql.EVALUATION_SUMMARY,
+        "action_quality": episode_sql.ACTION_QUALITY,
     }
