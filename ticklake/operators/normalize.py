@@ -17,7 +17,8 @@ CLIP = (-5.0, 5.0)
 
 
 def _clip(x, lo: float, hi: float):
-    return F.least(F.greatest(x, F.lit(lo)), F.lit(hi))
+    """``x`` limited to ``[lo, hi]``; null stays null (``least``/``greatest`` alone skip nulls)."""
+    return F.when(x.isNotNull(), F.least(F.greatest(x, F.lit(lo)), F.lit(hi)))
 
 
 def fit_params(df: DataFrame, columns: list[str], method: str = "zscore", key: str = "symbol") -> DataFrame:

@@ -55,6 +55,11 @@ def roll(agg: str, x: str, w: int) -> str:
     return f"CASE WHEN count({x}) {_frame(w)} = {w} THEN {agg}({x}) {_frame(w)} END"
 
 
+def clip(x: str, lo: int, hi: int) -> str:
+    """``x`` limited to ``[lo, hi]``, null staying null (``least``/``greatest`` skip nulls)."""
+    return f"CASE WHEN ({x}) IS NOT NULL THEN greatest({lo}, least({hi}, {x})) END"
+
+
 def lag(x: str, p: int) -> str:
     return f"lag({x}, {p}) OVER (PARTITION BY symbol ORDER BY bar_idx)"
 
@@ -317,7 +322,7 @@ SELECT symbol, bar_idx, close, volume, date FROM s WHERE rn >= 100
 
 # Whole-sample normalisation per symbol and column, over the bar table's
 # distinct rows.
-NORM_FIT_CTE = """
+NORM_FIT_CTE = f"""
 b AS (SELECT DISTINCT * FROM bar_archive),
 long AS (
     SELECT symbol, bar_idx, date, 'bar_return' AS feature, bar_return AS x FROM b
@@ -333,8 +338,8 @@ fit AS (
 ),
 scaled AS (
     SELECT l.symbol, l.bar_idx, l.feature,
-        greatest(-5, least(5, (l.x - f.mean) / f.sd)) AS z,
-        greatest(0, least(1, (l.x - f.mn) / (f.mx - f.mn))) AS mm
+        {clip("(l.x - f.mean) / f.sd", -5, 5)} AS z,
+        {clip("(l.x - f.mn) / (f.mx - f.mn)", 0, 1)} AS mm
     FROM long l JOIN fit f USING (symbol, feature)
 )
 """
@@ -366,7 +371,7 @@ UNION ALL
 SELECT symbol, feature, 'minmax' AS method, mn AS a, mx AS b FROM fit
 """
 
-APPLY_NORM_PARAMS = """
+APPLY_NORM_PARAMS = f"""
 WITH b AS (SELECT DISTINCT * FROM bar_archive),
 fit AS (
     SELECT symbol,
@@ -375,8 +380,8 @@ fit AS (
     FROM b WHERE date < DATE '2026-01-01' GROUP BY 1
 )
 SELECT symbol, bar_idx,
-    greatest(-5, least(5, (bar_return - m1) / s1)) AS bar_return_norm,
-    greatest(-5, least(5, (volume - m2) / s2)) AS volume_norm
+    {clip("(bar_return - m1) / s1", -5, 5)} AS bar_return_norm,
+    {clip("(volume - m2) / s2", -5, 5)} AS volume_norm
 FROM b JOIN fit USING (symbol)
 WHERE date >= DATE '2026-01-01'
 """
@@ -399,21 +404,22 @@ SELECT symbol, bar_idx,
 FROM r
 """
 
+def _rolling_z(x: str) -> str:
+    mean = roll("avg", x, 100)
+    sd = f"coalesce(nullif({roll('stddev_samp', x, 100)}, 0), 1)"
+    return f"CASE WHEN {mean} IS NOT NULL THEN {clip(f'({x} - {mean}) / {sd}', -5, 5)} END AS {x}_rz"
+
+
 ROLLING_ZSCORE_NORMALIZE = f"""
 WITH {BARS_CTE}
-SELECT symbol, bar_idx,
-    {", ".join(
-        f"CASE WHEN {roll('avg', x, 100)} IS NOT NULL THEN greatest(-5, least(5, ({x} - {roll('avg', x, 100)}) / "
-        f"coalesce(nullif({roll('stddev_samp', x, 100)}, 0), 1))) END AS {x}_rz"
-        for x in ("close", "volume", "bar_return"))}
+SELECT symbol, bar_idx, {", ".join(_rolling_z(x) for x in ("close", "volume", "bar_return"))}
 FROM s
 """
 
 
 def _state_sql(columns: list[str]) -> str:
     zs = ", ".join(
-        f"coalesce(greatest(-5, least(5, ({c} - avg({c}) OVER p) / "
-        f"coalesce(nullif(stddev_samp({c}) OVER p, 0), 1))), 0)"
+        f"coalesce({clip(f'({c} - avg({c}) OVER p) / coalesce(nullif(stddev_samp({c}) OVER p, 0), 1)', -5, 5)}, 0)"
         for c in columns
     )
     return f"""

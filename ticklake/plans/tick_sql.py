@@ -46,7 +46,7 @@ valid AS (
         CAST(substr(time, 3, 2) AS BIGINT) AS minute,
         CAST(substr(time, 5, 2) AS BIGINT) AS second,
         CAST(substr(time, 7, 6) AS BIGINT) AS microsecond,
-        CAST(session AS INT) AS session_int,
+        TRY_CAST(session AS INT) AS session_int,
         price,
         volume,
         isin_code,
@@ -57,9 +57,11 @@ valid AS (
     FROM checked
     WHERE reason IS NULL
 ),
+-- Ticks in time order; the columns after transaction_id only settle exact
+-- ties of repeated keys, in the same way as the library.
 numbered AS (
     SELECT *,
-        row_number() OVER (PARTITION BY symbol ORDER BY trade_date, time_us, transaction_id) - 1 AS tick_no
+        row_number() OVER (PARTITION BY symbol ORDER BY trade_date, time_us, transaction_id, price, volume, session_int NULLS FIRST, isin_code NULLS FIRST, supervision_flag NULLS FIRST) - 1 AS tick_no
     FROM valid
 )
 """
@@ -97,7 +99,7 @@ bars AS (
         arg_min(trade_date, tick_no) AS date,
         arg_min(time_us, tick_no) AS time_start_us,
         arg_max(time_us, tick_no) AS time_end_us,
-        arg_min(session_int, tick_no) AS session,
+        arg_min_null(session_int, tick_no) AS session,
         avg(price) AS vwap_simple,
         stddev_samp(price) AS price_std,
         avg(volume) AS volume_mean,
@@ -133,7 +135,7 @@ TICK_BARS_DAILY = f"""
 WITH {VALID_TICKS_CTE},
 per_day AS (
     SELECT *,
-        row_number() OVER (PARTITION BY symbol, trade_date ORDER BY time_us, transaction_id) - 1 AS day_no
+        row_number() OVER (PARTITION BY symbol, trade_date ORDER BY time_us, transaction_id, price, volume, session_int NULLS FIRST, isin_code NULLS FIRST, supervision_flag NULLS FIRST) - 1 AS day_no
     FROM valid
 )
 SELECT symbol, trade_date, day_no // 100 AS day_bar,
@@ -156,7 +158,7 @@ WITH {VALID_TICKS_CTE},
 ordered AS (
     SELECT *,
         time_us // 60000000 AS time_bar_idx,
-        row_number() OVER (PARTITION BY symbol, trade_date ORDER BY time_us, transaction_id) AS k
+        row_number() OVER (PARTITION BY symbol, trade_date ORDER BY time_us, transaction_id, price, volume, session_int NULLS FIRST, isin_code NULLS FIRST, supervision_flag NULLS FIRST) AS k
     FROM valid
 )
 SELECT symbol, trade_date, time_bar_idx,
@@ -167,7 +169,7 @@ SELECT symbol, trade_date, time_bar_idx,
     sum(volume)::BIGINT AS volume,
     count(*) AS tick_count,
     min(time_us) AS time_start_us,
-    arg_min(session_int, k) AS session,
+    arg_min_null(session_int, k) AS session,
     (arg_max(price, k) - arg_min(price, k)) / arg_min(price, k) AS bar_return
 FROM ordered
 GROUP BY 1, 2, 3
@@ -271,7 +273,7 @@ VOLUME_BARS = _threshold_bars_sql(
     "volume", 50000, "volume_bar_idx", "", "arg_min(trade_date, tick_no) AS date,"
 ).replace(
     "arg_max(time_us, tick_no) AS time_end_us,",
-    "arg_max(time_us, tick_no) AS time_end_us,\n    arg_min(session_int, tick_no) AS session,",
+    "arg_max(time_us, tick_no) AS time_end_us,\n    arg_min_null(session_int, tick_no) AS session,",
 )
 DOLLAR_BARS = _threshold_bars_sql(
     "price * volume", 50000000, "dollar_bar_idx", "sum(price * volume) AS dollar_value,", ""
