@@ -476,3 +476,21 @@ CHART_SERIES = f"""
 WITH {ORDERED_CTE}
 SELECT symbol, bar_idx, rn AS pos, close, volume, bar_return FROM s
 """
+
+BAR_ARCHIVE_UPSERT = """
+SELECT DISTINCT symbol, bar_idx, open, high, low, close, volume, tick_count, date, vwap, bar_return, duration_us,
+    dollar_volume
+FROM bar_archive
+"""
+
+FEATURES_ROUNDTRIP = f"""
+WITH {BARS_CTE}
+SELECT symbol, bar_idx, close, volume, date, vwap, return_1 FROM s
+"""
+
+# Every stored row (copies kept) of the two symbols with the most rows.
+BARS_ROUNDTRIP = """
+WITH busiest AS (SELECT symbol FROM bar_archive GROUP BY 1 ORDER BY count(*) DESC, symbol LIMIT 2)
+SELECT symbol, bar_idx, open, close, volume, date, price_std, vwap, duration_us
+FROM bar_archive WHERE symbol IN (SELECT symbol FROM busiest)
+"""

@@ -35,6 +35,7 @@ JOB_BAR_COLUMNS = [
 
 
 def _count(spark: SparkSession, path: str, schema=None) -> int:
+    """Rows of a written table; a partitioned table with no rows has no files, so pass its schema."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path).count()
 
@@ -73,7 +74,8 @@ def training_tables(spark: SparkSession, bars: DataFrame, out_dir: str, warmup:
     stored = read_partitioned(spark, f"{out_dir}/features", schema)
     state = N.state_vector(FT.warmup_skip(stored, warmup), list(DEFAULT_STATE_COLUMNS))
     state_schema = write_partitioned(state.select("symbol", "bar_idx", "close", "state"), f"{out_dir}/state", ["symbol"])
-    return {"feature_rows": stored.count(), "state_rows": _count(spark, f"{out_dir}/state"), "_schema": state_schema}
+    return {"feature_rows": stored.count(), "state_rows": _count(spark, f"{out_dir}/state", state_schema),
+            "_schema": state_schema}
 
 
 def prepare(spark: SparkSession, raw: DataFrame, out_dir: str, bar_size: int = 100, warmup: int = 100) -> dict:
@@ -82,7 +84,7 @@ def prepare(spark: SparkSession, raw: DataFrame, out_dir: str, bar_size: int = 1
     ticks = read_partitioned(spark, f"{out_dir}/ticks", report.pop("_schema"))
     bars = B.tick_bars(_bars_from_store(ticks), bar_size).select(*JOB_BAR_COLUMNS)
     schema = write_partitioned(bars, f"{out_dir}/bars", ["symbol"])
-    report["bars"] = _count(spark, f"{out_dir}/bars")
+    report["bars"] = _count(spark, f"{out_dir}/bars", schema)
     report.update(training_tables(spark, read_partitioned(spark, f"{out_dir}/bars", schema), out_dir, warmup))
     return report
 

@@ -14,6 +14,13 @@ def oracle_queries() -> dict[str, str]:
     """Query name -> SQL text."""
     return {
         "tick_normalize": tick_sql.TICK_NORMALIZE,
+        "tick_filter_symbol": tick_sql.TICK_FILTER_SYMBOL,
+        "scan_limit": tick_sql.SCAN_LIMIT,
+        "ingest_tick_files": tick_sql.INGEST_TICK_FILES,
+        "tick_bar_job": tick_sql.TICK_BAR_JOB,
+        "bar_archive_upsert": bar_sql.BAR_ARCHIVE_UPSERT,
+        "features_roundtrip": bar_sql.FEATURES_ROUNDTRIP,
+        "bars_roundtrip": bar_sql.BARS_ROUNDTRIP,
         "tick_quarantine": tick_sql.TICK_QUARANTINE,
         "tick_number": tick_sql.TICK_NUMBER,
         "tick_bars": tick_sql.TICK_BARS,

@@ -12,7 +12,12 @@ from __future__ import annotations
 # 8 digits forming a calendar date; time of exactly 12 digits in range; price
 # > 0 and volume >= 0, both present. Copies count once (a blank supervision
 # flag reads as null, as the feed delivers both for the same meaning).
-VALID_TICKS_CTE = r"""
+# Order of ticks inside one symbol-day: time, then transaction id; the further
+# columns only settle exact ties of repeated keys, the same way the library does.
+TIE_ORDER = "time_us, transaction_id, price, volume, session_int NULLS FIRST, isin_code NULLS FIRST, " \
+    "supervision_flag NULLS FIRST"
+
+VALID_TICKS_CTE = rf"""
 stripped AS (
     SELECT *, trim(issue_code, ' ' || chr(9) || chr(13) || chr(10)) AS symbol
     FROM raw_ticks
@@ -20,10 +25,10 @@ stripped AS (
 checked AS (
     SELECT *,
         CASE
-            WHEN NOT coalesce(regexp_full_match(date, '[0-9]{8}')
+            WHEN NOT coalesce(regexp_full_match(date, '[0-9]{{8}}')
                               AND strftime(try_strptime(date, '%Y%m%d'), '%Y%m%d') = date, false)
                 THEN 'bad_date'
-            WHEN NOT coalesce(regexp_full_match(time, '[0-9]{12}')
+            WHEN NOT coalesce(regexp_full_match(time, '[0-9]{{12}}')
                               AND CAST(substr(time, 1, 2) AS INT) < 24
                               AND CAST(substr(time, 3, 2) AS INT) < 60
                               AND CAST(substr(time, 5, 2) AS INT) < 60, false)
@@ -57,11 +62,9 @@ valid AS (
     FROM checked
     WHERE reason IS NULL
 ),
--- Ticks in time order; the columns after transaction_id only settle exact
--- ties of repeated keys, in the same way as the library.
 numbered AS (
     SELECT *,
-        row_number() OVER (PARTITION BY symbol ORDER BY trade_date, time_us, transaction_id, price, volume, session_int NULLS FIRST, isin_code NULLS FIRST, supervision_flag NULLS FIRST) - 1 AS tick_no
+        row_number() OVER (PARTITION BY symbol ORDER BY trade_date, {TIE_ORDER}) - 1 AS tick_no
     FROM valid
 )
 """
@@ -135,7 +138,7 @@ TICK_BARS_DAILY = f"""
 WITH {VALID_TICKS_CTE},
 per_day AS (
     SELECT *,
-        row_number() OVER (PARTITION BY symbol, trade_date ORDER BY time_us, transaction_id, price, volume, session_int NULLS FIRST, isin_code NULLS FIRST, supervision_flag NULLS FIRST) - 1 AS day_no
+        row_number() OVER (PARTITION BY symbol, trade_date ORDER BY {TIE_ORDER}) - 1 AS day_no
     FROM valid
 )
 SELECT symbol, trade_date, day_no // 100 AS day_bar,
@@ -158,7 +161,7 @@ WITH {VALID_TICKS_CTE},
 ordered AS (
     SELECT *,
         time_us // 60000000 AS time_bar_idx,
-        row_number() OVER (PARTITION BY symbol, trade_date ORDER BY time_us, transaction_id, price, volume, session_int NULLS FIRST, isin_code NULLS FIRST, supervision_flag NULLS FIRST) AS k
+        row_number() OVER (PARTITION BY symbol, trade_date ORDER BY {TIE_ORDER}) AS k
     FROM valid
 )
 SELECT symbol, trade_date, time_bar_idx,
@@ -278,3 +281,56 @@ VOLUME_BARS = _threshold_bars_sql(
 DOLLAR_BARS = _threshold_bars_sql(
     "price * volume", 50000000, "dollar_bar_idx", "sum(price * volume) AS dollar_value,", ""
 )
+
+# The two stripped issue codes holding the most raw rows (ties by code).
+_BUSIEST_CODES = r"""
+busiest AS (
+    SELECT symbol FROM stripped GROUP BY symbol ORDER BY count(*) DESC, symbol LIMIT 2
+)
+"""
+
+TICK_FILTER_SYMBOL = f"""
+WITH {VALID_TICKS_CTE}, {_BUSIEST_CODES}
+SELECT symbol, date, issue_code, time, session, price, volume, transaction_id
+FROM stripped WHERE symbol IN (SELECT symbol FROM busiest)
+"""
+
+SCAN_LIMIT = """
+SELECT least(1000, count(*)) AS rows_read, least(1000, count(*)) AS rows_kept FROM raw_ticks
+"""
+
+INGEST_TICK_FILES = f"""
+WITH {VALID_TICKS_CTE}
+SELECT symbol, trade_date, transaction_id, time_us, session_int, price, volume, isin_code, exchange_code,
+       issue_classification, industry_code, supervision_flag
+FROM valid
+"""
+
+TICK_BAR_JOB = f"""
+WITH bars AS ({TICK_BARS})
+SELECT symbol, bar_idx, open, high, low, close, volume, tick_count, date, time_start_us, time_end_us, session,
+       vwap, bar_return, duration_us, dollar_volume
+FROM bars
+"""
+
+# One-minute bars of all valid distinct ticks (what the streaming and merge
+# jobs maintain).
+MINUTE_BARS = f"""
+WITH {VALID_TICKS_CTE},
+ordered AS (
+    SELECT *,
+        time_us // 60000000 AS minute_idx,
+        row_number() OVER (PARTITION BY symbol, trade_date ORDER BY {TIE_ORDER}) AS k
+    FROM valid
+)
+SELECT symbol, trade_date, minute_idx,
+    arg_min(price, k) AS open,
+    max(price) AS high,
+    min(price) AS low,
+    arg_max(price, k) AS close,
+    sum(volume)::BIGINT AS volume,
+    count(*) AS tick_count,
+    sum(price * volume) / nullif(sum(volume), 0) AS vwap
+FROM ordered
+GROUP BY 1, 2, 3
+"""
