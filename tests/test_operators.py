@@ -199,7 +199,7 @@ def test_ledger_modes(spark):
     assert full["type"].tolist() == ["BUY", "SELL", "SELL", "BUY"]
     assert full["pnl"].tolist()[1] == pytest.approx(1.0)
     assert full["pnl"].tolist()[3] == pytest.approx(-1.0)
-    ref_cfg = ReplayConfig(entry="reference", ledger="reference")
+    ref_cfg = ReplayConfig(entry="legacy", ledger="legacy")
     ref = replay(episodes, acts, bars, ref_cfg)
     steps = ref.where(~F.col("is_end")).orderBy("step").toPandas()
     # The short's entry is averaged with the entry left from the closed long.

@@ -28,7 +28,7 @@ from ticklake.schema import ACTION_NAMES, BUY, HOLD, SELL
 class ReplayConfig:
     """Trading and reward settings of a replay.
 
-    ``entry="reference"`` and ``ledger="reference"`` reproduce the original
+    ``entry="legacy"`` and ``ledger="legacy"`` reproduce the legacy
     environment's bookkeeping: a short opened from flat averages its entry with
     the previous entry, and a BUY that covers a short logs no profit.
     """
@@ -119,10 +119,10 @@ def _replay_episode(cfg: ReplayConfig):
             if a == BUY and pos < cfg.max_position:
                 cost = p * cfg.cost_rate
                 cash -= p + cost
-                if pos < 0 and cfg.ledger != "reference":
+                if pos < 0 and cfg.ledger != "legacy":
                     tpnl = entry - p
                 pos += 1
-                if pos == 1 or cfg.entry != "reference":
+                if pos == 1 or cfg.entry != "legacy":
                     entry = p if pos != 0 else entry
                 else:
                     entry = (entry + p) / 2
@@ -133,7 +133,7 @@ def _replay_episode(cfg: ReplayConfig):
                 cash += p - cost
                 if pos > 0:
                     tpnl = p - entry
-                elif cfg.entry == "reference":
+                elif cfg.entry == "legacy":
                     entry = p if pos == -1 else (entry + p) / 2
                 else:
                     entry = p

@@ -56,8 +56,8 @@ def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.trade_ledger(replayed(spark, data_dir))
 
 
-def trade_ledger_reference_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    cfg = R.ReplayConfig(entry="reference", ledger="reference")
+def trade_ledger_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    cfg = R.ReplayConfig(entry="legacy", ledger="legacy")
     return R.trade_ledger(replayed(spark, data_dir, cfg))
 
 
