@@ -27,10 +27,8 @@ def div(a: Column, b: Column) -> Column:
 
 
 def date_is_valid(col: Column) -> Column:
-    """8 digits forming a calendar date ``yyyyMMdd``."""
-    return col.rlike("^[0-9]{8}$") & F.try_to_date(col, "yyyyMMdd").isNotNull() & (
-        F.date_format(F.try_to_date(col, "yyyyMMdd"), "yyyyMMdd") == col
-    )
+    """8 digits forming a calendar date ``yyyyMMdd`` (date parsing is strict: no 30 February)."""
+    return col.rlike("^[0-9]{8}$") & F.try_to_date(col, "yyyyMMdd").isNotNull()
 
 
 def time_part(col: Column, start: int, length: int) -> Column:

@@ -72,22 +72,44 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def parse_ticks(raw: DataFrame, chunk_us: int = CHUNK_US, prices_checked: bool = True) -> DataFrame:
-    """Valid raw rows with typed columns (not yet de-duplicated).
-
-    Keeps the delivered text columns next to the typed ones so that copies can
-    be compared and the quarantine can report rows as delivered. With
-    ``prices_checked=False`` only the date and time rules apply (null and zero
-    prices or volumes stay, as profiling wants them).
+    """Valid raw rows keyed for the tick exchange (not yet de-duplicated).
+
+    Adds ``symbol``, ``trade_date`` and ``chunk`` (the partition keys) to the
+    delivered columns, with a blank supervision flag read as null. The typed
+    time columns are derived after de-duplication (``with_typed_columns``), so
+    the exchange carries the delivered row once. With ``prices_checked=False``
+    only the date and time rules apply (null and zero prices or volumes stay,
+    as profiling wants them).
     """
     rows = with_reason(with_symbol(raw))
     ok = F.col("reason").isNull()
     if not prices_checked:
         ok = ok | ~F.col("reason").isin("bad_date", "bad_time")
     rows = rows.where(ok).drop("reason")
+    return rows.select(
+        "symbol",
+        F.try_to_date("date", "yyyyMMdd").alias("trade_date"),
+        F.floor(time_us(F.col("time")) / F.lit(chunk_us)).alias("chunk"),
+        "date",
+        "time",
+        "session",
+        "price",
+        "volume",
+        "transaction_id",
+        "isin_code",
+        "exchange_code",
+        "issue_classification",
+        "industry_code",
+        blank_to_null("supervision_flag").alias("supervision_flag"),
+    ).where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull() & F.col("chunk").isNotNull())
+
+
+def with_typed_columns(rows: DataFrame) -> DataFrame:
+    """Typed tick columns from the delivered text of parsed rows (time of day in microseconds and its parts)."""
     t = F.col("time")
     return rows.select(
         "symbol",
-        F.to_date("date", "yyyyMMdd").alias("trade_date"),
+        "trade_date",
         "transaction_id",
         time_us(t).alias("time_us"),
         time_part(t, 1, 2).alias("hour"),
@@ -101,29 +123,26 @@ def parse_ticks(raw: DataFrame, chunk_us: int = CHUNK_US, prices_checked: bool =
         "exchange_code",
         "issue_classification",
         "industry_code",
-        blank_to_null("supervision_flag").alias("supervision_flag"),
+        "supervision_flag",
         "date",
         "time",
         "session",
-        F.floor(time_us(t) / F.lit(chunk_us)).alias("chunk"),
-    ).where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull() & F.col("chunk").isNotNull())
-
-
+        "chunk",
+    )
 
 
 def distinct_ticks(ticks: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """One row per distinct tick.
-
-    The rows are hash-partitioned by ``by`` (default ``symbol, trade_date,
-    chunk``) before the de-duplication, so a later window or aggregate keyed by
-    a superset of ``by`` reuses this one exchange. Copies always agree on
-    ``by``, so removing them per partition is exact. ``distinct()`` runs over
-    every parsed column: the derived ones are functions of the identity
-    columns, so this equals de-duplication on those, and keeps every column a
-    grouping key (branches of one plan then share the same exchange).
+    """One row per distinct tick, with typed columns.
+
+    The parsed rows are hash-partitioned by ``by`` (default ``symbol,
+    trade_date, chunk``) before the de-duplication, so a later window or
+    aggregate keyed by a superset of ``by`` reuses this one exchange. Copies
+    always agree on ``by``, so removing them per partition is exact. The
+    typed columns are computed after it, once per distinct tick and spread
+    over all partitions.
     """
     keys = by or ["symbol", "trade_date", "chunk"]
-    return ticks.repartition(*keys).distinct()
+    return with_typed_columns(ticks.repartition(*keys).distinct())
 
 
 def valid_ticks(raw: DataFrame, by: list[str] | None = None, chunk_us: int = CHUNK_US) -> DataFrame:
