@@ -191,12 +191,18 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--episodes")
     ap.add_argument("--actions")
     ap.add_argument("--out", required=True)
+    ap.add_argument("--symbols", nargs="*", help="issue codes to keep (padding ignored); all when omitted")
+    ap.add_argument("--n-rows", type=int, help="read at most this many file rows (before the symbol filter)")
     ap.add_argument("--bar-size", type=int, default=100)
     ap.add_argument("--warmup", type=int, default=100)
     a = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"ticklake-{a.job}").getOrCreate()
     if a.job in ("ingest", "bars", "prepare"):
         raw = read_raw_ticks(spark, a.ticks, a.format)
+        if a.n_rows is not None:
+            raw = raw.limit(a.n_rows)
+        if a.symbols:
+            raw = T.filter_symbols(raw, a.symbols).drop("symbol")
         fn = {"ingest": lambda: ingest_ticks(spark, raw, a.out),
               "bars": lambda: tick_bar_job(spark, raw, a.out, a.bar_size),
               "prepare": lambda: prepare(spark, raw, a.out, a.bar_size, a.warmup)}[a.job]
