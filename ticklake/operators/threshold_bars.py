@@ -14,10 +14,14 @@ is 0 and the rest of the chunk is fixed. So
    (positive measure, less than ``T`` before it), the bars the chunk then
    completes and the counter it ends with -- at most ``T / smallest measure``
    candidates;
-2. per symbol, a fold over these chunk summaries in time order gives each
-   chunk its starting counter and the bars completed before it (one row per
-   chunk, bounded by the time resolution rather than by the ticks);
-3. per chunk again, the ticks get their bar numbers; then a partial-aggregated
+2. per symbol and day, the chunk summaries compose into one summary of the
+   same shape for the whole day (at most ``T / smallest measure`` rows);
+3. per symbol, a fold over the day summaries in time order gives each day its
+   starting counter and the bars completed before it -- a group of about one
+   row per day and candidate, however many ticks or minutes the days hold;
+4. per symbol and day again, the same fold over the chunks from the day's
+   entry state gives each chunk its starting counter;
+5. per chunk, the ticks get their bar numbers; then a partial-aggregated
    group-by builds the bars.
 """
 
@@ -61,6 +65,33 @@ def map_chunks(ticks: DataFrame, per_region, schema: str) -> DataFrame:
     return ticks.sortWithinPartitions(*PART, *TICK_ORDER).mapInPandas(run, schema)
 
 
+def map_groups(df: DataFrame, keys: list[str], order: list[str], per_group, schema: str) -> DataFrame:
+    """Runs ``per_group`` over every ``keys`` group of ``df`` (rows in ``order``), many groups per task.
+
+    The rows are hash-partitioned by ``keys`` and sorted within partitions, so
+    each group is contiguous; batches are streamed and a group cut by a batch
+    boundary is carried into the next batch. This avoids a Python round trip
+    per group for tables with many small groups.
+    """
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            k = pdf[keys]
+            last_start = int(np.flatnonzero((k.shift() != k).any(axis=1).to_numpy())[-1])
+            carry = pdf.iloc[last_start:].reset_index(drop=True)
+            if last_start > 0:
+                head = pdf.iloc[:last_start]
+                yield pd.concat([per_group(g) for _, g in head.groupby(keys, sort=False)], ignore_index=True)
+        if carry is not None and not carry.empty:
+            yield pd.concat([per_group(g) for _, g in carry.groupby(keys, sort=False)], ignore_index=True)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
+
+
 def _chunk_bounds(pdf: pd.DataFrame):
     """Per row: index of its chunk's first row and one past its last row."""
     keys = pdf[PART]
@@ -104,6 +135,7 @@ def _summaries(threshold: float):
         out = pdf.loc[cand, PART].reset_index(drop=True)
         out["_total"] = (cs[end - 1] - base)[cand]
         out["_cand_cs"] = local[cand]
+        out["_cand_before"] = (local - m)[cand]
         out["_cand_count"] = (hops + 1)[cand]
         out["_cand_exit"] = (cs[end - 1] - cs[last])[cand]
         # One sentinel per chunk (never chosen) so chunks without candidates,
@@ -112,6 +144,7 @@ def _summaries(threshold: float):
         heads = pdf.loc[starts, PART].reset_index(drop=True)
         heads["_total"] = cs[ends - 1] - base[starts]
         heads["_cand_cs"] = np.inf
+        heads["_cand_before"] = np.inf
         heads["_cand_count"] = 0
         heads["_cand_exit"] = 0.0
         return pd.concat([out, heads], ignore_index=True)
@@ -120,21 +153,31 @@ def _summaries(threshold: float):
 
 
 SUMMARY_SCHEMA = (
-    "symbol string, trade_date date, chunk long, _total double, _cand_cs double, _cand_count long, _cand_exit double"
+    "symbol string, trade_date date, chunk long, _total double, _cand_cs double, _cand_before double, "
+    "_cand_count long, _cand_exit double"
 )
 
 
-def _fold(threshold: float):
+def _fold(threshold: float, unit: str):
+    """Walks the units (``trade_date`` or ``chunk``) of one group in order with the counter.
+
+    Each unit is summarised by its total measure and its candidate first
+    crossings (inclusive prefix ``_cand_cs``, bars then completed, counter at
+    its end). The walk starts from ``_start_c`` / ``_start_done`` when given
+    (a day's entry state), else from 0; per unit it returns the counter on
+    entry and the bars completed before it.
+    """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["trade_date", "chunk", "_cand_cs"]).reset_index(drop=True)
-        keys = pdf[["trade_date", "chunk"]]
-        starts = np.flatnonzero((keys.shift() != keys).any(axis=1).to_numpy())
+        pdf = pdf.sort_values([unit, "_cand_cs"]).reset_index(drop=True)
+        keys = pdf[unit]
+        starts = np.flatnonzero((keys.shift() != keys).to_numpy())
         ends = np.append(starts[1:], len(pdf))
         total = pdf["_total"].to_numpy()
         ccs = pdf["_cand_cs"].to_numpy()
         ccount = pdf["_cand_count"].to_numpy()
         cexit = pdf["_cand_exit"].to_numpy()
-        c, done = 0.0, 0
+        c = float(pdf["_start_c"].iloc[0]) if "_start_c" in pdf else 0.0
+        done = int(pdf["_start_done"].iloc[0]) if "_start_done" in pdf else 0
         c_in = np.empty(len(starts))
         done_before = np.empty(len(starts), dtype=np.int64)
         for k, (a, b) in enumerate(zip(starts, ends)):
@@ -150,7 +193,7 @@ def _fold(threshold: float):
             {
                 "symbol": heads["symbol"].values,
                 "trade_date": heads["trade_date"].values,
-                "chunk": heads["chunk"].values,
+                unit: heads[unit].values,
                 "_c_in": c_in,
                 "_done": done_before,
             }
@@ -159,6 +202,82 @@ def _fold(threshold: float):
     return run
 
 
+def _compose_day(threshold: float):
+    """One day of one symbol as a single unit: its chunks' summaries composed.
+
+    The day's first crossing can only be a tick whose measure before it within
+    the day is below the threshold; after it the rest of the day follows. For
+    each such tick this walks the later chunks (vectorised over the ticks, and
+    as one scalar path once all of them reach the same counter) to get the
+    bars the day then completes and the counter it ends with. The result has
+    the chunk summaries' shape, at most ``threshold / smallest measure`` rows
+    per day, whatever the number of chunks.
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["chunk", "_cand_cs"]).reset_index(drop=True)
+        keys = pdf["chunk"].to_numpy()
+        is_start = np.r_[True, keys[1:] != keys[:-1]]
+        starts = np.flatnonzero(is_start)
+        ends = np.append(starts[1:], len(pdf))
+        cid = np.cumsum(is_start) - 1
+        total = pdf["_total"].to_numpy()
+        ccs = pdf["_cand_cs"].to_numpy()
+        ccount = pdf["_cand_count"].to_numpy().astype(np.int64)
+        cexit = pdf["_cand_exit"].to_numpy()
+        chunk_total = total[starts]
+        before_chunk = np.cumsum(chunk_total) - chunk_total
+        sel = np.isfinite(ccs) & (before_chunk[cid] + pdf["_cand_before"].to_numpy() < threshold)
+        d_cs = before_chunk[cid][sel] + ccs[sel]
+        d_chunk = cid[sel]
+        count = ccount[sel].copy()
+        c = cexit[sel].copy()
+        k = 0
+        n_chunks = len(starts)
+        # Vectorised while the candidates' paths differ.
+        while k < n_chunks and len(c) and (k <= d_chunk.max() or np.ptp(c) > 0):
+            a, b = starts[k], ends[k]
+            live = d_chunk < k
+            if live.any():
+                stays = live & (c + chunk_total[k] < threshold)
+                c[stays] += chunk_total[k]
+                cross = live & ~stays
+                if cross.any():
+                    fin = a + np.searchsorted(ccs[a:b], threshold - c[cross], side="left")
+                    count[cross] += ccount[fin]
+                    c[cross] = cexit[fin]
+            k += 1
+        # One shared path for the rest of the day.
+        if len(c) and k < n_chunks:
+            cc, extra = float(c[0]), 0
+            for kk in range(k, n_chunks):
+                if cc + chunk_total[kk] < threshold:
+                    cc += chunk_total[kk]
+                    continue
+                a, b = starts[kk], ends[kk]
+                fin = a + int(np.searchsorted(ccs[a:b], threshold - cc, side="left"))
+                extra += int(ccount[fin])
+                cc = float(cexit[fin])
+            count += extra
+            c[:] = cc
+        day_total = float(chunk_total.sum())
+        head = pdf.iloc[:1]
+        rows = pd.DataFrame(
+            {
+                "symbol": np.repeat(head["symbol"].values, len(d_cs) + 1),
+                "trade_date": np.repeat(head["trade_date"].values, len(d_cs) + 1),
+                "_total": day_total,
+                "_cand_cs": np.append(d_cs, np.inf),
+                "_cand_count": np.append(count, 0),
+                "_cand_exit": np.append(c, 0.0),
+            }
+        )
+        return rows
+
+    return run
+
+
+DAY_SUMMARY_SCHEMA = "symbol string, trade_date date, _total double, _cand_cs double, _cand_count long, _cand_exit double"
+DAY_ENTRY_SCHEMA = "symbol string, trade_date date, _c_in double, _done long"
 ENTRY_SCHEMA = "symbol string, trade_date date, chunk long, _c_in double, _done long"
 
 
@@ -206,8 +325,14 @@ def threshold_bar_numbers(ticks: DataFrame, measure, threshold: float) -> DataFr
         raise ValueError("threshold must be positive")
     t = ticks.withColumn("_m", measure.cast("double"))
     cols = ["symbol", "trade_date", "chunk", "_m", *TICK_ORDER]
-    summaries = map_chunks(t.select(*cols), _summaries(threshold), SUMMARY_SCHEMA)
-    entries = summaries.groupBy("symbol").applyInPandas(_fold(threshold), ENTRY_SCHEMA)
+    day_keys = ["symbol", "trade_date"]
+    summaries = map_chunks(t.select(*cols), _summaries(threshold), SUMMARY_SCHEMA).repartition(*day_keys)
+    days = map_groups(summaries, day_keys, ["chunk", "_cand_cs"], _compose_day(threshold), DAY_SUMMARY_SCHEMA)
+    day_entries = map_groups(days, ["symbol"], ["trade_date", "_cand_cs"], _fold(threshold, "trade_date"),
+                             DAY_ENTRY_SCHEMA)
+    starts = day_entries.select(*day_keys, F.col("_c_in").alias("_start_c"), F.col("_done").alias("_start_done"))
+    entries = map_groups(summaries.join(starts, day_keys), day_keys, ["chunk", "_cand_cs"],
+                         _fold(threshold, "chunk"), ENTRY_SCHEMA)
     joined = t.join(entries, PART)
     return map_chunks(joined.select(*cols, "_c_in", "_done"), _assign(threshold), ASSIGNED_SCHEMA)
 
