@@ -71,6 +71,36 @@ def roll(agg, x, w: int):
     return F.when(F.count(x).over(f) == w, agg(x).over(f))
 
 
+def with_running_sums(fr: DataFrame, *cols: str) -> DataFrame:
+    """Adds ``_run_{c}`` and ``_cnt_{c}``: running sum and count of integer columns along each block.
+
+    A running frame costs O(1) per row, where a sliding frame re-aggregates its
+    whole width for every row; for integers the difference of two running
+    sums is exact (``roll_int_sum``).
+    """
+    upto = spec().rowsBetween(Window.unboundedPreceding, 0)
+    new = {}
+    for c in cols:
+        if f"_run_{c}" not in fr.columns:
+            new[f"_run_{c}"] = F.coalesce(F.sum(F.col(c).cast("long")).over(upto), F.lit(0).cast("long"))
+            new[f"_cnt_{c}"] = F.count(F.col(c)).over(upto)
+    return fr.withColumns(new) if new else fr
+
+
+def drop_running_sums(fr: DataFrame) -> DataFrame:
+    return fr.drop(*[c for c in fr.columns if c.startswith(("_run_", "_cnt_"))])
+
+
+def roll_int_sum(c: str, w: int):
+    """Exact rolling sum of integer column ``c`` over the bar and its ``w - 1`` predecessors.
+
+    Null unless all ``w`` values are present; needs ``with_running_sums(fr, c)``.
+    """
+    run, cnt = F.col(f"_run_{c}"), F.col(f"_cnt_{c}")
+    full = (cnt - F.lag(cnt, w, 0).over(spec())) == w
+    return F.when(full, run - F.lag(run, w, 0).over(spec()))
+
+
 def lag(col: str, p: int):
     return F.lag(col, p).over(spec())
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.blocks import BLOCK, HALO, carry_forward, lag, roll
+from ticklake.functions.blocks import BLOCK, HALO, carry_forward, drop_running_sums, lag, roll, roll_int_sum, with_running_sums
 from ticklake.functions.expr import EPS, div
 
 
@@ -26,24 +26,26 @@ def add_order_flow_imbalance(fr: DataFrame, windows=(20, 100)) -> DataFrame:
     if "trade_sign" not in fr.columns:
         fr = add_trade_sign(fr)
     fr = fr.withColumn("signed_volume", F.col("trade_sign").cast("long") * F.col("volume"))
+    fr = with_running_sums(fr, "signed_volume", "volume")
     cols = {}
     for w in windows:
-        ofi = roll(F.sum, F.col("signed_volume"), w)
+        ofi = roll_int_sum("signed_volume", w)
         cols[f"ofi_{w}"] = ofi
-        cols[f"ofi_normalized_{w}"] = ofi / (roll(F.sum, F.col("volume"), w) + F.lit(EPS))
-    return fr.withColumns(cols)
+        cols[f"ofi_normalized_{w}"] = ofi / (roll_int_sum("volume", w) + F.lit(EPS))
+    return drop_running_sums(fr.withColumns(cols))
 
 
 def add_cumulative_trade_sign(fr: DataFrame, windows=(20, 100)) -> DataFrame:
     """``cum_sign_w`` (rolling sum of signs) and ``cum_sign_normalized_w = cum_sign_w / w``."""
     if "trade_sign" not in fr.columns:
         fr = add_trade_sign(fr)
+    fr = with_running_sums(fr, "trade_sign")
     cols = {}
     for w in windows:
-        cs = roll(F.sum, F.col("trade_sign").cast("long"), w)
+        cs = roll_int_sum("trade_sign", w)
         cols[f"cum_sign_{w}"] = cs
         cols[f"cum_sign_normalized_{w}"] = cs / F.lit(float(w))
-    return fr.withColumns(cols)
+    return drop_running_sums(fr.withColumns(cols))
 
 
 def add_tick_intensity(fr: DataFrame, windows=(20, 100), ticks: float = 100.0) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.blocks import lag, roll
+from ticklake.functions.blocks import drop_running_sums, lag, roll, roll_int_sum, with_running_sums
 from ticklake.functions.expr import EPS
 
 
@@ -18,29 +18,32 @@ def _dollar_volume(fr: DataFrame) -> DataFrame:
 
 def add_volume_ma(fr: DataFrame, windows=(20, 100)) -> DataFrame:
     """``volume_ma_w`` and ``volume_ratio_w = volume / (volume_ma_w + 1e-10)``."""
+    fr = with_running_sums(fr, "volume")
     cols = {}
     for w in windows:
-        ma = roll(F.avg, F.col("volume"), w)
+        ma = roll_int_sum("volume", w) / F.lit(float(w))
         cols[f"volume_ma_{w}"] = ma
         cols[f"volume_ratio_{w}"] = F.col("volume") / (ma + F.lit(EPS))
-    return fr.withColumns(cols)
+    return drop_running_sums(fr.withColumns(cols))
 
 
 def add_volume_zscore(fr: DataFrame, window: int = 100) -> DataFrame:
     """``(volume - mean_w)/(sample std_w + 1e-10)``."""
     v = F.col("volume")
-    return fr.withColumn("volume_zscore", (v - roll(F.avg, v, window)) / (roll(F.stddev_samp, v, window) + F.lit(EPS)))
+    fr = with_running_sums(fr, "volume")
+    mean = roll_int_sum("volume", window) / F.lit(float(window))
+    return drop_running_sums(fr.withColumn("volume_zscore", (v - mean) / (roll(F.stddev_samp, v, window) + F.lit(EPS))))
 
 
 def add_vwap_deviation(fr: DataFrame, windows=(20, 100)) -> DataFrame:
     """Rolling ``vwap_w = sum(dollar_volume)/(sum(volume) + 1e-10)`` and the close's deviation from it."""
-    fr = _dollar_volume(fr)
+    fr = with_running_sums(_dollar_volume(fr), "volume")
     cols = {}
     for w in windows:
-        vw = roll(F.sum, F.col("dollar_volume"), w) / (roll(F.sum, F.col("volume"), w) + F.lit(EPS))
+        vw = roll(F.sum, F.col("dollar_volume"), w) / (roll_int_sum("volume", w) + F.lit(EPS))
         cols[f"vwap_{w}"] = vw
         cols[f"vwap_deviation_{w}"] = (F.col("close") - vw) / (vw + F.lit(EPS))
-    return fr.withColumns(cols)
+    return drop_running_sums(fr.withColumns(cols))
 
 
 def add_dollar_volume_features(fr: DataFrame, window: int = 100) -> DataFrame:
