@@ -61,6 +61,7 @@ QUERIES = {
     "rolling_zscore_normalize": bq.rolling_zscore_normalize,
     "state_vector": bq.state_vector,
     "state_with_price": bq.state_with_price,
+    "describe_bar_returns": bq.describe_bar_returns,
     "histogram": bq.histogram,
     "return_moments": bq.return_moments,
     "head_rows": bq.head_rows,

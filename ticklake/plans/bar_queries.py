@@ -246,6 +246,11 @@ def training_state(features: DataFrame, warmup: int = 100, columns=DEFAULT_STATE
     return N.state_vector(FT.warmup_skip(features, warmup), list(columns))
 
 
+def describe_bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol summary of bar returns: count, nulls, mean, std, min, quartiles, max."""
+    return P.describe_values(_distinct(spark, data_dir, "bar_return"), "bar_return")
+
+
 def histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
     return P.histogram(_distinct(spark, data_dir, "bar_return"), "bar_return", bins)
 

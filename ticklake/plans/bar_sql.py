@@ -494,3 +494,27 @@ WITH busiest AS (SELECT symbol FROM bar_archive GROUP BY 1 ORDER BY count(*) DES
 SELECT symbol, bar_idx, open, close, volume, date, price_std, vwap, duration_us
 FROM bar_archive WHERE symbol IN (SELECT symbol FROM busiest)
 """
+
+DESCRIBE_BAR_RETURNS = """
+WITH b AS (SELECT DISTINCT * FROM bar_archive),
+ranked AS (
+    SELECT symbol, bar_return AS value,
+        row_number() OVER (PARTITION BY symbol ORDER BY bar_return) - 1 AS pos,
+        count(*) OVER (PARTITION BY symbol) AS c
+    FROM b WHERE bar_return IS NOT NULL
+),
+quartiles AS (
+    SELECT symbol,
+        max(CASE WHEN pos = floor(0.25 * (c - 1) + 0.5) THEN value END) AS p25,
+        max(CASE WHEN pos = floor(0.5 * (c - 1) + 0.5) THEN value END) AS p50,
+        max(CASE WHEN pos = floor(0.75 * (c - 1) + 0.5) THEN value END) AS p75
+    FROM ranked GROUP BY 1
+),
+stats AS (
+    SELECT symbol, count(bar_return) AS count, count(*) - count(bar_return) AS null_count, avg(bar_return) AS mean,
+        stddev_samp(bar_return) AS std, min(bar_return) AS min, max(bar_return) AS max
+    FROM b GROUP BY 1
+)
+SELECT s.symbol, 'bar_return' AS "column", s.count, s.null_count, s.mean, s.std, s.min, q.p25, q.p50, q.p75, s.max
+FROM stats s LEFT JOIN quartiles q USING (symbol)
+"""

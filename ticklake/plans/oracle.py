@@ -67,6 +67,7 @@ def oracle_queries() -> dict[str, str]:
         "return_moments": bar_sql.RETURN_MOMENTS,
         "head_rows": bar_sql.HEAD_ROWS,
         "chart_series": bar_sql.CHART_SERIES,
+        "describe_bar_returns": bar_sql.DESCRIBE_BAR_RETURNS,
         "episode_bounds": episode_sql.EPISODE_BOUNDS,
         "episode_slices": episode_sql.EPISODE_SLICES,
         "replay_positions": episode_sql.REPLAY_POSITIONS,
