@@ -22,6 +22,7 @@ QUERIES = {
     "tick_quarantine": tq.tick_quarantine,
     "tick_number": tq.tick_number,
     "tick_bars": tq.tick_bars,
+    "bar_vwap": tq.bar_vwap,
     "tick_bars_short": tq.tick_bars_short,
     "tick_bars_daily": tq.tick_bars_daily,
     "time_bars": tq.time_bars,

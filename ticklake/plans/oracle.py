@@ -24,6 +24,7 @@ def oracle_queries() -> dict[str, str]:
         "tick_quarantine": tick_sql.TICK_QUARANTINE,
         "tick_number": tick_sql.TICK_NUMBER,
         "tick_bars": tick_sql.TICK_BARS,
+        "bar_vwap": tick_sql.BAR_VWAP,
         "tick_bars_short": tick_sql.TICK_BARS_SHORT,
         "tick_bars_daily": tick_sql.TICK_BARS_DAILY,
         "time_bars": tick_sql.TIME_BARS,

@@ -63,6 +63,11 @@ def tick_bars(spark: SparkSession, data_dir: str, bar_size: int = 100) -> DataFr
     return B.tick_bars(T.valid_ticks(raw_ticks(spark, data_dir)), bar_size)
 
 
+def bar_vwap(spark: SparkSession, data_dir: str, bar_size: int = 100) -> DataFrame:
+    """Volume-weighted price of each 100-tick bar (sum of price times shares over shares; null without volume)."""
+    return tick_bars(spark, data_dir, bar_size).select("symbol", "bar_idx", "volume", "vwap", "dollar_volume")
+
+
 def tick_bars_short(spark: SparkSession, data_dir: str, bar_size: int = 100) -> DataFrame:
     """Tick bars, short projection."""
     return B.tick_bars(T.valid_ticks(raw_ticks(spark, data_dir)), bar_size, include_metadata=False)

@@ -120,6 +120,11 @@ SELECT symbol, bar_idx, open, high, low, close, volume, tick_count, date, time_s
 FROM bars
 """
 
+BAR_VWAP = f"""
+WITH bars AS ({TICK_BARS})
+SELECT symbol, bar_idx, volume, vwap, dollar_volume FROM bars
+"""
+
 TICK_BARS_SHORT = f"""
 WITH {VALID_TICKS_CTE}
 SELECT symbol, tick_no // 100 AS bar_idx,
