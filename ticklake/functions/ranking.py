@@ -22,6 +22,7 @@ def with_value_bucket(df: DataFrame, key: str, col: str, buckets: int = BUCKETS)
     splits = df.where(F.col(col).isNotNull()).groupBy(key).agg(
         F.percentile_approx(col, probs, 1000).alias("_splits")
     )
+    # One row of split points per key: bounded by the number of keys.
     joined = df.join(F.broadcast(splits), key, "left")
     bucket = F.size(F.filter(F.col("_splits"), lambda s: s < F.col(col)))
     return joined.withColumn("_bucket", F.when(F.col(col).isNotNull(), bucket)).drop("_splits")
@@ -65,6 +66,7 @@ def bar_positions(bars: DataFrame, key: str = "symbol", order: str = "bar_idx")
     stats = bars.groupBy(key).agg(
         F.min(order).alias("_min"), F.max(order).alias("_max"), F.count("*").alias("_cnt")
     )
+    # One row per key: bounded by the number of keys.
     joined = bars.join(F.broadcast(stats), key)
     gap_free = F.col("_max") - F.col("_min") + 1 == F.col("_cnt")
     dense = joined.where(gap_free).withColumn("pos", F.col(order) - F.col("_min"))

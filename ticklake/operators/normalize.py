@@ -59,6 +59,7 @@ def apply_params(df: DataFrame, params: DataFrame, columns: list[str], method: s
         *[F.first(F.when(F.col("feature") == c.lower(), F.col("a")), ignorenulls=True).alias(f"_{c}__a") for c in columns],
         *[F.first(F.when(F.col("feature") == c.lower(), F.col("b")), ignorenulls=True).alias(f"_{c}__b") for c in columns],
     )
+    # One row per symbol: bounded by the listed issues, not by bars.
     out = df.join(F.broadcast(wide), key)
     cols = {}
     for c in columns:

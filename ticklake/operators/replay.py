@@ -54,6 +54,7 @@ def symbol_sizes(bars: DataFrame) -> DataFrame:
 
 def episode_bounds(episodes: DataFrame, bars: DataFrame) -> DataFrame:
     """Per episode: ``n_steps``, ``last_bar_idx``, ``truncated`` and ``terminated``."""
+    # One row per symbol: bounded by the listed issues, not by bars.
     sizes = F.broadcast(symbol_sizes(bars))
     e = episodes.join(sizes, "symbol", "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
     inside = F.col("start_idx") <= F.col("n") - 1

@@ -39,6 +39,7 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, keys: list[s
         write_partitioned(incoming, path, partition_by)
         return read_partitioned(spark, path, schema)
     touched = incoming.select(*partition_by).distinct()
+    # One row per touched partition: bounded by the partition count.
     current = read_partitioned(spark, path, schema).join(F.broadcast(touched), partition_by, "left_semi")
     cols = incoming.columns
     current = current.select(*cols)
