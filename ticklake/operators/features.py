@@ -53,7 +53,7 @@ def technical_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) ->
     fr = blocked(bars, cfg)
     ema = rsi_and_macd(fr, cfg.rsi_periods, block=cfg.block)
     fr = add_time_features(add_bollinger_bands(fr, cfg.bollinger))
-    return unblock(fr).join(ema, ["symbol", "bar_idx"])
+    return _join_blocked(fr, ema)
 
 
 def all_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
@@ -64,7 +64,18 @@ def all_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataF
     fr = add_volume_features(fr, cfg.windows, cfg.momentum)
     fr = add_microstructure_features(fr, cfg.windows, cfg.block, cfg.halo)
     fr = add_time_features(add_bollinger_bands(fr, cfg.bollinger))
-    return unblock(fr).join(ema, ["symbol", "bar_idx"])
+    return _join_blocked(fr, ema)
+
+
+def _join_blocked(fr: DataFrame, ema: DataFrame) -> DataFrame:
+    """Own bars of a blocked frame joined with the exponential-average columns on ``(symbol, _blk, bar_idx)``.
+
+    Both sides are already hash-partitioned by ``(symbol, _blk)``; with
+    ``spark.sql.requireAllClusterKeysForCoPartition`` off the join reuses that
+    partitioning instead of shuffling every feature column again.
+    """
+    own = fr.where(~F.col("_halo"))
+    return own.join(ema, ["symbol", "_blk", "bar_idx"]).drop("_blk", "_halo")
 
 
 def warmup_skip(bars: DataFrame, warmup: int = 100) -> DataFrame:

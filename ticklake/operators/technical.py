@@ -28,7 +28,7 @@ def _with_gain_loss(fr: DataFrame) -> DataFrame:
 
 def rsi_and_macd(fr: DataFrame, rsi_periods=(14, 20), fast: int = 12, slow: int = 26, signal: int = 9,
                  block: int = BLOCK) -> DataFrame:
-    """RSI and MACD columns keyed by ``symbol, bar_idx`` (one row per own bar of ``fr``).
+    """RSI and MACD columns keyed by ``symbol, _blk, bar_idx`` (one row per own bar of ``fr``).
 
     ``rsi_p = 100 - 100/(1 + ag/(al + 1e-10))`` over exponential averages of
     gains and losses (0 on the first bar, so it gives RSI 0, normalised -1);
@@ -42,7 +42,7 @@ def rsi_and_macd(fr: DataFrame, rsi_periods=(14, 20), fast: int = 12, slow: int
     out = first.join(sig, [KEY, "_blk", ORDER])
     close = fr.where(~F.col("_halo")).select(KEY, "_blk", ORDER, "close")
     out = out.join(close, [KEY, "_blk", ORDER])
-    cols = [KEY, ORDER]
+    cols = [KEY, "_blk", ORDER]
     for p in rsi_periods:
         rsi = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + F.col(f"_ag_{p}") / (F.col(f"_al_{p}") + F.lit(EPS)))
         cols += [rsi.alias(f"rsi_{p}"), ((rsi - 50.0) / 50.0).alias(f"rsi_{p}_normalized")]

@@ -20,7 +20,7 @@ from ticklake.operators import normalize as N
 from ticklake.operators import replay as R
 from ticklake.operators import ticks as T
 from ticklake.schema import DEFAULT_STATE_COLUMNS
-from ticklake.session import scratch_path
+from ticklake.session import DEFAULT_CONF, scratch_path
 from ticklake.sources.store import merge_into
 from ticklake.sources.tables import read_partitioned, read_raw_ticks, table, write_partitioned
 
@@ -197,6 +197,8 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--warmup", type=int, default=100)
     a = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"ticklake-{a.job}").getOrCreate()
+    for key in ("spark.sql.requireAllClusterKeysForCoPartition", "spark.sql.sources.partitionOverwriteMode"):
+        spark.conf.set(key, DEFAULT_CONF[key])
     if a.job in ("ingest", "bars", "prepare"):
         raw = read_raw_ticks(spark, a.ticks, a.format)
         if a.n_rows is not None:
