@@ -136,15 +136,19 @@ _MERGED = """aggregate(array_sort(flatten(array({ranges}))), cast(array() as arr
        concat(done, array(r))))"""
 
 
-def without_ranges(docs: DataFrame, text: str, ranges: str, keep: list[str], name: str) -> DataFrame:
-    """The columns ``keep`` and ``name``: each text without the words in ``ranges`` and what stands between them."""
+def without_ranges(docs: DataFrame, text: str, ranges: str, keep: list[str], name: str,
+                   letters: np.ndarray = ALNUM) -> DataFrame:
+    """The columns ``keep`` and ``name``: each text without the words in ``ranges`` and what stands between them.
+
+    ``letters`` are the bytes that words are made of. Null ranges remove nothing; null texts stay null.
+    """
 
     def cut(column: pa.Array, spans: pa.Array) -> list:
         out = column.to_pylist()
         for i, own in enumerate(spans.to_pylist()):
-            if own:
+            if own and out[i] is not None:
                 block = next(blocks(column.slice(i, 1)))
-                found, raw, kept, last = words(block, ALNUM), out[i].encode(), [], 0
+                found, raw, kept, last = words(block, letters), out[i].encode(), [], 0
                 for r in own:
                     kept.append(raw[last:found.start[r["start"]]])
                     last = found.end[r["end"] - 1]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import bpe, decontaminate, language_id, simhash
+from ticklake.llm import bpe, decontaminate, language_id, passages, simhash, toxicity
 from ticklake.sources.tables import table
 
 
@@ -21,6 +21,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", in_fold(5).alias("held_out"), "lang_pred", "score")
 
 
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels of four fifths of the documents."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels").select("doc_id", "toxic")
+    found = toxicity.rate(docs, toxicity.train(docs.where(~in_fold(5)).join(labels, "doc_id")))
+    return found.select("doc_id", in_fold(5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages of ten words or more in every document: words hit and the items they come from."""
     found = decontaminate.benchmark_hits(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
@@ -35,6 +42,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, data_dir, "documents"), shingle=4, max_bits=4)
 
 
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share passages with others, where these stand and which of them an earlier document holds."""
+    return passages.repeated_passages(table(spark, data_dir, "documents"))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of the ids and of the decoded bytes."""
     ranks = bpe.rank_file()
