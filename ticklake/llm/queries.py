@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import bpe, decontaminate, language_id, passages, simhash, toxicity
+from ticklake.llm import bpe, decontaminate, language_id, licences, passages, simhash, toxicity, vectors
 from ticklake.sources.tables import table
 
 
@@ -47,6 +47,16 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.repeated_passages(table(spark, data_dir, "documents"))
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding: equal labels, cosine of 0.93 or more."""
+    return vectors.near_vectors(table(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a known licence or licence notice."""
+    return licences.licensed(table(spark, data_dir, "documents"), licences.known_licences(spark))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of the ids and of the decoded bytes."""
     ranks = bpe.rank_file()

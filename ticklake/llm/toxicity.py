@@ -80,12 +80,21 @@ def _dictionary(pieces: list[bytes]) -> bytes:
         return b"".join(pieces)[-DICTIONARY_BYTES:] or b" " * 8
 
 
+def _pieces(text: list[str]) -> set[str]:
+    """The text's words, and the first four letters of the longer ones, marked, since forms of a word share them."""
+    plain = {w.strip(".,;:!?") for w in text}
+    return {w for w in plain if len(w) > 3} | {w[:4] + "~" for w in plain if len(w) > 4}
+
+
 def _told_apart(toxic: list[list[str]], ordinary: list[list[str]]) -> list[bytes]:
-    """Words that significantly more toxic than ordinary texts use, the commonest last, where they are cheapest to refer to."""
-    harsh, plain = (Counter(w for text in texts for w in {w.strip(".,;:!?") for w in text}) for texts in (toxic, ordinary))
-    least = lambda n: (n - 2 * n**0.5) / max(len(toxic), 1)
-    most = lambda n: (n + 2 * n**0.5 + 2) / max(len(ordinary), 1)
-    return [w.encode() for w, n in sorted(harsh.items(), key=lambda x: (x[1], x[0])) if len(w) > 3 and least(n) > 3 * most(plain[w])]
+    """Pieces that significantly more toxic than ordinary texts use; the commonest come last, where they are cheapest to refer to."""
+    harsh, plain = (Counter(p for text in texts for p in _pieces(text)) for texts in (toxic, ordinary))
+
+    def telling(piece: str, n: int) -> bool:
+        m = plain[piece]
+        return (n - 2 * n**0.5) / max(len(toxic), 1) > 3 * (m + 2 * m**0.5 + 2) / max(len(ordinary), 1)
+
+    return [p.rstrip("~").encode() for p, n in sorted(harsh.items(), key=lambda x: (x[1], x[0])) if telling(p, n)]
 
 
 def fit(rows: list[tuple[str, int]], ridge: float = 1.0) -> Model:
