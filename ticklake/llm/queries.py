@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import bpe, decontaminate, language_id, licences, passages, simhash, toxicity, vectors
+from ticklake.llm import bpe, decontaminate, language_id, licences, neural_lm, passages, simhash, toxicity, vectors
 from ticklake.sources.tables import table
 
 
@@ -57,6 +57,13 @@ def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return licences.licensed(table(spark, data_dir, "documents"), licences.known_licences(spark))
 
 
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a tenth of the documents is held out from learning."""
+    docs = table(spark, data_dir, "documents").withColumn("learned", ~in_fold(10))
+    return neural_lm.score(docs, "learned").select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of the ids and of the decoded bytes."""
     ranks = bpe.rank_file()
