@@ -5,15 +5,16 @@ so: at a word whose code is the smallest among its ``REACH`` neighbours on eithe
 side. The same passage is then cut in the same places whatever surrounds it, and
 any run of some fifty words holds whole paragraphs (13 words on average).
 
-Copies of a paragraph have one content code. Near copies meet in a MinHash band;
-those whose shingle parities rule out the wanted similarity are passed over, the
-others are verified by their exact Jaccard similarity. For that the texts are
-read again, and a Bloom filter of fixed size picks the paragraphs needed.
+Copies of a paragraph have one content code. Near copies meet in a MinHash band.
+Most that meet are ruled out by the parities of their shingles. For the others the
+texts are read again, a Bloom filter of fixed size picks their shingles, and those
+on one key are linked by exact Jaccard similarity, with one link at most for each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ SHINGLE = 5
 #: A repeated run of fewer words, such as a licence line, is left alone.
 LEAST_WORDS = 14
 FILTER_BITS = 1 << 26
+#: Paragraphs on one key whose parities are compared with each other.
+FEW = 32
 _COUNT = np.uint64(56)
 
 
@@ -84,46 +87,102 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  *_signed(code)], names=["id", "start", "size", "code"])
 
 
-def _banded(count: int, rows: int = 2):
+def _keys(shingles: np.ndarray, opening: np.ndarray, count: int, rows: int = 2) -> Iterator[np.ndarray]:
+    """The key of every paragraph in each of ``count`` bands: ``rows`` MinHash values together."""
+    for band in range(count):
+        key = np.full(len(opening), band, np.uint64)
+        for k in range(rows):
+            seed = mixed(np.array([band * rows + k + 1], np.uint64))
+            key = mixed(key ^ np.minimum.reduceat((shingles ^ seed) * np.uint64(0x9E3779B97F4A7C15), opening))
+        yield key
+
+
+def _banded(count: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, _, code, shingles, of in paragraphs(batch.column(0)):
                 opening = np.searchsorted(of, np.arange(len(code)))
-                bit = np.uint64(1) << (shingles % _COUNT)
-                parity = np.bitwise_xor.reduceat(bit, opening)
+                parity = np.bitwise_xor.reduceat(np.uint64(1) << (shingles % _COUNT), opening)
                 parity |= np.minimum(np.diff(np.append(opening, len(of))), 255).astype(np.uint64) << _COUNT
-                for band in range(count):
-                    key = np.full(len(code), band, np.uint64)
-                    for k in range(rows):
-                        seed = mixed(np.array([band * rows + k + 1], np.uint64))
-                        key = mixed(key ^ np.minimum.reduceat((shingles ^ seed) * np.uint64(0x9E3779B97F4A7C15), opening))
+                for key in _keys(shingles, opening, count):
                     yield pa.RecordBatch.from_arrays(_signed(key, code, parity), names=["key", "code", "parity"])
 
     return run
 
 
-def _met(similarity: float):
-    """Pairs of different paragraphs on one key whose parities differ in no more bits than the similarity allows."""
+def _possible(similarity: float) -> Callable:
+    """Paragraphs whose parities differ from another one's on the same key in no more bits than the similarity allows.
+
+    Each is compared with the next ``FEW``; any two further apart on a key both count as possible.
+    """
     share = (1 - similarity) / (1 + similarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((3, 0), np.int64)
         for batch in batches:
-            rows = np.stack([c.to_numpy() for c in batch.columns])
-            fresh = np.concatenate([[True], (np.diff(rows[0]) != 0) | (np.diff(rows[1]) != 0)])
-            rows = np.concatenate([held, rows[:, fresh]], axis=1)
+            rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+            rows = rows[:, np.append(True, (np.diff(rows[0]) != 0) | (np.diff(rows[1]) != 0))[:rows.shape[1]]]
             key, code, parity = rows[0], rows[1], rows[2].view(np.uint64)
-            k, i = 1, np.arange(len(key) - 1)
-            while len(i := i[key[i] == key[np.minimum(i + k, len(key) - 1)]]):
-                a, b = parity[i], parity[i + k]
-                apart = np.bitwise_count((a ^ b) << np.uint64(8))
-                near = i[(apart <= share * ((a >> _COUNT) + (b >> _COUNT)) + 1e-9) & (code[i] != code[i + k])]
-                if len(near):
-                    pair = np.sort(np.stack([code[near], code[near + k]]), axis=0)
-                    yield pa.RecordBatch.from_arrays(_signed(*pair), names=["a", "b"])
-                k += 1
+            found, i = np.zeros(len(key), bool), np.arange(len(key))
+            for k in range(1, FEW + 2):
                 i = i[i + k < len(key)]
-            held = rows[:, key == key[-1]] if len(key) else rows
+                i = i[key[i] == key[i + k]]
+                a, b = parity[i], parity[i + k]
+                near = i[(np.bitwise_count((a ^ b) << np.uint64(8)) <= share * ((a >> _COUNT) + (b >> _COUNT)) + 1e-9) | (k > FEW)]
+                found[near] = found[near + k] = True
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(code[found]))], names=["code"])
+            held = rows[:, -FEW - 1:]
+
+    return run
+
+
+def _spread(count: int) -> Callable:
+    """The sets of shingles with the key of each band."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            opening = batch.column(1).offsets.to_numpy()[:-1] - batch.column(1).offsets[0].as_py()
+            if len(opening):
+                for key in _keys(batch.column(1).flatten().to_numpy().view(np.uint64), opening, count):
+                    yield pa.RecordBatch.from_arrays([*_signed(key), *batch.columns], names=["key", "code", "shingles"])
+
+    return run
+
+
+def joined(codes: list[int], sets: list[set[int]], similarity: float) -> Iterator[tuple[int, int]]:
+    """Links that join all sets as those of this Jaccard similarity do, at most one for each set.
+
+    A set that is linked is compared only with those that no other has reached.
+    """
+    apart, reached = list(range(len(codes))), []
+    while apart:
+        own = reached.pop() if reached else apart.pop()
+        left = []
+        for i in apart:
+            both = len(sets[own] & sets[i])
+            if both >= similarity * (len(sets[own]) + len(sets[i]) - both):
+                yield codes[own], codes[i]
+                reached.append(i)
+            else:
+                left.append(i)
+        apart = left
+
+
+def _linked(similarity: float) -> Callable:
+    """Links between the sets of one key; rows come sorted by key."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, codes, sets = None, [], []
+        for batch in chain(batches, [None]):
+            links = []
+            for key, code, own in zip(*(c.to_pylist() for c in batch.columns)) if batch else [(None, None, ())]:
+                if key != last:
+                    links += joined(codes, sets, similarity) if len(codes) > 1 else ()
+                    last, codes, sets = key, [], []
+                codes.append(code)
+                sets.append(set(own))
+            a, b = zip(*links) if links else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     return run
 
@@ -138,7 +197,7 @@ def _filter(codes: DataFrame) -> np.ndarray:
     return table.view(np.uint64)
 
 
-def _wanted(known: np.ndarray):
+def _wanted(known: np.ndarray) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, _, code, shingles, of in paragraphs(batch.column(0)):
@@ -153,15 +212,15 @@ def _wanted(known: np.ndarray):
 
 
 def near_paragraphs(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Pairs (``a``, ``b``) of content codes of different paragraphs with at least this Jaccard similarity of shingles."""
-    pairs = written(
-        texts.mapInArrow(_banded(bands(similarity)), "key long, code long, parity long").repartition("key")
-        .sortWithinPartitions("key", "code").mapInArrow(_met(similarity), "a long, b long").distinct(), "paragraph-pairs")
-    codes = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct()
+    """Links (``a``, ``b``) between content codes that join all paragraphs of at least this Jaccard similarity of shingles."""
+    count = bands(similarity)
+    codes = written(
+        texts.mapInArrow(_banded(count), "key long, code long, parity long").repartition("key")
+        .sortWithinPartitions("key", "code").mapInArrow(_possible(similarity), "code long").distinct(), "near-paragraphs")
     known = texts.mapInArrow(_wanted(_filter(codes)), "code long, shingles array<long>")
-    sets = written(known.join(codes, "code").groupBy("code").agg(F.first("shingles").alias("shingles")), "paragraph-sets")
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    return both.where(F.size(F.array_intersect("x", "y")) >= similarity * F.size(F.array_union("x", "y"))).select("a", "b")
+    sets = known.join(codes, "code").groupBy("code").agg(F.first("shingles").alias("shingles"))
+    return sets.mapInArrow(_spread(count), "key long, code long, shingles array<long>").repartition("key").sortWithinPartitions(
+        "key").mapInArrow(_linked(similarity), "a long, b long")
 
 
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
