@@ -14,7 +14,8 @@ from ticklake.llm.arrow_text import SPACED
 from ticklake.llm.components import written
 from ticklake.sources.tables import table
 
-LEAST_SCORE = 0.5
+#: Below this no learned language fits; texts that mix two languages score higher.
+LEAST_SCORE = 0.3
 
 
 def _plain(docs: DataFrame) -> tuple[DataFrame, str, str]:
