@@ -12,6 +12,7 @@ from frames import assert_frames_match
 from ticklake.operators import features as FT
 from ticklake.operators import technical as TE
 from ticklake.plans import bar_queries as bq
+from ticklake.operators import replay as R
 from ticklake.plans import episode_queries as eq
 from ticklake.sources.tables import table
 
@@ -74,20 +75,17 @@ def test_risk_adjusted_reward_never_exceeds_reward(spark, sf_mid):
     assert np.allclose(m.loc[flat, "reward_risk"], m.loc[flat, "reward"])
 
 
-def test_observation_appends_position_information(spark, sf_mid):
-    obs = eq.scaled_state_observation(spark, sf_mid).toPandas()
-    pos = eq.replay_positions(spark, sf_mid).toPandas()
-    pct = eq.return_pct(spark, sf_mid).toPandas()
-    m = obs.merge(pos, on=["episode_id", "step", "bar_idx"]).merge(pct, on=["episode_id", "step"])
-    assert len(m) == len(obs) > 0
-    tail = np.array([np.asarray(v)[-4:] for v in m["observation"]])
-    want = np.column_stack([
-        m["position"].to_numpy(dtype=float),
-        m["cash"].to_numpy() / 1_000_000.0 - 1,
-        m["return_pct"].to_numpy() / 100.0,
-        m["steps_in_position"].to_numpy() / 100.0,
-    ])
-    assert np.allclose(tail, want)
+def test_observation_shows_the_position_before_the_action(spark):
+    episodes = spark.createDataFrame([(1, "A", 0, 100)], "episode_id long, symbol string, start_idx long, max_steps int")
+    closes = [10.0, 11.0, 12.0, 12.0, 12.0]
+    bars = spark.createDataFrame([("A", i, c) for i, c in enumerate(closes)], "symbol string, bar_idx long, close double")
+    actions = spark.createDataFrame([(1, "A", i, a) for i, a in enumerate([1, 0, 2, 0])],
+                                    "episode_id long, symbol string, bar_idx long, action int")
+    states = bars.selectExpr("symbol", "bar_idx", "array(close) state")
+    seen = R.observation(R.replay(episodes, actions, bars), states).orderBy("step").limit(4).collect()
+    assert [r.observation[1] for r in seen] == [0, 1, 1, 0]
+    assert [round(r.observation[3], 9) for r in seen] == [0, 0.1, 0.2, 0]
+    assert seen[0].observation[2] == 0 and seen[1].observation[2] < 0
 
 
 @pytest.mark.parametrize("name", ["trade_ledger_legacy"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from ticklake.operators import ticks as T
 from ticklake.plans import jobs
@@ -22,6 +23,28 @@ def test_ingest_reports_every_row(spark, sf_small, tmp_path):
     assert valid_rows >= report["ticks_written"]
 
 
+def test_late_rows_join_the_stored_day(spark, sf_small, tmp_path):
+    raw = table(spark, sf_small, "raw_ticks")
+    first, second = [r.date for r in T.valid_ticks(raw).selectExpr("date_format(trade_date, 'yyyyMMdd') date").distinct().orderBy("date").limit(2).collect()]
+    day = raw.where(f"date = '{first}'").withColumn("late", F.col("transaction_id") % 50 == 0)
+    early, late = day.where("not late").drop("late"), day.where("late").drop("late").union(raw.where(f"date = '{second}'"))
+    out = str(tmp_path / "out")
+    reports = [jobs.ingest_ticks(spark, d, out) for d in (early, late, late)]
+    columns = jobs.INGEST_COLUMNS
+    stored = spark.read.schema(reports[0]["_schema"]).parquet(f"{out}/ticks").select(*columns)
+    wanted = T.valid_ticks(raw.where(f"date in ('{first}', '{second}')")).select(*columns)
+    assert stored.count() == wanted.count() and stored.exceptAll(wanted).isEmpty()
+    assert reports[1]["ticks_written"] == reports[2]["ticks_written"] == T.valid_ticks(late).count()
+    bad = reports[0]["rows_quarantined"] + reports[1]["rows_quarantined"]
+    assert spark.read.schema(T.quarantine(raw).schema).parquet(f"{out}/quarantine").count() == bad
+
+
+def test_ingest_rejects_other_types(spark, sf_small, tmp_path):
+    raw = table(spark, sf_small, "raw_ticks")
+    with pytest.raises(ValueError):
+        jobs.ingest_ticks(spark, raw.withColumn("price", F.col("price").cast("string")), str(tmp_path / "out"))
+
+
 def test_ingest_rejects_other_columns(spark, sf_small, tmp_path):
     raw = table(spark, sf_small, "raw_ticks").withColumnRenamed("price", "px")
     with pytest.raises(ValueError):

@@ -260,16 +260,21 @@ def apply_action(states: DataFrame, cfg: ReplayConfig = ReplayConfig()) -> DataF
 
 
 def observation(replayed: DataFrame, states: DataFrame, cfg: ReplayConfig = ReplayConfig()) -> DataFrame:
-    """The policy's observation per step: market state followed by position information.
+    """What the policy sees when it chooses a step's action: market state, then position information.
 
     ``state ++ [position/max_position, cash/initial_cash - 1, unrealised return
-    (sign by side), steps_in_position/100]``, joined on ``(symbol, bar_idx)``.
+    (sign by side), steps_in_position/100]``, joined on ``(symbol, bar_idx)``. The
+    position, cash, entry price and holding time are those before the action, valued at the bar's close.
     """
-    s = unrealized(replayed)
+    w = Window.partitionBy("episode_id").orderBy("step")
+    s = positions(replayed)
+    before = {"position": 0, "cash": cfg.initial_cash, "entry_price": None, "steps_in_position": 0}
+    s = s.withColumns({c: F.lag(c, 1, first).over(w) for c, first in before.items()})
+    gain = (F.col("close") - F.col("entry_price")) / F.col("entry_price") * F.signum(F.col("position"))
     extra = F.array(
         (F.col("position") / F.lit(float(max(cfg.max_position, 1)))).cast("double"),
         (F.col("cash") / F.lit(cfg.initial_cash) - 1.0).cast("double"),
-        (F.col("return_pct") / 100.0).cast("double"),
+        F.when((F.col("position") != 0) & (F.col("entry_price") != 0), gain).otherwise(F.lit(0.0)),
         (F.col("steps_in_position") / 100.0).cast("double"),
     )
     joined = s.join(states.select("symbol", "bar_idx", "state"), ["symbol", "bar_idx"])

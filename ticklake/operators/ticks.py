@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.expr import blank_to_null, date_is_valid, strip_code, time_is_valid, time_part, time_us
-from ticklake.schema import RAW_TICK_COLUMNS, US_PER_MINUTE
+from ticklake.schema import RAW_TICK_COLUMNS, RAW_TICK_SCHEMA, US_PER_MINUTE
 
 # Spread of tick-level partitions inside one symbol-day.
 CHUNK_US = US_PER_MINUTE
@@ -194,6 +194,7 @@ def scan_limit(raw: DataFrame, n: int, code: str | None = None) -> DataFrame:
 
 
 def check_raw_columns(raw: DataFrame) -> None:
-    """Fails when a tick table does not have exactly the 12 delivered columns."""
-    if raw.columns != RAW_TICK_COLUMNS:
-        raise ValueError(f"tick table columns {raw.columns} differ from the delivered layout {RAW_TICK_COLUMNS}")
+    """Fails when a tick table does not have exactly the 12 delivered columns with their types."""
+    found = [(f.name, f.dataType) for f in raw.schema]
+    if found != [(f.name, f.dataType) for f in RAW_TICK_SCHEMA]:
+        raise ValueError(f"tick table columns {raw.dtypes} differ from the delivered layout {RAW_TICK_COLUMNS}")

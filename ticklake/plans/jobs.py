@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.operators import bars as B
@@ -21,7 +21,7 @@ from ticklake.operators import replay as R
 from ticklake.operators import ticks as T
 from ticklake.schema import DEFAULT_STATE_COLUMNS
 from ticklake.session import DEFAULT_CONF, scratch_path
-from ticklake.sources.store import merge_into
+from ticklake.sources.store import merge_into, store_exists
 from ticklake.sources.tables import read_partitioned, read_raw_ticks, table, write_partitioned
 
 INGEST_COLUMNS = [
@@ -41,29 +41,37 @@ def _count(spark: SparkSession, path: str, schema=None) -> int:
 
 
 def ingest_ticks(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict:
-    """Validated distinct ticks to ``{out_dir}/ticks`` (partitioned by trade_date), bad rows with
-    their reason to ``{out_dir}/quarantine``; returns rows read, written and quarantined."""
+    """Adds a delivery's valid distinct ticks to ``{out_dir}/ticks`` (partitioned by trade_date).
+
+    Stored ticks stay: a late row of an earlier day joins that day, and a tick
+    delivered again counts once. Bad rows go with their reason to a folder of
+    ``{out_dir}/quarantine`` named for the delivery's content, so delivering the
+    same rows again replaces them. Returns this delivery's rows read, distinct
+    ticks and quarantined rows.
+    """
     T.check_raw_columns(raw)
-    ticks = T.valid_ticks(raw).select(*INGEST_COLUMNS)
-    schema = write_partitioned(ticks, f"{out_dir}/ticks", ["trade_date"])
+    delivered = f"{scratch_path(spark, 'delivery')}/ticks"
+    T.valid_ticks(raw).select(*INGEST_COLUMNS).write.parquet(delivered)
+    ticks = spark.read.parquet(delivered)
+    if store_exists(spark, f"{out_dir}/ticks"):
+        merge_into(spark, f"{out_dir}/ticks", ticks, INGEST_COLUMNS, ["trade_date"], prefer_incoming=False)
+    else:
+        write_partitioned(ticks, f"{out_dir}/ticks", ["trade_date"])
+    rows, code = raw.agg(F.count("*"), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))).first()
     bad = T.quarantine(raw)
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return {
-        "rows_read": raw.count(),
-        "ticks_written": _count(spark, f"{out_dir}/ticks"),
-        "rows_quarantined": _count(spark, f"{out_dir}/quarantine", bad.schema),
-        "_schema": schema,
-    }
+    path = f"{out_dir}/quarantine/delivery={rows}_{code or 0}"
+    bad.write.mode("overwrite").parquet(path)
+    return {"rows_read": rows, "ticks_written": ticks.count(), "rows_quarantined": _count(spark, path, bad.schema),
+            "_schema": ticks.schema}
 
 
 def tick_bar_job(spark: SparkSession, raw: DataFrame, out_dir: str, bar_size: int = 100) -> dict:
-    """Tick bars written per symbol to ``{out_dir}/bars``; a rerun replaces a symbol's bars."""
-    ticks = T.valid_ticks(raw)
-    bars = B.tick_bars(ticks, bar_size).select(*JOB_BAR_COLUMNS)
+    """Tick bars written per symbol to ``{out_dir}/bars``; a rerun replaces a symbol's bars. Reports this run's ticks and bars."""
+    run = Observation()
+    bars = B.tick_bars(T.valid_ticks(raw), bar_size).select(*JOB_BAR_COLUMNS).observe(
+        run, F.coalesce(F.sum("tick_count"), F.lit(0)).alias("ticks_in"), F.count(F.lit(1)).alias("bars_out"))
     schema = write_partitioned(bars, f"{out_dir}/bars", ["symbol"])
-    written = read_partitioned(spark, f"{out_dir}/bars", schema)
-    return {"ticks_in": int(written.agg(F.sum("tick_count")).first()[0] or 0), "bars_out": written.count(),
-            "_schema": schema}
+    return {**run.get, "_schema": schema}
 
 
 def training_tables(spark: SparkSession, bars: DataFrame, out_dir: str, warmup: int = 100,
@@ -122,8 +130,7 @@ def ingest_tick_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_bar_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "tick-bars")
     raw = table(spark, data_dir, "raw_ticks")
-    tick_bar_job(spark, raw, out)
-    report = tick_bar_job(spark, raw, out)  # a rerun replaces, never appends
+    report = tick_bar_job(spark, raw, out)
     return read_partitioned(spark, f"{out}/bars", report["_schema"]).select(*JOB_BAR_COLUMNS)
 
 

@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from ticklake.session import scratch_path
 from ticklake.sources.tables import read_partitioned, write_partitioned
 
+#: Touched partitions that a merge names one by one; beyond that it finds them by a join.
+MOST_NAMED = 1000
 
-def _exists(spark: SparkSession, path: str) -> bool:
+
+def store_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -35,12 +38,15 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, keys: list[s
     """
     incoming = incoming.dropDuplicates(keys)
     schema = incoming.schema
-    if not _exists(spark, path):
+    if not store_exists(spark, path):
         write_partitioned(incoming, path, partition_by)
         return read_partitioned(spark, path, schema)
     touched = incoming.select(*partition_by).distinct()
-    # One row per touched partition: bounded by the partition count.
-    current = read_partitioned(spark, path, schema).join(F.broadcast(touched), partition_by, "left_semi")
+    current = read_partitioned(spark, path, schema).join(touched, partition_by, "left_semi")
+    few = touched.limit(MOST_NAMED + 1).collect()
+    if len(few) <= MOST_NAMED:  # named in the filter, so that the scan leaves out all other folders
+        named = {c: {row[c] for row in few} - {None} for c in partition_by if all(row[c] is not None for row in few)}
+        current = read_partitioned(spark, path, schema, where=named).join(touched, partition_by, "left_semi")
     cols = incoming.columns
     current = current.select(*cols)
     if prefer_incoming:
