@@ -23,8 +23,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels of four fifths of the documents."""
-    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels").select("doc_id", "toxic")
-    found = toxicity.rate(docs, toxicity.train(docs.where(~in_fold(5)).join(labels, "doc_id")))
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    found = toxicity.rate(docs, toxicity.train(docs, labels.where(~in_fold(5))))
     return found.select("doc_id", in_fold(5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -25,7 +25,7 @@ from ticklake.llm.arrow_text import annotate
 
 WINDOW = 8
 DICTIONARY_BYTES = 1 << 16
-#: Labelled texts of each class that a model is fitted on, chosen by a hash of the text.
+#: Labelled texts of each class that a model is fitted on, chosen by a hash of the id.
 PER_CLASS = 3000
 
 
@@ -112,13 +112,17 @@ def fit(rows: list[tuple[str, int]], ridge: float = 1.0) -> Model:
     return model
 
 
-def train(docs: DataFrame, text: str = "text", label: str = "toxic", per_class: int = PER_CLASS) -> Model:
-    """A model of the rows whose text is not null and whose label is 0 or 1; about ``per_class`` of each are used."""
-    known = docs.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("text is not null and label in (0, 1)")
+def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic", per_class: int = PER_CLASS) -> Model:
+    """A model of the documents that ``labels`` marks 0 or 1; about ``per_class`` of each are used, chosen by a hash of the id.
+
+    The choice is made before the texts are read, so only its few thousand ids travel to them.
+    """
+    known = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label")).where("id is not null and label in (0, 1)").distinct()
     sizes = dict(known.groupBy("label").count().collect())
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     wanted = F.when(F.col("label") == 1, per_class / max(sizes.get(1, 0), 1)).otherwise(per_class / max(sizes.get(0, 0), 1))
-    rows = known.where(share < wanted).select("text", "label", F.xxhash64("text").alias("order")).collect()
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("text is not null")
+    rows = texts.join(F.broadcast(known.where(share < wanted)), "id").select("text", "label", F.xxhash64("text").alias("order")).collect()
     return fit([(r.text, r.label) for r in sorted(rows, key=lambda r: (r.order, r.label))])
 
 
