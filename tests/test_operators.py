@@ -16,7 +16,7 @@ from ticklake.operators import features as FT
 from ticklake.operators import profile as P
 from ticklake.operators import threshold_bars as TB
 from ticklake.operators import ticks as T
-from ticklake.operators.replay import ReplayConfig, replay, trade_ledger
+from ticklake.operators.replay import ReplayConfig, replay, target_replay, trade_ledger
 from ticklake.plans import episode_queries as eq
 from ticklake.plans import tick_queries as tq
 from ticklake.schema import RAW_TICK_SCHEMA
@@ -215,3 +215,29 @@ def test_forced_close_at_episode_end(spark):
     assert ledger["type"].tolist() == ["BUY", "CLOSE_LONG"]
     assert ledger["step"].tolist() == [0, 3]
     assert ledger["pnl"].tolist()[1] == pytest.approx(3.0)
+
+
+def test_two_units_close_at_their_average_cost(spark):
+    episodes, acts, bars = _episode_tables(spark, [10, 20, 40, 40], [1, 1, 0, 0])
+    ledger = trade_ledger(replay(episodes, acts, bars, ReplayConfig(max_position=2))).orderBy("seq").toPandas()
+    assert ledger["type"].tolist() == ["BUY", "BUY", "CLOSE_LONG"]
+    assert ledger["pnl"].tolist()[2] == pytest.approx(50.0)
+
+
+def test_targets_trade_the_difference_at_average_cost(spark):
+    episodes, _, bars = _episode_tables(spark, [10, 20, 40, 30, 30, 30], [])
+    targets = spark.createDataFrame(
+        [(1, 0, 0.5), (1, 1, 1.5), (1, 1, 1.5), (1, 2, 0.25), (1, 3, -1.0), (1, 4, None)], "episode_id long, bar_idx long, target double")
+    rows = target_replay(episodes, targets, bars).orderBy("step").toPandas()
+    assert rows["quantity"].tolist() == [0.5, 0.5, -0.75, -1.25, 0.0, 1.0]
+    assert rows["entry_price"].tolist()[:5] == [10.0, 15.0, 15.0, 30.0, 30.0]
+    assert rows["trade_pnl"].fillna(0).tolist() == pytest.approx([0, 0, 0.75 * 25, 0.25 * 15, 0, 0])
+    assert rows["cash"].iloc[-1] == pytest.approx(1_000_000 + rows["trade_pnl"].sum() - rows["cost"].sum())
+
+
+def test_daily_ledger_adds_up_to_the_episode_statistics(spark, sf_small):
+    days = eq.ledger_by_day(spark, sf_small).groupBy("symbol").sum().toPandas().set_index("symbol").sort_index()
+    stats = eq.episode_stats(spark, sf_small).where("num_trades > 0").groupBy("symbol").sum().toPandas().set_index("symbol").sort_index()
+    assert days["sum(num_trades)"].tolist() == stats["sum(num_trades)"].tolist()
+    assert days["sum(realized_pnl)"].to_numpy() == pytest.approx(stats["sum(total_pnl)"].to_numpy(), abs=0.01)
+    assert days["sum(total_cost)"].to_numpy() == pytest.approx(stats["sum(total_transaction_cost)"].to_numpy())

@@ -8,8 +8,8 @@ position is closed at the close of bar ``min(start_idx + K, n - 1)``.
 
 Episodes become rows with plain DataFrame operations (bounds, a ``sequence``
 explode, key joins to bars and actions). Only the position fold is
-sequential; it runs per episode in ``applyInPandas``, so groups are bounded by
-the step limit and all episodes of all symbols run in parallel.
+sequential; it steps through a few dozen episodes at once as arrays, so groups
+are bounded by the step limit and the blocks of episodes run in parallel.
 """
 
 from __future__ import annotations
@@ -97,96 +97,117 @@ def clean_actions(actions: DataFrame) -> DataFrame:
     return a.select("episode_id", "bar_idx", act.alias("action"))
 
 
+#: Episodes with neighbouring ids that one task steps through together.
+TOGETHER = 64
+
 STEP_SCHEMA = (
     "episode_id long, symbol string, step long, bar_idx long, close double, is_end boolean, action int, "
-    "prev_position int, position int, cash double, entry_price double, steps_in_position long, cost double, "
-    "reward double, trade_type string, trade_price double, trade_pnl double, trade_seq long"
+    "prev_position double, quantity double, position double, cash double, entry_price double, "
+    "steps_in_position double, cost double, reward double, trade_type string, trade_price double, "
+    "trade_pnl double, trade_seq double"
 )
 
 
-def _replay_episode(cfg: ReplayConfig):
+def _walk(cfg: ReplayConfig, names_position: bool):
+    """Positions, money and rewards after every row of whole episodes; an episode's last row closes what is open.
+
+    ``order`` is the signed quantity to trade or, if it ``names_position``, the
+    position to reach; null holds. The k-th steps of all episodes are one array step.
+    """
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("step")
-        closes = pdf["close"].to_numpy(dtype=float)
-        acts = pdf["action"].fillna(HOLD).to_numpy(dtype=np.int64)
-        k_steps = len(pdf) - 1  # last row is the end bar
-        pos, cash, entry, held, seq = 0, cfg.initial_cash, 0.0, 0, 0
-        rows = []
-        for k in range(k_steps):
-            p = closes[k]
-            a = int(acts[k])
-            prev = pos
-            cost, ttype, tpnl = 0.0, None, None
-            if a == BUY and pos < cfg.max_position:
-                cost = p * cfg.cost_rate
-                cash -= p + cost
-                if pos < 0 and cfg.ledger != "legacy":
-                    tpnl = entry - p
-                pos += 1
-                if pos == 1 or cfg.entry != "legacy":
-                    entry = p if pos != 0 else entry
-                else:
-                    entry = (entry + p) / 2
-                ttype = "BUY"
-                held = 0
-            elif a == SELL and pos > -cfg.max_position:
-                cost = p * cfg.cost_rate
-                cash += p - cost
-                if pos > 0:
-                    tpnl = p - entry
-                elif cfg.entry == "legacy":
-                    entry = p if pos == -1 else (entry + p) / 2
-                else:
-                    entry = p
-                pos -= 1
-                ttype = "SELL"
-                held = 0
-            dp = closes[k + 1] - p
-            reward = (prev * dp - cost - cfg.position_penalty * abs(prev)) * cfg.reward_scale - cfg.time_decay
-            held = held + 1 if pos != 0 else 0
-            shown_entry = entry if pos != 0 else None
-            rows.append((k, False, a, prev, pos, cash, shown_entry, held, cost, reward, ttype, p if ttype else None,
-                         tpnl, seq if ttype else None))
-            if ttype:
-                seq += 1
-        end_p = closes[k_steps]
-        cost, ttype, tpnl = 0.0, None, None
-        if pos > 0:
-            cost = end_p * pos * cfg.cost_rate
-            cash += end_p * pos - cost
-            tpnl, ttype = (end_p - entry) * pos, "CLOSE_LONG"
-        elif pos < 0:
-            cost = end_p * -pos * cfg.cost_rate
-            cash -= end_p * -pos + cost
-            tpnl, ttype = (entry - end_p) * -pos, "CLOSE_SHORT"
-        rows.append((k_steps, True, None, pos, 0, cash, None, held, cost, None, ttype, end_p if ttype else None,
-                     tpnl, seq if ttype else None))
-        out = pd.DataFrame(
-            rows,
-            columns=["step", "is_end", "action", "prev_position", "position", "cash", "entry_price",
-                     "steps_in_position", "cost", "reward", "trade_type", "trade_price", "trade_pnl", "trade_seq"],
-        )
-        out.insert(0, "episode_id", pdf["episode_id"].iloc[0])
-        out.insert(1, "symbol", pdf["symbol"].iloc[0])
-        out.insert(3, "bar_idx", pdf["bar_idx"].to_numpy())
-        out.insert(4, "close", closes)
-        for c in ["action", "prev_position", "position"]:
-            out[c] = out[c].astype("Int32")
-        for c in ["steps_in_position", "trade_seq"]:
-            out[c] = out[c].astype("Int64")
-        return out
+        pdf = pdf.sort_values(["episode_id", "step"], ignore_index=True)
+        close, order = pdf["close"].to_numpy(dtype=float), pdf["order"].to_numpy(dtype=float)
+        ids = pdf["episode_id"].to_numpy()
+        first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+        size = np.diff(np.append(first, len(ids)))
+        longest = np.argsort(-size, kind="stable")
+        first, size = first[longest], size[longest]
+        is_end = np.zeros(len(pdf), bool)
+        is_end[first + size - 1] = True
+        after = np.append(close[1:], np.nan)
+        columns = ["prev_position", "quantity", "position", "cash", "entry_price", "steps_in_position", "cost",
+                   "trade_pnl", "trade_seq"]
+        out = {c: np.full(len(pdf), np.nan) for c in columns}
+        position, entry, held, trades = (np.zeros(len(first)) for _ in range(4))
+        cash = np.full(len(first), cfg.initial_cash)
+        for k in range(size[0]):
+            n = np.searchsorted(-size, -k)  # the episodes that reach this step come first
+            at = first[:n] + k
+            p, wish, last, prev, paid = close[at], order[at], is_end[at], position[:n], entry[:n]
+            wish = np.where(np.isnan(wish), prev, np.clip(wish if names_position else prev + wish, -cfg.max_position, cfg.max_position))
+            new = np.where(last, 0.0, wish)
+            quantity = new - prev
+            traded, closing = quantity != 0, prev * quantity < 0
+            cost = np.where(traded, np.abs(quantity) * p * cfg.cost_rate, 0.0)
+            pnl = np.where(closing, np.minimum(np.abs(quantity), np.abs(prev)) * (p - paid) * np.sign(prev), np.nan)
+            if cfg.ledger == "legacy":
+                pnl[(quantity > 0) & ~last] = np.nan
+            if cfg.entry == "legacy":
+                fresh = np.where(quantity > 0, new == 1, prev == -1)
+                average = np.where(fresh, p, np.where((quantity < 0) & (prev > 0), paid, (paid + p) / 2))
+            else:
+                grown = (paid * np.abs(prev) + p * np.abs(quantity)) / np.where(new == 0, 1.0, np.abs(new))
+                average = np.where(prev * new < 0, p, np.where(closing, paid, grown))
+            cash[:n] -= np.where(traded, quantity * p + cost, 0.0)
+            entry[:n] = np.where(traded, average, paid)
+            held[:n] = np.where(new == 0, 0, np.where(traded, 1, held[:n] + 1))
+            values = (prev, quantity, new, cash[:n], np.where(new == 0, np.nan, entry[:n]), held[:n], cost, pnl,
+                      np.where(traded, trades[:n], np.nan))
+            for c, value in zip(columns, values):
+                out[c][at] = value
+            trades[:n] += traded
+            position[:n] = new
+        result = pdf[["episode_id", "symbol", "step", "bar_idx", "close", "action"]].assign(is_end=is_end, **out)
+        prev, quantity = out["prev_position"], out["quantity"]
+        gain = prev * (after - close) - out["cost"] - cfg.position_penalty * np.abs(prev)
+        result["reward"] = np.where(is_end, np.nan, gain * cfg.reward_scale - cfg.time_decay)
+        result["trade_price"] = np.where(quantity != 0, close, np.nan)
+        side = np.where(is_end, np.where(quantity < 0, "CLOSE_LONG", "CLOSE_SHORT"), np.where(quantity > 0, "BUY", "SELL"))
+        result["trade_type"] = np.where(quantity != 0, side.astype(object), None)
+        result["action"] = result["action"].astype("Int32")
+        return result[[c.split()[0] for c in STEP_SCHEMA.split(", ")]]
 
     return run
 
 
+def _walked(steps: DataFrame, cfg: ReplayConfig, names_position: bool = False) -> DataFrame:
+    block = F.floor(F.col("episode_id") / TOGETHER)
+    walked = steps.groupBy(block).applyInPandas(_walk(cfg, names_position), STEP_SCHEMA)
+    return walked.withColumns({c: F.col(c).cast("long") for c in ("steps_in_position", "trade_seq")})
+
+
 def replay(episodes: DataFrame, actions: DataFrame, bars: DataFrame, cfg: ReplayConfig = ReplayConfig()) -> DataFrame:
-    """Step rows of every episode plus one end row (``is_end``) holding the final close."""
-    steps = episode_slices(episodes, bars, with_end=True)
-    acts = clean_actions(actions)
-    joined = steps.join(acts, ["episode_id", "bar_idx"], "left").withColumn(
-        "action", F.when(F.col("step") < F.col("n_steps"), F.coalesce(F.col("action"), F.lit(HOLD)))
-    )
-    return joined.groupBy("episode_id").applyInPandas(_replay_episode(cfg), STEP_SCHEMA)
+    """Step rows of every episode plus one end row (``is_end``) holding the final close.
+
+    Each BUY or SELL trades one unit. The entry is the average price of the open units, and closing some realises
+    their profit against it.
+    """
+    steps = episode_slices(episodes, bars, with_end=True).join(clean_actions(actions), ["episode_id", "bar_idx"], "left")
+    action = F.when(F.col("step") < F.col("n_steps"), F.coalesce(F.col("action"), F.lit(HOLD)))
+    order = F.when(action == BUY, 1.0).when(action == SELL, -1.0)
+    walked = _walked(steps.withColumns({"action": action, "order": order}), cfg)
+    return walked.withColumns({c: F.col(c).cast("int") for c in ("prev_position", "position")})
+
+
+def sized_replay(episodes: DataFrame, orders: DataFrame, bars: DataFrame, cfg: ReplayConfig = ReplayConfig()) -> DataFrame:
+    """Replay of orders of any size: ``orders`` has ``episode_id``, ``bar_idx`` and the signed ``quantity`` to trade.
+
+    Orders are cut where the position would leave ``[-max_position, max_position]``; missing, null and NaN ones
+    trade nothing. Returns the rows of ``replay`` with fractional positions.
+    """
+    return _ordered(episodes, orders, "quantity", bars, cfg)
+
+
+def target_replay(episodes: DataFrame, targets: DataFrame, bars: DataFrame, cfg: ReplayConfig = ReplayConfig()) -> DataFrame:
+    """As ``sized_replay``, but each order names the position to reach (``target``); missing, null and NaN ones keep it."""
+    return _ordered(episodes, targets, "target", bars, cfg)
+
+
+def _ordered(episodes: DataFrame, orders: DataFrame, size: str, bars: DataFrame, cfg: ReplayConfig) -> DataFrame:
+    own = orders.dropDuplicates(["episode_id", "bar_idx"]).select("episode_id", "bar_idx", F.col(size).cast("double").alias("order"))
+    steps = episode_slices(episodes, bars, with_end=True).join(own, ["episode_id", "bar_idx"], "left")
+    return _walked(steps.withColumn("action", F.lit(None).cast("int")), cfg, names_position=size == "target")
 
 
 def positions(replayed: DataFrame) -> DataFrame:
@@ -304,65 +325,13 @@ def risk_adjusted_reward(replayed: DataFrame, vol_window: int = 20, vol_coef: fl
     )
 
 
-SIZED_SCHEMA = (
-    "episode_id long, symbol string, step long, bar_idx long, close double, action int, quantity double, "
-    "position double, cash double, avg_entry double, cost double, realized_pnl double, reward double"
-)
-
-
-def _sized_episode(sizes: dict, cfg: ReplayConfig):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("step")
-        closes = pdf["close"].to_numpy(dtype=float)
-        acts = pdf["action"].fillna(HOLD).to_numpy(dtype=np.int64)
-        k_steps = len(pdf) - 1
-        pos, cash, entry = 0.0, cfg.initial_cash, 0.0
-        limit = float(cfg.max_position)
-        rows = []
-        for k in range(k_steps):
-            p = closes[k]
-            prev = pos
-            want = sizes.get(int(acts[k]), 0.0)
-            qty = float(np.clip(pos + want, -limit, limit) - pos)
-            cost = abs(qty) * p * cfg.cost_rate
-            realized = 0.0
-            if qty != 0:
-                if prev != 0 and np.sign(qty) != np.sign(prev):
-                    closed = min(abs(qty), abs(prev))
-                    realized = closed * (p - entry) * np.sign(prev)
-                new_pos = prev + qty
-                if new_pos == 0:
-                    entry = 0.0
-                elif prev == 0 or np.sign(new_pos) != np.sign(prev):
-                    entry = p
-                elif abs(new_pos) > abs(prev):
-                    entry = (entry * abs(prev) + p * abs(qty)) / abs(new_pos)
-                pos = new_pos
-            cash -= qty * p + cost
-            reward = prev * (closes[k + 1] - p) - cost
-            rows.append((k, int(acts[k]), qty, pos, cash, entry if pos != 0 else None, cost, realized, reward))
-        out = pd.DataFrame(rows, columns=["step", "action", "quantity", "position", "cash", "avg_entry", "cost",
-                                          "realized_pnl", "reward"])
-        out.insert(0, "episode_id", pdf["episode_id"].iloc[0])
-        out.insert(1, "symbol", pdf["symbol"].iloc[0])
-        out.insert(3, "bar_idx", pdf["bar_idx"].to_numpy()[:k_steps])
-        out.insert(4, "close", closes[:k_steps])
-        out["action"] = out["action"].astype("Int32")
-        return out
-
-    return run
-
-
-def sized_replay(episodes: DataFrame, actions: DataFrame, bars: DataFrame, sizes: dict,
-                 cfg: ReplayConfig = ReplayConfig()) -> DataFrame:
-    """Replay where each action code trades a signed fraction of a unit (``sizes``: code -> quantity).
-
-    Five-way lots (e.g. ``{1: 0.1, 2: 0.5, 3: -0.1, 4: -0.5}``) or any other
-    map; the position stays within ``[-max_position, max_position]`` (orders are
-    cut at the limit), the entry is the average cost of the open side, and
-    reducing a position realises profit against that average.
-    """
-    steps = episode_slices(episodes, bars, with_end=True)
-    a = actions.dropDuplicates(["episode_id", "bar_idx"]).select("episode_id", "bar_idx", "action")
-    joined = steps.join(a, ["episode_id", "bar_idx"], "left")
-    return joined.groupBy("episode_id").applyInPandas(_sized_episode(dict(sizes), cfg), SIZED_SCHEMA)
+def ledger_by_day(replayed: DataFrame, bars: DataFrame) -> DataFrame:
+    """Trades, realised profit and costs per symbol and trading day of the bar traded at, forced closes included."""
+    days = bars.select("symbol", "bar_idx", F.col("date").alias("trade_date")).dropDuplicates(["symbol", "bar_idx"])
+    trades = replayed.where(F.col("trade_type").isNotNull()).groupBy("symbol", "bar_idx").agg(
+        F.count("*").alias("n"), F.sum("trade_pnl").alias("pnl"), F.sum("cost").alias("cost"))
+    return trades.join(days, ["symbol", "bar_idx"]).groupBy("symbol", "trade_date").agg(
+        F.sum("n").alias("num_trades"),
+        F.round(F.coalesce(F.sum("pnl"), F.lit(0.0)), 4).alias("realized_pnl"),
+        F.sum("cost").alias("total_cost"),
+    )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklake.operators import replay as R
+from ticklake.schema import BUY, SELL
 from ticklake.sources.tables import table
 
 
@@ -74,10 +75,29 @@ def risk_adjusted_reward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sized_action_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay where each logged BUY or SELL trades half a unit (five-way lot sizes, position in [-1, 1])."""
+    """Replay with orders of two sizes: half a unit where the logged action changes, a tenth where it is repeated."""
     episodes, actions, bars = _inputs(spark, data_dir)
-    steps = R.sized_replay(episodes, actions, bars, {1: 0.5, 2: -0.5})
-    return steps
+    before = F.lag("action").over(Window.partitionBy("episode_id").orderBy("bar_idx"))
+    lot = F.when(before.eqNullSafe(F.col("action")), 0.1).otherwise(0.5)
+    side = F.when(F.col("action") == BUY, 1).when(F.col("action") == SELL, -1).otherwise(0)
+    orders = R.clean_actions(actions).select("episode_id", "bar_idx", (side * lot).alias("quantity"))
+    return R.positions(R.sized_replay(episodes, orders, bars)).select(
+        "episode_id", "symbol", "step", "bar_idx", "close", "quantity", "position", "cash", "entry_price", "cost",
+        F.coalesce("trade_pnl", F.lit(0.0)).alias("realized_pnl"), "reward")
+
+
+def target_position_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay of a policy that names the position it wants, from full short (-1) to full long (1)."""
+    episodes, _, bars = _inputs(spark, data_dir)
+    walked = R.target_replay(episodes, table(spark, data_dir, "target_actions"), bars)
+    return walked.where(~F.col("is_end") | (F.col("quantity") != 0)).select(
+        "episode_id", "step", "bar_idx", "quantity", "position", "cash", "entry_price", "cost",
+        F.round(F.coalesce("trade_pnl", F.lit(0.0)), 8).alias("pnl"))
+
+
+def ledger_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Realised profit, trades and costs per symbol and trading day over all replayed episodes."""
+    return R.ledger_by_day(replayed(spark, data_dir), table(spark, data_dir, "bar_archive"))
 
 
 def action_quality(spark: SparkSession, data_dir: str) -> DataFrame:
