@@ -45,11 +45,13 @@ def licensed(docs: DataFrame, known: DataFrame, id: str = "doc_id", text: str =
     """Documents that hold a known licence: ``id``, sorted ``licences``, and ``whole_text``, whether one is all they say.
 
     Each whole text and each of its lines is looked up by the digest of its
-    canonical wording. Null, empty and other texts give no row; rows with one id
-    give one row together.
+    canonical wording; that of a text is that of its lines together. Null, empty
+    and other texts give no row; rows with one id give one row together.
     """
-    whole = F.array(F.struct(F.lit(True).alias("whole"), F.col(text).alias("part")))
-    lines = F.transform(F.split(text, "\n"), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("part")))
-    parts = docs.where(F.col(text).isNotNull()).select(F.col(id).alias("id"), F.explode(F.concat(whole, lines)).alias("unit"))
-    found = parts.select("id", "unit.whole", F.sha2(canonical(F.col("unit.part")), 256).alias("digest")).join(known, "digest")
+    unit = lambda whole, told: F.struct(F.lit(whole).alias("whole"), told.alias("told"))
+    lines = F.array(F.transform(F.split(text, "\n"), canonical))  # in an array, so that it is worked out once
+    units = F.flatten(F.transform(lines, lambda own: F.concat(
+        F.transform(own, lambda line: unit(False, line)), F.array(unit(True, F.array_join(F.filter(own, lambda line: line != ""), " "))))))
+    parts = docs.where(F.col(text).isNotNull()).select(F.col(id).alias("id"), F.explode(units).alias("unit")).where("unit.told != ''")
+    found = parts.select("id", "unit.whole", F.sha2("unit.told", 256).alias("digest")).join(known, "digest")
     return found.groupBy("id").agg(F.array_sort(F.collect_set("licence")).alias("licences"), F.max("whole").alias("whole_text")).withColumnRenamed("id", id)
