@@ -145,6 +145,20 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found) and {r.component_id for r in found if r.vec_id == 200} == {0}
 
 
+def test_trees_and_blocks_count_each_link_once(spark):
+    draw = np.random.default_rng(6)
+    crowd = draw.normal(size=16) + draw.normal(scale=0.02, size=(300, 16))
+    pairs = np.repeat(draw.normal(size=(300, 16)), 2, axis=0) + draw.normal(scale=0.05, size=(600, 16))
+    rows = np.concatenate([crowd, pairs])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)], "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: r for r in vectors.near_vectors(table, leaf=40).collect()}
+    counts = np.array([found[i].n_links for i in range(900)])
+    assert (counts <= want).all() and counts.sum() >= 0.99 * want.sum() and counts[300:].sum() >= 0.9 * want[300:].sum()
+    assert {found[i].component_id for i in range(300)} == {0}
+
+
 def test_licences_by_canonical_wording(spark):
     rows = [(1, "Copyright 2020 A. Body\nreleased under the M.I.T. licence"), (2, "Words.\nRELEASED  under the MIT Licence!"),
             (3, "(c) Somebody\nLicensed under the MIT license"), (4, None), (5, "")]
