@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import pytest
+from frames import assert_frames_match, duck
 from pyspark.sql import functions as F
 
 from ticklake.operators import ticks as T
 from ticklake.plans import jobs
-from ticklake.sources.tables import read_raw_ticks, read_tick_csv, table
+from ticklake.plans.oracle import oracle_queries
+from ticklake.schema import DEFAULT_STATE_COLUMNS
+from ticklake.sources.tables import read_raw_ticks, read_tick_csv, table, write_partitioned
 
 
 def test_ingest_reports_every_row(spark, sf_small, tmp_path):
@@ -88,3 +92,39 @@ def test_command_line_ingest_with_symbols(spark, sf_small, tmp_path, capsys):
                "--symbols", f" {code}"])
     report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert report["ticks_written"] == T.valid_ticks(T.filter_symbols(raw, [code]).drop("symbol")).count()
+
+
+def test_backtest_tables_match_reference_sql(spark, sf_small, tmp_path):
+    bars = table(spark, sf_small, "bar_archive").select("symbol", "bar_idx", "close")
+    out = str(tmp_path / "out")
+    report = jobs.backtest(spark, table(spark, sf_small, "episodes"), table(spark, sf_small, "actions"), bars, out)
+    for written, statement in (("ledger", "trade_ledger"), ("episode_stats", "episode_stats"), ("summary", "evaluation_summary")):
+        want = duck(sf_small, oracle_queries()[statement])
+        assert report[written] == len(want)
+        assert_frames_match(spark.read.parquet(f"{out}/{written}").select(*want.columns), want)
+
+
+def test_prepare_writes_bars_and_scaled_states(spark, sf_small, tmp_path):
+    out, warmup = str(tmp_path / "out"), 1
+    report = jobs.prepare(spark, table(spark, sf_small, "raw_ticks"), out, warmup=warmup)
+    typed = lambda df: df.withColumn("symbol", F.col("symbol").cast("string"))
+    want = duck(sf_small, oracle_queries()["tick_bars"])[jobs.JOB_BAR_COLUMNS]
+    assert report["bars"] == report["feature_rows"] == len(want)
+    assert_frames_match(typed(spark.read.parquet(f"{out}/bars")).select(*want.columns), want)
+    features = typed(spark.read.parquet(f"{out}/features")).where(F.col("bar_idx") >= warmup).toPandas().sort_values(["symbol", "bar_idx"])
+    states = typed(spark.read.parquet(f"{out}/state")).toPandas().sort_values(["symbol", "bar_idx"])
+    assert len(states) == len(features) == report["state_rows"] > 0
+    got = np.stack(states["state"].tolist())
+    assert got.shape[1] == len(DEFAULT_STATE_COLUMNS)
+    for i, c in enumerate(DEFAULT_STATE_COLUMNS):
+        groups = features.groupby("symbol")[c]
+        spread = groups.transform("std")
+        scaled = (features[c] - groups.transform("mean")) / spread
+        sure = (spread > 1e-9).to_numpy()
+        assert np.allclose(got[sure, i], scaled.clip(-5, 5).fillna(0)[sure], atol=1e-6), c
+
+
+def test_partitioned_writes_make_few_files(spark, sf_small, tmp_path):
+    bars = table(spark, sf_small, "bar_archive").repartition(8)
+    write_partitioned(bars, str(tmp_path / "bars"), ["symbol"])
+    assert len(list((tmp_path / "bars").glob("symbol=*/*.parquet"))) == bars.select("symbol").distinct().count()

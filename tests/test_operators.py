@@ -16,6 +16,8 @@ from ticklake.operators import features as FT
 from ticklake.operators import profile as P
 from ticklake.operators import threshold_bars as TB
 from ticklake.operators import ticks as T
+from ticklake.functions.blocks import block_bars
+from ticklake.operators.micro import add_trade_sign
 from ticklake.operators.replay import ReplayConfig, replay, target_replay, trade_ledger
 from ticklake.plans import episode_queries as eq
 from ticklake.plans import tick_queries as tq
@@ -241,3 +243,10 @@ def test_daily_ledger_adds_up_to_the_episode_statistics(spark, sf_small):
     assert days["sum(num_trades)"].tolist() == stats["sum(num_trades)"].tolist()
     assert days["sum(realized_pnl)"].to_numpy() == pytest.approx(stats["sum(total_pnl)"].to_numpy(), abs=0.01)
     assert days["sum(total_cost)"].to_numpy() == pytest.approx(stats["sum(total_transaction_cost)"].to_numpy())
+
+
+def test_trade_sign_is_carried_over_missing_bars(spark):
+    closes = [(i, 11.0 if i else 10.0) for i in range(700) if i not in (172, 173, 472)]
+    bars = spark.createDataFrame([("1301", i, c) for i, c in closes], "symbol string, bar_idx long, close double")
+    signs = add_trade_sign(block_bars(bars, 300, 128), 300, 128).where("not _halo").orderBy("bar_idx").toPandas()
+    assert signs["trade_sign"].tolist() == [0] + [1] * (len(closes) - 1)

@@ -25,6 +25,7 @@ QUERIES = {
     "bar_vwap": tq.bar_vwap,
     "tick_bars_short": tq.tick_bars_short,
     "tick_bars_daily": tq.tick_bars_daily,
+    "tick_bars_by_session": tq.tick_bars_by_session,
     "time_bars": tq.time_bars,
     "volume_bars": tq.volume_bars,
     "dollar_bars": tq.dollar_bars,

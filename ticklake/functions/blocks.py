@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 KEY = "symbol"
 ORDER = "bar_idx"
-BLOCK = 1 << 20
+BLOCK = 1 << 16
 HALO = 128
 
 
@@ -109,18 +109,20 @@ def carry_forward(fr: DataFrame, raw: str, out: str, block: int = BLOCK, halo: i
     """``out`` = the last non-zero ``raw`` at or before each row (0 if none), across blocks.
 
     Inside a block partition the fill starts after its first row (whose ``raw``
-    may lack its predecessor). Partition ``k`` starts at bar ``k*block - halo``,
-    the "anchor"; the true value at that anchor is the carry: the fill of
-    partition ``k-1`` at the anchor row, else the carry of ``k-1``. The
-    per-block carries form a table of one row per block.
+    may lack its predecessor). That row is the first bar at or after the
+    "anchor" ``halo`` bars before the next block; the block before knows the
+    fill there, whichever bars are missing, and hands it on (its last fill if it
+    ends earlier). The handed values form a table of one row per block.
     """
     first = F.row_number().over(spec()) == 1
     nonzero = F.when(~first & (F.col(raw) != 0), F.col(raw))
     fr = fr.withColumn("_ff", F.last(nonzero, ignorenulls=True).over(spec().rowsBetween(Window.unboundedPreceding, 0)))
     anchor = (F.col("_blk") + 1) * F.lit(block) - F.lit(halo)
-    anchors = fr.where(~F.col("_halo") & (F.col(ORDER) == anchor)).select(KEY, (F.col("_blk") + 1).alias("_blk"), "_ff")
-    upto = Window.partitionBy(KEY).orderBy("_blk").rowsBetween(Window.unboundedPreceding, 0)
-    carries = anchors.select(KEY, "_blk", F.last("_ff", ignorenulls=True).over(upto).alias("_carry"))
+    shared = F.when(F.col(ORDER) >= anchor, F.col(ORDER))
+    ends = fr.where(~F.col("_halo")).groupBy(KEY, "_blk").agg(
+        F.when(F.count(shared) > 0, F.min_by("_ff", shared)).otherwise(F.max_by("_ff", ORDER)).alias("_end"))
+    before = Window.partitionBy(KEY).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carries = ends.select(KEY, "_blk", F.last("_end", ignorenulls=True).over(before).alias("_carry"))
     out_col = F.coalesce(F.col("_ff"), F.col("_carry"), F.lit(0)).cast(fr.schema[raw].dataType)
     return fr.join(carries, [KEY, "_blk"], "left").withColumn(out, out_col).drop("_ff", "_carry")
 

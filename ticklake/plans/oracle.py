@@ -27,6 +27,7 @@ def oracle_queries() -> dict[str, str]:
         "bar_vwap": tick_sql.BAR_VWAP,
         "tick_bars_short": tick_sql.TICK_BARS_SHORT,
         "tick_bars_daily": tick_sql.TICK_BARS_DAILY,
+        "tick_bars_by_session": tick_sql.TICK_BARS_BY_SESSION,
         "time_bars": tick_sql.TIME_BARS,
         "volume_bars": tick_sql.VOLUME_BARS,
         "dollar_bars": tick_sql.DOLLAR_BARS,

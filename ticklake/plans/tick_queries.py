@@ -78,6 +78,11 @@ def tick_bars_daily(spark: SparkSession, data_dir: str, bar_size: int = 100) ->
     return B.daily_tick_bars(T.valid_ticks(raw_ticks(spark, data_dir)), bar_size)
 
 
+def tick_bars_by_session(spark: SparkSession, data_dir: str, bar_size: int = 100) -> DataFrame:
+    """Tick bars restarting at every trading session, so that none spans the lunch break."""
+    return B.daily_tick_bars(T.valid_ticks(raw_ticks(spark, data_dir)), bar_size, by_session=True)
+
+
 def time_bars(spark: SparkSession, data_dir: str, interval_seconds: int = 60) -> DataFrame:
     """Clock bars per symbol and day; empty intervals produce none."""
     return B.time_bars(raw_ticks(spark, data_dir), interval_seconds)

@@ -161,6 +161,21 @@ FROM per_day
 GROUP BY 1, 2, 3
 """
 
+TICK_BARS_BY_SESSION = f"""
+WITH {VALID_TICKS_CTE},
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol, trade_date, session_int ORDER BY {TIE_ORDER}) - 1 AS place
+    FROM valid
+)
+SELECT symbol, trade_date, session_int AS session, place // 100 AS day_bar,
+    arg_min(price, place) AS open, max(price) AS high, min(price) AS low, arg_max(price, place) AS close,
+    sum(volume)::BIGINT AS volume, count(*) AS tick_count,
+    min(time_us) AS time_start_us, max(time_us) AS time_end_us, max(time_us) - min(time_us) AS duration_us,
+    sum(price * volume) / nullif(sum(volume), 0) AS vwap
+FROM placed
+GROUP BY 1, 2, 3, 4
+"""
+
 TIME_BARS = f"""
 WITH {VALID_TICKS_CTE},
 ordered AS (

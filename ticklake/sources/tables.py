@@ -47,9 +47,10 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "over
 
     Returns the written schema: read the table back with it (``read_partitioned``)
     so partition columns keep their type instead of being inferred from folder
-    names (an issue code like ``01230`` must stay text).
+    names (an issue code like ``01230`` must stay text). Rows are first brought
+    together by partition, so that the number of files follows the data; large partitions are split again.
     """
-    df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    df.hint("rebalance", *[F.col(c) for c in by]).write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
     return df.schema
 
 
