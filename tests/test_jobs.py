@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ticklake.operators import ticks as T
 from ticklake.plans import jobs
 from ticklake.plans.oracle import oracle_queries
-from ticklake.schema import DEFAULT_STATE_COLUMNS
+from ticklake.schema import DEFAULT_STATE_COLUMNS, RAW_TICK_HEADERS
 from ticklake.sources.tables import read_raw_ticks, read_tick_csv, table, write_partitioned
 
 
@@ -74,8 +74,6 @@ def test_csv_with_wrong_header_fails(spark, tmp_path):
 
 
 def test_csv_with_delivered_header_reads(spark, tmp_path):
-    from ticklake.schema import RAW_TICK_HEADERS
-
     path = tmp_path / "ticks.csv"
     # Made-up tick file in the delivered layout.
     path.write_text(",".join(RAW_TICK_HEADERS) + "\n"
@@ -85,6 +83,27 @@ def test_csv_with_delivered_header_reads(spark, tmp_path):
     assert row["issue_code"] == "01230 " and row["time"] == "090000000000" and row["volume"] == 100
 
 
+def test_csv_with_unreadable_numbers_sets_rows_aside(spark, tmp_path):
+    path = tmp_path / "ticks.csv"
+    # Made-up tick file: the second price and the third volume are deliberately no numbers.
+    lines = [f"20260302,1301,JP0000000000,01,11110,3050,,090000000000,01,{p},{v},000000000{i}"
+             for i, (p, v) in enumerate([("100.5", "100"), ("1O0.5", "100"), ("100.5", "many")])]
+    path.write_text("\n".join([",".join(RAW_TICK_HEADERS), *lines]) + "\n")
+    out = str(tmp_path / "out")
+    report = jobs.ingest_ticks(spark, read_raw_ticks(spark, str(path), "csv"), out)
+    assert (report["rows_read"], report["ticks_written"], report["rows_quarantined"]) == (3, 1, 2)
+    bad = spark.read.parquet(f"{out}/quarantine").orderBy("transaction_id").collect()
+    assert [r["reason"] for r in bad] == ["bad_price", "bad_volume"]
+
+
+def test_row_cap_is_taken_once(spark, sf_small, tmp_path, capsys):
+    out = str(tmp_path / "capped")
+    jobs.main(["ingest", "--ticks", f"{sf_small}/raw_ticks.parquet", "--out", out, "--n-rows", "500"])
+    report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert report["rows_read"] == 500
+    assert spark.read.parquet(f"{out}/ticks").count() == report["ticks_written"]
+
+
 def test_command_line_ingest_with_symbols(spark, sf_small, tmp_path, capsys):
     raw = table(spark, sf_small, "raw_ticks")
     code = T.with_symbol(raw).groupBy("symbol").count().orderBy("count", ascending=False).first()["symbol"]

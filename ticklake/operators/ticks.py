@@ -57,7 +57,7 @@ def failed_rule(date: Column, time: Column, price: Column, volume: Column) -> Co
     return (
         F.when(~F.coalesce(date_is_valid(date), F.lit(False)), F.lit("bad_date"))
         .when(~F.coalesce(time_is_valid(time), F.lit(False)), F.lit("bad_time"))
-        .when(price.isNull() | ~(price > 0), F.lit("bad_price"))
+        .when(price.isNull() | F.isnan(price) | ~(price > 0), F.lit("bad_price"))
         .when(volume.isNull() | (volume < 0), F.lit("bad_volume"))
     )
 

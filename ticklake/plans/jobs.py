@@ -40,6 +40,13 @@ def _count(spark: SparkSession, path: str, schema=None) -> int:
     return reader.parquet(path).count()
 
 
+def _capped(spark: SparkSession, raw: DataFrame, n: int) -> DataFrame:
+    """At most ``n`` rows, written once: a limit evaluated anew by each reader could pick other rows."""
+    path = f"{scratch_path(spark, 'capped')}/ticks"
+    raw.limit(n).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def ingest_ticks(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict:
     """Adds a delivery's valid distinct ticks to ``{out_dir}/ticks`` (partitioned by trade_date).
 
@@ -209,7 +216,7 @@ def main(argv: list[str] | None = None) -> None:
     if a.job in ("ingest", "bars", "prepare"):
         raw = read_raw_ticks(spark, a.ticks, a.format)
         if a.n_rows is not None:
-            raw = raw.limit(a.n_rows)
+            raw = _capped(spark, raw, a.n_rows)
         if a.symbols:
             raw = T.filter_symbols(raw, a.symbols).drop("symbol")
         fn = {"ingest": lambda: ingest_ticks(spark, raw, a.out),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ticklake.schema import RAW_TICK_COLUMNS, RAW_TICK_HEADERS, RAW_TICK_SCHEMA
 
@@ -16,22 +17,22 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tick_csv(spark: SparkSession, path: str) -> DataFrame:
     """Delivered tick CSV files (a file, folder or glob) with the fixed 12-column layout.
 
-    Codes, dates and times stay text. A file whose header differs from the
-    delivered one fails the read; columns come back with snake-case names.
+    Codes, dates and times stay text; a price or volume that is no number comes
+    back null, so that validation sets the row aside. A file whose header differs
+    from the delivered one, or a line with another number of fields, fails the
+    read. Columns come back with snake-case names.
     """
-    header_schema = RAW_TICK_SCHEMA
-    renamed = [f.name for f in header_schema.fields]
-    csv_schema = header_schema.__class__(
-        [f.__class__(h, f.dataType, f.nullable) for h, f in zip(RAW_TICK_HEADERS, header_schema.fields)]
-    )
+    as_text = StructType([StructField(h, StringType()) for h in RAW_TICK_HEADERS])
     df = (
-        spark.read.schema(csv_schema)
+        spark.read.schema(as_text)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .csv(path)
+        .toDF(*RAW_TICK_COLUMNS)
     )
-    return df.toDF(*renamed)
+    return df.select(*[F.btrim(f.name).try_cast(f.dataType).alias(f.name) if f.dataType != StringType() else F.col(f.name)
+                       for f in RAW_TICK_SCHEMA])
 
 
 def read_raw_ticks(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
