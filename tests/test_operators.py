@@ -17,6 +17,7 @@ from ticklake.operators import profile as P
 from ticklake.operators import threshold_bars as TB
 from ticklake.operators import ticks as T
 from ticklake.functions.blocks import block_bars
+from ticklake.functions.ranking import exact_rank
 from ticklake.operators.micro import add_trade_sign
 from ticklake.operators.replay import ReplayConfig, replay, target_replay, trade_ledger
 from ticklake.plans import episode_queries as eq
@@ -250,3 +251,15 @@ def test_trade_sign_is_carried_over_missing_bars(spark):
     bars = spark.createDataFrame([("1301", i, c) for i, c in closes], "symbol string, bar_idx long, close double")
     signs = add_trade_sign(block_bars(bars, 300, 128), 300, 128).where("not _halo").orderBy("bar_idx").toPandas()
     assert signs["trade_sign"].tolist() == [0] + [1] * (len(closes) - 1)
+
+
+def test_ranks_with_many_equal_values_and_nulls(spark):
+    values = [0.0] * 400 + [None] * 100 + [float(i % 37) - 18 for i in range(300)] + [1e12]
+    frame = pd.DataFrame({"symbol": ["A"] * len(values) + ["B"], "id": range(len(values) + 1), "x": values + [5.0]})
+    rows = spark.createDataFrame([tuple(None if c != c else c for c in r) for r in frame.itertuples(index=False)],
+                                 "symbol string, id long, x double")
+    got = exact_rank(rows, "symbol", "x", buckets=8).toPandas().set_index("id").sort_index()
+    want = frame.set_index("id").groupby("symbol")["x"].rank(method="min")
+    assert len(got) == len(frame)
+    assert got["_rank"].astype(float).equals(want.rename("_rank"))
+    assert (got["_n"].dropna() == frame.groupby("symbol")["x"].transform("count")[got["_n"].notna().to_numpy()].to_numpy()).all()

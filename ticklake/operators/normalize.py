@@ -84,7 +84,7 @@ def rank_normalize(df: DataFrame, columns: list[str], key: str = "symbol") -> Da
         r = F.when(F.col(c).isNull(), F.lit(None)).when(F.col("_n") <= 1, F.lit(0.0)).otherwise(
             (F.col("_rank") - 1) / (F.col("_n") - 1)
         )
-        df = df.withColumn(f"{c}_rank", r.cast("double")).drop("_rank", "_pos", "_n")
+        df = df.withColumn(f"{c}_rank", r.cast("double")).drop("_rank", "_n")
     return df
 
 
