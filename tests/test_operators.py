@@ -91,6 +91,26 @@ def test_volume_bar_rule_example(spark):
     assert got["_bar"].tolist() == [0, 1, 1, 2]
 
 
+def test_value_bars_with_exact_fractional_hits(spark):
+    # Prices in tenths whose traded values reach the threshold of 3,003 exactly, over several minutes and days.
+    rng = random.Random(7)
+    rows = [(f"2026030{2 + i // 400}", "1301", f"09{i % 400 // 20:02d}{i % 20:02d}000000", "01", rng.choice([100.1, 200.2, 300.3]), 10, f"{i:010d}")
+            for i in range(1200)]
+    ticks = T.valid_ticks(_raw_ticks(spark, rows))
+    got = TB.threshold_bar_numbers(ticks, F.col("price") * F.col("volume"), 3003).orderBy("trade_date", "time_us").toPandas()
+    exact = pd.DataFrame({"symbol": "1301", "m": [round(r[4] * 10) for r in rows]})
+    assert len(got) == len(rows)
+    assert got["_bar"].tolist() == _walk(exact, 3003).tolist()
+
+
+def test_groups_cut_by_batches_stay_whole():
+    frame = pd.DataFrame({"k": [1] * 7 + [2] * 2 + [3] * 6 + [4], "x": range(16)})
+    for size in (1, 2, 3, 5, 16):
+        parts = list(TB._whole_groups((frame[i:i + size] for i in range(0, 16, size)), ["k"]))
+        assert pd.concat(parts, ignore_index=True).equals(frame)
+        assert sum(p["k"].nunique() for p in parts) == 4
+
+
 def test_blocked_features_equal_single_block(spark, odd_dir):
     bars = table(spark, odd_dir, "bar_archive")
     small = FT.FeatureConfig(block=300, halo=128)

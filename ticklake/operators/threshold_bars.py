@@ -27,6 +27,9 @@ is 0 and the rest of the chunk is fixed. So
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,29 +41,39 @@ from ticklake.operators.ticks import TICK_ORDER
 PART = ["symbol", "trade_date", "chunk"]
 
 
+#: Counters add whole 10,000ths of a share or of a currency unit: sums of them are exact in any order.
+UNITS = 10_000
+#: Above every counter; marks the entry of a unit in which no tick can cross.
+NEVER = np.iinfo(np.int64).max
+
+
+def _whole_groups(batches, keys: list[str]):
+    """Frames that hold whole ``keys`` groups of sorted batches; a group cut by a batch's end waits for its rest."""
+    held = []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        k = pdf[keys]
+        cut = int(np.flatnonzero((k.shift() != k).any(axis=1).to_numpy())[-1])
+        if cut == 0 and held and (held[-1][keys].iloc[-1] == k.iloc[0]).all():
+            held.append(pdf)
+            continue
+        if held or cut:
+            yield pd.concat([*held, pdf.iloc[:cut]], ignore_index=True)
+        held = [pdf.iloc[cut:]]
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def map_chunks(ticks: DataFrame, per_region, schema: str) -> DataFrame:
     """Runs ``per_region`` over whole ``(symbol, trade_date, chunk)`` groups of ticks in tick order.
 
     The ticks must be hash-partitioned by those keys (as ``valid_ticks``
-    leaves them), so every chunk lies inside one partition. Partitions are
-    sorted and streamed batch by batch; the chunk cut by a batch boundary is
-    carried into the next batch, and each call handles many chunks at once.
+    leaves them), so every chunk lies inside one partition. Each call handles
+    many chunks at once.
     """
-
     def run(batches):
-        carry = None
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            keys = pdf[PART]
-            last_start = int(np.flatnonzero((keys.shift() != keys).any(axis=1).to_numpy())[-1])
-            carry = pdf.iloc[last_start:].reset_index(drop=True)
-            if last_start > 0:
-                yield per_region(pdf.iloc[:last_start].reset_index(drop=True))
-        if carry is not None and not carry.empty:
-            yield per_region(carry)
+        yield from map(per_region, _whole_groups(batches, PART))
 
     return ticks.sortWithinPartitions(*PART, *TICK_ORDER).mapInPandas(run, schema)
 
@@ -69,25 +82,12 @@ def map_groups(df: DataFrame, keys: list[str], order: list[str], per_group, sche
     """Runs ``per_group`` over every ``keys`` group of ``df`` (rows in ``order``), many groups per task.
 
     The rows are hash-partitioned by ``keys`` and sorted within partitions, so
-    each group is contiguous; batches are streamed and a group cut by a batch
-    boundary is carried into the next batch. This avoids a Python round trip
-    per group for tables with many small groups.
+    each group is contiguous. This avoids a Python round trip per group for
+    tables with many small groups.
     """
     def run(batches):
-        carry = None
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            k = pdf[keys]
-            last_start = int(np.flatnonzero((k.shift() != k).any(axis=1).to_numpy())[-1])
-            carry = pdf.iloc[last_start:].reset_index(drop=True)
-            if last_start > 0:
-                head = pdf.iloc[:last_start]
-                yield pd.concat([per_group(g) for _, g in head.groupby(keys, sort=False)], ignore_index=True)
-        if carry is not None and not carry.empty:
-            yield pd.concat([per_group(g) for _, g in carry.groupby(keys, sort=False)], ignore_index=True)
+        for pdf in _whole_groups(batches, keys):
+            yield pd.concat([per_group(g) for _, g in pdf.groupby(keys, sort=False)], ignore_index=True)
 
     return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
 
@@ -102,7 +102,7 @@ def _chunk_bounds(pdf: pd.DataFrame):
     return starts[cid], ends[cid], starts, ends
 
 
-def _next_crossing(cs: np.ndarray, end: np.ndarray, threshold: float) -> np.ndarray:
+def _next_crossing(cs: np.ndarray, end: np.ndarray, threshold: int) -> np.ndarray:
     """For a crossing at row i, the row of the next crossing in its chunk (i itself when none)."""
     idx = np.arange(len(cs))
     nxt = np.searchsorted(cs, cs + threshold, side="left")
@@ -122,9 +122,9 @@ def _hops_to_last(nxt: np.ndarray):
         jump = nj
 
 
-def _summaries(threshold: float):
+def _summaries(threshold: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        m = pdf["_m"].to_numpy(dtype=float)
+        m = pdf["_m"].to_numpy()
         cs = np.cumsum(m)
         start, end, _, _ = _chunk_bounds(pdf)
         base = cs[start] - m[start]
@@ -143,22 +143,22 @@ def _summaries(threshold: float):
         _, _, starts, ends = _chunk_bounds(pdf)
         heads = pdf.loc[starts, PART].reset_index(drop=True)
         heads["_total"] = cs[ends - 1] - base[starts]
-        heads["_cand_cs"] = np.inf
-        heads["_cand_before"] = np.inf
+        heads["_cand_cs"] = NEVER
+        heads["_cand_before"] = NEVER
         heads["_cand_count"] = 0
-        heads["_cand_exit"] = 0.0
+        heads["_cand_exit"] = 0
         return pd.concat([out, heads], ignore_index=True)
 
     return run
 
 
 SUMMARY_SCHEMA = (
-    "symbol string, trade_date date, chunk long, _total double, _cand_cs double, _cand_before double, "
-    "_cand_count long, _cand_exit double"
+    "symbol string, trade_date date, chunk long, _total long, _cand_cs long, _cand_before long, "
+    "_cand_count long, _cand_exit long"
 )
 
 
-def _fold(threshold: float, unit: str):
+def _fold(threshold: int, unit: str):
     """Walks the units (``trade_date`` or ``chunk``) of one group in order with the counter.
 
     Each unit is summarised by its total measure and its candidate first
@@ -176,9 +176,9 @@ def _fold(threshold: float, unit: str):
         ccs = pdf["_cand_cs"].to_numpy()
         ccount = pdf["_cand_count"].to_numpy()
         cexit = pdf["_cand_exit"].to_numpy()
-        c = float(pdf["_start_c"].iloc[0]) if "_start_c" in pdf else 0.0
+        c = int(pdf["_start_c"].iloc[0]) if "_start_c" in pdf else 0
         done = int(pdf["_start_done"].iloc[0]) if "_start_done" in pdf else 0
-        c_in = np.empty(len(starts))
+        c_in = np.empty(len(starts), dtype=np.int64)
         done_before = np.empty(len(starts), dtype=np.int64)
         for k, (a, b) in enumerate(zip(starts, ends)):
             c_in[k], done_before[k] = c, done
@@ -187,7 +187,7 @@ def _fold(threshold: float, unit: str):
                 continue
             i = a + int(np.searchsorted(ccs[a:b], threshold - c, side="left"))
             done += int(ccount[i])
-            c = float(cexit[i])
+            c = int(cexit[i])
         heads = pdf.iloc[starts]
         return pd.DataFrame(
             {
@@ -202,7 +202,7 @@ def _fold(threshold: float, unit: str):
     return run
 
 
-def _compose_day(threshold: float):
+def _compose_day(threshold: int):
     """One day of one symbol as a single unit: its chunks' summaries composed.
 
     The day's first crossing can only be a tick whose measure before it within
@@ -226,7 +226,7 @@ def _compose_day(threshold: float):
         cexit = pdf["_cand_exit"].to_numpy()
         chunk_total = total[starts]
         before_chunk = np.cumsum(chunk_total) - chunk_total
-        sel = np.isfinite(ccs) & (before_chunk[cid] + pdf["_cand_before"].to_numpy() < threshold)
+        sel = (ccs < NEVER) & (before_chunk[cid] + pdf["_cand_before"].to_numpy() < threshold)
         d_cs = before_chunk[cid][sel] + ccs[sel]
         d_chunk = cid[sel]
         count = ccount[sel].copy()
@@ -248,7 +248,7 @@ def _compose_day(threshold: float):
             k += 1
         # One shared path for the rest of the day.
         if len(c) and k < n_chunks:
-            cc, extra = float(c[0]), 0
+            cc, extra = int(c[0]), 0
             for kk in range(k, n_chunks):
                 if cc + chunk_total[kk] < threshold:
                     cc += chunk_total[kk]
@@ -256,19 +256,19 @@ def _compose_day(threshold: float):
                 a, b = starts[kk], ends[kk]
                 fin = a + int(np.searchsorted(ccs[a:b], threshold - cc, side="left"))
                 extra += int(ccount[fin])
-                cc = float(cexit[fin])
+                cc = int(cexit[fin])
             count += extra
             c[:] = cc
-        day_total = float(chunk_total.sum())
+        day_total = int(chunk_total.sum())
         head = pdf.iloc[:1]
         rows = pd.DataFrame(
             {
                 "symbol": np.repeat(head["symbol"].values, len(d_cs) + 1),
                 "trade_date": np.repeat(head["trade_date"].values, len(d_cs) + 1),
                 "_total": day_total,
-                "_cand_cs": np.append(d_cs, np.inf),
+                "_cand_cs": np.append(d_cs, NEVER),
                 "_cand_count": np.append(count, 0),
-                "_cand_exit": np.append(c, 0.0),
+                "_cand_exit": np.append(c, 0),
             }
         )
         return rows
@@ -276,14 +276,14 @@ def _compose_day(threshold: float):
     return run
 
 
-DAY_SUMMARY_SCHEMA = "symbol string, trade_date date, _total double, _cand_cs double, _cand_count long, _cand_exit double"
-DAY_ENTRY_SCHEMA = "symbol string, trade_date date, _c_in double, _done long"
-ENTRY_SCHEMA = "symbol string, trade_date date, chunk long, _c_in double, _done long"
+DAY_SUMMARY_SCHEMA = "symbol string, trade_date date, _total long, _cand_cs long, _cand_count long, _cand_exit long"
+DAY_ENTRY_SCHEMA = "symbol string, trade_date date, _c_in long, _done long"
+ENTRY_SCHEMA = "symbol string, trade_date date, chunk long, _c_in long, _done long"
 
 
-def _assign(threshold: float):
+def _assign(threshold: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        m = pdf["_m"].to_numpy(dtype=float)
+        m = pdf["_m"].to_numpy()
         cs = np.cumsum(m)
         start, end, starts, ends = _chunk_bounds(pdf)
         base = cs[starts] - m[starts]
@@ -319,11 +319,13 @@ def threshold_bar_numbers(ticks: DataFrame, measure, threshold: float) -> DataFr
     """Ticks with ``_bar``: their bar number under the reset rule, per symbol.
 
     ``ticks`` are valid distinct ticks partitioned by ``(symbol, trade_date,
-    chunk)``; ``measure`` is the column added to the counter per tick.
+    chunk)``; ``measure`` is the column added to the counter per tick, exact to
+    four decimals.
     """
     if threshold <= 0:
         raise ValueError("threshold must be positive")
-    t = ticks.withColumn("_m", measure.cast("double"))
+    threshold = math.ceil(Decimal(str(threshold)) * UNITS)
+    t = ticks.withColumn("_m", F.round(measure * UNITS).cast("long"))
     cols = ["symbol", "trade_date", "chunk", "_m", *TICK_ORDER]
     day_keys = ["symbol", "trade_date"]
     summaries = map_chunks(t.select(*cols), _summaries(threshold), SUMMARY_SCHEMA).repartition(*day_keys)
@@ -337,9 +339,11 @@ def threshold_bar_numbers(ticks: DataFrame, measure, threshold: float) -> DataFr
     return map_chunks(joined.select(*cols, "_c_in", "_done"), _assign(threshold), ASSIGNED_SCHEMA)
 
 
-def _threshold_bars(ticks: DataFrame, measure, threshold: float, idx_name: str, dollar: bool) -> DataFrame:
+def _threshold_bars(ticks: DataFrame, measure, threshold: int, idx_name: str, dollar: bool) -> DataFrame:
     numbered = threshold_bar_numbers(ticks, measure, threshold)
-    o = F.struct("trade_date", "chunk", "_ord")
+    # Day, chunk of the day (below 2^17) and position in the chunk (below 2^30) as one number: with an order of
+    # fixed width the bars are built by hashing, without a sort.
+    o = F.unix_date("trade_date").cast("long") * F.lit(1 << 47) + F.col("chunk") * F.lit(1 << 30) + F.col("_ord")
     aggs = [
         F.min_by("price", o).alias("open"),
         F.max("price").alias("high"),
