@@ -29,6 +29,16 @@ def test_all_features_equal_the_feature_groups(spark, odd_dir):
         assert_frames_match(every[cols], part[cols], key=KEY)
 
 
+def test_features_of_one_pass_equal_single_features(spark, odd_dir):
+    # The single features use Spark's own window frames, the feature table one pass over arrays.
+    every = bq.all_features(spark, odd_dir).toPandas()
+    for single in (bq.rolling_stats, bq.price_position, bq.vol_ratio, bq.volume_ma, bq.volume_zscore, bq.vwap_deviation,
+                   bq.dollar_volume_features, bq.volume_momentum, bq.order_flow_imbalance, bq.cum_trade_sign,
+                   bq.tick_intensity, bq.price_impact, bq.amihud, bq.bollinger):
+        part = single(spark, odd_dir).toPandas()
+        assert_frames_match(every[part.columns], part, key=KEY)
+
+
 def test_all_features_has_82_features(spark, sf_small):
     out = bq.all_features(spark, sf_small)
     bar_cols = set(table(spark, sf_small, "bar_archive").columns)

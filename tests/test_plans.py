@@ -66,16 +66,16 @@ def test_filters_reach_the_scan(spark, sf_small):
     assert "PushedFilters: [IsNotNull(time)" in plan
 
 
-def test_feature_join_keeps_block_partitioning(spark, sf_small):
-    # Without broadcasts (as with large tables), joining the exponential averages back on
-    # (symbol, _blk, bar_idx) must not shuffle the blocked feature frame again.
+def test_features_take_two_python_passes_and_no_extra_shuffle(spark, sf_small):
+    # Without broadcasts (as with large tables) the rows of bars must still be shuffled by block only.
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = bq.technical_features(spark, sf_small)
+        df = bq.all_features(spark, sf_small)
         df.collect()
         final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", final)
     assert not [e for e in exchanges if "bar_idx" in e]
+    assert len(re.findall(r"FlatMapGroupsIn(?:Arrow|Pandas)", final)) <= 2

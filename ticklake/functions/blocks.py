@@ -12,17 +12,26 @@ preceding bars is complete for the block's own rows. The halo copies cost
 Two features look back without bound and get an exact carry across blocks:
 
 * a forward fill (the tick-rule trade sign) -- ``carry_forward``;
-* exponential moving averages -- ``ema_columns``: a local EMA per block
-  (vectorised pandas on a bounded group) plus a carry folded over the small
-  per-block summary table: ``y = local + q**(j + 1) * carry``.
+* exponential averages -- ``with_windows``: each block starts with the averages
+  that the blocks before it leave, from one row of weighted sums a block.
+
+``with_windows`` also computes rolling statistics: Spark's sliding frames go
+through the whole window again for every bar, and each set of them is a pass of
+its own. Feature sets therefore name all their windows at once; single features
+use Spark's frames.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegralType, LongType, StructField, StructType
 
 KEY = "symbol"
 ORDER = "bar_idx"
@@ -65,10 +74,14 @@ def frame(w: int):
     return spec().rowsBetween(-(w - 1), 0)
 
 
-def roll(agg, x, w: int):
-    """Rolling aggregate, null until the frame holds ``w`` non-null values."""
-    f = frame(w)
-    return F.when(F.count(x).over(f) == w, agg(x).over(f))
+STATS = {"avg": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max, "sum": F.sum, "skew": F.skewness, "kurt": F.kurtosis}
+
+
+def rolled(fr: DataFrame, stat: str, column: str, w: int):
+    """Rolling statistic of a column, null until the frame holds ``w`` non-null values; taken from ``with_windows`` if there."""
+    if roll_name(column, stat, w) in fr.columns:
+        return F.col(roll_name(column, stat, w))
+    return F.when(F.count(column).over(frame(w)) == w, STATS[stat](column).over(frame(w)))
 
 
 def with_running_sums(fr: DataFrame, *cols: str) -> DataFrame:
@@ -76,8 +89,9 @@ def with_running_sums(fr: DataFrame, *cols: str) -> DataFrame:
 
     A running frame costs O(1) per row, where a sliding frame re-aggregates its
     whole width for every row; for integers the difference of two running
-    sums is exact (``roll_int_sum``).
+    sums is exact (``roll_int_sum``). Columns whose sums ``with_windows`` made are left out.
     """
+    cols = [c for c in cols if not any(n.startswith(f"_{c}_sum_") for n in fr.columns)]
     upto = spec().rowsBetween(Window.unboundedPreceding, 0)
     new = {}
     for c in cols:
@@ -91,11 +105,13 @@ def drop_running_sums(fr: DataFrame) -> DataFrame:
     return fr.drop(*[c for c in fr.columns if c.startswith(("_run_", "_cnt_"))])
 
 
-def roll_int_sum(c: str, w: int):
+def roll_int_sum(fr: DataFrame, c: str, w: int):
     """Exact rolling sum of integer column ``c`` over the bar and its ``w - 1`` predecessors.
 
     Null unless all ``w`` values are present; needs ``with_running_sums(fr, c)``.
     """
+    if roll_name(c, "sum", w) in fr.columns:
+        return F.col(roll_name(c, "sum", w))
     run, cnt = F.col(f"_run_{c}"), F.col(f"_cnt_{c}")
     full = (cnt - F.lag(cnt, w, 0).over(spec())) == w
     return F.when(full, run - F.lag(run, w, 0).over(spec()))
@@ -127,68 +143,160 @@ def carry_forward(fr: DataFrame, raw: str, out: str, block: int = BLOCK, halo: i
     return fr.join(carries, [KEY, "_blk"], "left").withColumn(out, out_col).drop("_ff", "_carry")
 
 
-def _alpha(span: float) -> float:
-    return 2.0 / (span + 1.0)
+def roll_name(column: str, stat: str, w: int) -> str:
+    return f"_{column}_{stat}_{w}"
 
 
-def ema_columns(fr: DataFrame, specs: list[tuple[str, str, float]], block: int = BLOCK) -> DataFrame:
-    """EMAs (adjust=False, started at the first value) of columns per symbol in bar order.
+@dataclass(frozen=True)
+class Average:
+    """An exponential average with ``alpha = 2/(span + 1)``, started at the first value.
 
-    ``fr`` is a blocked frame or any frame with ``symbol, bar_idx`` and the
-    input columns (then blocks are formed here). ``specs`` holds
-    ``(out, column, span)``. Returns ``symbol, _blk, bar_idx`` and the ``out``
-    columns, one row per bar. Inputs must be non-null.
+    ``of`` is a column, or a pair of averages listed earlier (of one column)
+    whose difference is averaged.
     """
-    cols = sorted({c for _, c, _ in specs})
-    if "_halo" in fr.columns:
-        fr = fr.where(~F.col("_halo"))
-    if "_blk" not in fr.columns:
-        fr = fr.withColumn("_blk", F.floor(F.col(ORDER) / F.lit(block)))
-    narrow = fr.select(KEY, "_blk", ORDER, *cols)
-    local_schema = f"{KEY} string, _blk long, {ORDER} long, _j long, " + ", ".join(
-        [f"_first_{c} double" for c in cols] + [f"_loc_{o} double" for o, _, _ in specs]
-    )
 
-    def local(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ORDER)
-        out = pd.DataFrame({KEY: pdf[KEY].values, "_blk": pdf["_blk"].values, ORDER: pdf[ORDER].values})
-        out["_j"] = np.arange(len(pdf), dtype=np.int64)
-        for c in cols:
-            out[f"_first_{c}"] = float(pdf[c].iloc[0])
-        for o, c, span in specs:
-            x = np.concatenate([[0.0], pdf[c].to_numpy(dtype=float)])
-            out[f"_loc_{o}"] = pd.Series(x).ewm(alpha=_alpha(span), adjust=False).mean().to_numpy()[1:]
-        return out
+    name: str
+    of: str | tuple[str, str]
+    span: float
 
-    loc = narrow.groupBy(KEY, "_blk").applyInPandas(local, local_schema)
+    @property
+    def alpha(self) -> float:
+        return 2.0 / (self.span + 1.0)
 
-    ends = loc.groupBy(KEY, "_blk").agg(
-        F.count("*").alias("_n"),
-        *[F.max_by(f"_loc_{o}", "_j").alias(f"_end_{o}") for o, _, _ in specs],
-        *[F.first(f"_first_{c}").alias(f"_first_{c}") for c in cols],
-    )
-    carry_schema = f"{KEY} string, _blk long, " + ", ".join(f"_carry_{o} double" for o, _, _ in specs)
+    @property
+    def keep(self) -> float:
+        """What is left of the average after one more bar."""
+        return 1.0 - self.alpha
+
+
+def _mixed(a: float, b: float, m, power):
+    """Sum of ``a**i * b**(m - i)`` for ``i`` from 0 to ``m``: what passes two averages in a row in ``m`` bars."""
+    if a == b:
+        return (m + 1) * power(a, m)
+    return (power(a, m + 1) - power(b, m + 1)) / (a - b)
+
+
+def _starts(fr: DataFrame, averages: list[Average]) -> DataFrame:
+    """``symbol, _blk`` and ``_in_{name}``: every average as it stands before the block's first bar.
+
+    A block adds to an average a weighted sum of its own bars; one row for
+    each block, with these sums, is then folded in the order of blocks.
+    """
+    by_name = {a.name: a for a in averages}
+    own = fr.where(~F.col("_halo"))
+    left = F.count("*").over(Window.partitionBy(KEY, "_blk")) - F.row_number().over(spec())
+    own = own.withColumn("_left", left)
+    power = lambda q, m: F.pow(F.lit(q), m)
+    sums, firsts = [], []
+    for a in averages:
+        if isinstance(a.of, str):
+            added = F.lit(a.alpha) * power(a.keep, F.col("_left")) * F.col(a.of)
+            firsts.append(F.min_by(a.of, ORDER).cast("double").alias(f"_first_{a.name}"))
+        else:
+            fast, slow = (by_name[n] for n in a.of)
+            weight = lambda x: F.lit(x.alpha * a.alpha) * _mixed(x.keep, a.keep, F.col("_left"), power)
+            added = (weight(fast) - weight(slow)) * F.col(fast.of)
+            firsts.append(F.lit(0.0).alias(f"_first_{a.name}"))
+        sums.append(F.sum(added).alias(f"_end_{a.name}"))
+    ends = own.groupBy(KEY, "_blk").agg(F.count("*").alias("_n"), *sums, *firsts)
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_blk")
-        out = pd.DataFrame({KEY: pdf[KEY].values, "_blk": pdf["_blk"].values})
-        n = pdf["_n"].to_numpy(dtype=float)
-        for o, c, span in specs:
-            q = 1.0 - _alpha(span)
-            ends_o = pdf[f"_end_{o}"].to_numpy(dtype=float)
-            carry = np.empty(len(pdf))
-            # The block before the symbol's first bar "ends" at the first value,
-            # which makes the first EMA value equal to it.
-            carry[0] = float(pdf[f"_first_{c}"].iloc[0])
-            for m in range(1, len(pdf)):
-                carry[m] = ends_o[m - 1] + q ** n[m - 1] * carry[m - 1]
-            out[f"_carry_{o}"] = carry
-        return out
+        state = {a.name: pdf[f"_first_{a.name}"].iloc[0] for a in averages}
+        rows = []
+        for row in pdf.to_dict("records"):
+            rows.append({KEY: row[KEY], "_blk": row["_blk"], **{f"_in_{k}": v for k, v in state.items()}})
+            n, after = row["_n"], {}
+            for a in averages:
+                after[a.name] = row[f"_end_{a.name}"] + a.keep ** n * state[a.name]
+                if not isinstance(a.of, str):
+                    fast, slow = (a.alpha * by_name[x].keep * _mixed(by_name[x].keep, a.keep, n - 1, pow) * state[x] for x in a.of)
+                    after[a.name] += fast - slow
+            state = after
+        return pd.DataFrame(rows)
+
+    schema = f"{KEY} string, _blk long, " + ", ".join(f"_in_{a.name} double" for a in averages)
+    return ends.groupBy(KEY).applyInPandas(fold, schema)
+
+
+#: Windows whose values are laid out side by side at a time.
+WINDOWS_AT_ONCE = 8192
 
-    carries = ends.groupBy(KEY).applyInPandas(fold, carry_schema)
-    joined = loc.join(carries, [KEY, "_blk"])
-    outs = [
-        (F.col(f"_loc_{o}") + F.pow(F.lit(1.0 - _alpha(span)), F.col("_j") + 1) * F.col(f"_carry_{o}")).alias(o)
-        for o, _, span in specs
-    ]
-    return joined.select(KEY, "_blk", ORDER, *outs)
+
+def _rolling(x: np.ndarray, w: int, stats: set[str]) -> dict[str, np.ndarray]:
+    """Statistics of every ``w`` successive values; missing (NaN) until the window is complete.
+
+    Values are taken relative to the window's first, so equal values have no spread at all.
+    """
+    out = {s: np.full(len(x), np.nan) for s in stats}
+    if len(x) < w:
+        return out
+    windows = np.lib.stride_tricks.sliding_window_view(x, w)
+    for i in range(0, len(windows), WINDOWS_AT_ONCE):
+        part = windows[i:i + WINDOWS_AT_ONCE]
+        at = slice(i + w - 1, i + w - 1 + len(part))
+        if stats & {"avg", "std"}:
+            apart = part - part[:, :1]
+            mean = apart.mean(axis=1)
+            if "avg" in stats:
+                out["avg"][at] = part[:, 0] + mean
+            if "std" in stats:
+                apart -= mean[:, None]
+                out["std"][at] = np.sqrt(np.einsum("ij,ij->i", apart, apart) / (w - 1)) if w > 1 else np.nan
+        for stat, f in (("sum", np.sum), ("min", np.min), ("max", np.max)):
+            if stat in stats:
+                out[stat][at] = f(part, axis=1)
+    return out
+
+
+def _whole_sums(column: pa.ChunkedArray, w: int) -> pa.Array:
+    """Exact sums of every ``w`` successive integers, null unless all are there."""
+    there = column.is_valid().to_numpy()
+    values = column.fill_null(0).to_numpy().astype(np.int64)
+    running, counted = np.r_[0, np.cumsum(values)], np.r_[0, np.cumsum(there)]
+    out, complete = np.zeros(len(values), dtype=np.int64), np.zeros(len(values), dtype=bool)
+    if len(values) >= w:
+        out[w - 1:] = running[w:] - running[:-w]
+        complete[w - 1:] = counted[w:] - counted[:-w] == w
+    return pa.array(out, mask=~complete)
+
+
+def with_windows(fr: DataFrame, rolls: list[tuple[str, str, int]] = (), averages: list[Average] = ()) -> DataFrame:
+    """Own bars of a blocked frame with rolling statistics and exponential averages, in one pass over each block.
+
+    ``rolls`` holds ``(column, stat, window)`` with ``avg``, ``std`` (sample),
+    ``min``, ``max`` or ``sum``; the result is named ``roll_name(...)`` and is
+    what ``rolled`` then uses. A window that holds a null or NaN gives null.
+    Averaged columns must not be null.
+    """
+    rolls = sorted(set(rolls))
+    whole = {f.name for f in fr.schema if isinstance(f.dataType, IntegralType)}
+    kept = [f for f in fr.schema if f.name not in ("_blk", "_halo")]
+    added = [StructField(roll_name(*r), LongType() if r[1] == "sum" and r[0] in whole else DoubleType()) for r in rolls]
+    added += [StructField(a.name, DoubleType()) for a in averages]
+    if averages:
+        fr = fr.join(_starts(fr, averages), [KEY, "_blk"])
+
+    def block(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(ORDER)
+        own = ~rows["_halo"].to_numpy()
+        as_floats = lambda c: rows[c].to_numpy().astype(float)
+        new = {}
+        for (column, w), group in groupby(sorted(rolls, key=lambda r: (r[0], r[2])), key=lambda r: (r[0], r[2])):
+            stats = {stat for _, stat, _ in group}
+            if "sum" in stats and column in whole:
+                new[roll_name(column, "sum", w)] = _whole_sums(rows[column], w).filter(pa.array(own))
+                stats.remove("sum")
+            if stats:
+                for stat, values in _rolling(as_floats(column), w, stats).items():
+                    new[roll_name(column, stat, w)] = pa.array(values[own], from_pandas=True)
+        series = {}
+        for a in averages if own.any() else ():
+            x = as_floats(a.of)[own] if isinstance(a.of, str) else series[a.of[0]] - series[a.of[1]]
+            start = rows[f"_in_{a.name}"][0].as_py()
+            series[a.name] = pd.Series(np.r_[start, x]).ewm(alpha=a.alpha, adjust=False).mean().to_numpy()[1:]
+        new |= {a.name: pa.array(series.get(a.name, np.empty(0))) for a in averages}
+        rows = rows.filter(pa.array(own))
+        return pa.table([rows[f.name] for f in kept] + [new[f.name] for f in added], names=[f.name for f in kept + added])
+
+    return fr.groupBy(KEY, "_blk").applyInArrow(block, StructType(kept + added))

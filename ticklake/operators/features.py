@@ -1,8 +1,8 @@
 """Feature table of bars: price, volume, microstructure and technical features in one plan.
 
-All window features share the blocked ``(symbol, _blk)`` partitioning and
-``bar_idx`` order, so Spark plans them as one exchange and chained window
-operators; the tick-rule carry and the EMA-based columns join back on keys.
+All features share the blocked ``(symbol, _blk)`` partitioning and ``bar_idx``
+order: one exchange of the bars, Spark's windows for what looks back at single
+bars, and one pass over each block for all rolling statistics and averages.
 """
 
 from __future__ import annotations
@@ -12,12 +12,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.blocks import BLOCK, HALO, block_bars, unblock
+from ticklake.functions.blocks import BLOCK, HALO, block_bars, with_windows
 from ticklake.functions.ranking import bar_positions
-from ticklake.operators.micro import add_microstructure_features
-from ticklake.operators.price import add_price_features
-from ticklake.operators.technical import add_bollinger_bands, add_time_features, rsi_and_macd
-from ticklake.operators.volume import add_volume_features
+from ticklake.operators.micro import add_microstructure_features, before_microstructure_windows, microstructure_windows
+from ticklake.operators.price import add_price_features, before_price_windows, price_windows
+from ticklake.operators.technical import (
+    add_bollinger_bands,
+    add_macd,
+    add_rsi,
+    add_time_features,
+    macd_averages,
+    rsi_averages,
+    with_gain_and_loss,
+)
+from ticklake.operators.volume import add_volume_features, before_volume_windows, volume_windows
 
 
 @dataclass(frozen=True)
@@ -38,44 +46,54 @@ def blocked(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
 
 
 def price_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
-    return unblock(add_price_features(blocked(bars, cfg), cfg.periods, cfg.windows))
+    return _features(bars, cfg, price=True)
 
 
 def volume_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
-    return unblock(add_volume_features(blocked(bars, cfg), cfg.windows, cfg.momentum))
+    return _features(bars, cfg, volume=True)
 
 
 def microstructure_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
-    return unblock(add_microstructure_features(blocked(bars, cfg), cfg.windows, cfg.block, cfg.halo))
+    return _features(bars, cfg, micro=True)
 
 
 def technical_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
-    fr = blocked(bars, cfg)
-    ema = rsi_and_macd(fr, cfg.rsi_periods, block=cfg.block)
-    fr = add_time_features(add_bollinger_bands(fr, cfg.bollinger))
-    return _join_blocked(fr, ema)
+    return _features(bars, cfg, technical=True)
 
 
 def all_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
-    """Bars plus all 82 features, computed in dependency order."""
+    """Bars plus all 82 features."""
+    return _features(bars, cfg, price=True, volume=True, micro=True, technical=True)
+
+
+def _features(bars: DataFrame, cfg: FeatureConfig, price=False, volume=False, micro=False, technical=False) -> DataFrame:
+    """The chosen groups of features: first what looks back at single bars, then every window and average in one
+    pass over the blocks, then what follows from a bar's own values."""
     fr = blocked(bars, cfg)
-    ema = rsi_and_macd(fr, cfg.rsi_periods, block=cfg.block)
-    fr = add_price_features(fr, cfg.periods, cfg.windows)
-    fr = add_volume_features(fr, cfg.windows, cfg.momentum)
-    fr = add_microstructure_features(fr, cfg.windows, cfg.block, cfg.halo)
-    fr = add_time_features(add_bollinger_bands(fr, cfg.bollinger))
-    return _join_blocked(fr, ema)
-
-
-def _join_blocked(fr: DataFrame, ema: DataFrame) -> DataFrame:
-    """Own bars of a blocked frame joined with the exponential-average columns on ``(symbol, _blk, bar_idx)``.
-
-    Both sides are already hash-partitioned by ``(symbol, _blk)``; with
-    ``spark.sql.requireAllClusterKeysForCoPartition`` off the join reuses that
-    partitioning instead of shuffling every feature column again.
-    """
-    own = fr.where(~F.col("_halo"))
-    return own.join(ema, ["symbol", "_blk", "bar_idx"]).drop("_blk", "_halo")
+    rolls, averages = [], []
+    if price:
+        fr = before_price_windows(fr, cfg.periods)
+        rolls += price_windows(cfg.windows)
+    if volume:
+        fr = before_volume_windows(fr, cfg.momentum)
+        rolls += volume_windows(cfg.windows)
+    if micro:
+        fr = before_microstructure_windows(fr, cfg.block, cfg.halo)
+        rolls += microstructure_windows(fr.columns, cfg.windows)
+    if technical:
+        fr = with_gain_and_loss(fr)
+        rolls += [("close", stat, p) for stat in ("avg", "std") for p in cfg.bollinger]
+        averages = rsi_averages(cfg.rsi_periods) + macd_averages()
+    out = with_windows(fr, rolls, averages)
+    if price:
+        out = add_price_features(out, cfg.periods, cfg.windows)
+    if volume:
+        out = add_volume_features(out, cfg.windows, cfg.momentum)
+    if micro:
+        out = add_microstructure_features(out, cfg.windows, cfg.block, cfg.halo)
+    if technical:
+        out = add_macd(add_rsi(add_time_features(add_bollinger_bands(out, cfg.bollinger)), cfg.rsi_periods))
+    return out.select(*[c for c in out.columns if c in bars.columns or not c.startswith("_")])
 
 
 def warmup_skip(bars: DataFrame, warmup: int = 100) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.blocks import BLOCK, HALO, carry_forward, drop_running_sums, lag, roll, roll_int_sum, with_running_sums
+from ticklake.functions.blocks import BLOCK, HALO, carry_forward, drop_running_sums, lag, rolled, roll_int_sum, with_running_sums
 from ticklake.functions.expr import EPS, div
 
 
@@ -21,17 +21,21 @@ def add_trade_sign(fr: DataFrame, block: int = BLOCK, halo: int = HALO) -> DataF
     return carry_forward(fr, "_raw_sign", "trade_sign", block, halo).drop("_raw_sign")
 
 
+def _signed_volume(fr: DataFrame) -> DataFrame:
+    return fr.withColumn("signed_volume", F.col("trade_sign").cast("long") * F.col("volume"))
+
+
 def add_order_flow_imbalance(fr: DataFrame, windows=(20, 100)) -> DataFrame:
     """``signed_volume``, ``ofi_w`` and ``ofi_normalized_w = ofi_w/(sum volume_w + 1e-10)``."""
     if "trade_sign" not in fr.columns:
         fr = add_trade_sign(fr)
-    fr = fr.withColumn("signed_volume", F.col("trade_sign").cast("long") * F.col("volume"))
+    fr = _signed_volume(fr)
     fr = with_running_sums(fr, "signed_volume", "volume")
     cols = {}
     for w in windows:
-        ofi = roll_int_sum("signed_volume", w)
+        ofi = roll_int_sum(fr, "signed_volume", w)
         cols[f"ofi_{w}"] = ofi
-        cols[f"ofi_normalized_{w}"] = ofi / (roll_int_sum("volume", w) + F.lit(EPS))
+        cols[f"ofi_normalized_{w}"] = ofi / (roll_int_sum(fr, "volume", w) + F.lit(EPS))
     return drop_running_sums(fr.withColumns(cols))
 
 
@@ -42,12 +46,18 @@ def add_cumulative_trade_sign(fr: DataFrame, windows=(20, 100)) -> DataFrame:
     fr = with_running_sums(fr, "trade_sign")
     cols = {}
     for w in windows:
-        cs = roll_int_sum("trade_sign", w)
+        cs = roll_int_sum(fr, "trade_sign", w)
         cols[f"cum_sign_{w}"] = cs
         cols[f"cum_sign_normalized_{w}"] = cs / F.lit(float(w))
     return drop_running_sums(fr.withColumns(cols))
 
 
+def _intensity(fr: DataFrame, ticks: float = 100.0) -> DataFrame:
+    if "duration_us" not in fr.columns:
+        return fr
+    return fr.withColumn("tick_intensity", F.lit(ticks) / (F.col("duration_us") / 1000.0 + F.lit(EPS)))
+
+
 def add_tick_intensity(fr: DataFrame, windows=(20, 100), ticks: float = 100.0) -> DataFrame:
     """``tick_intensity = ticks/(duration_us/1000 + 1e-10)`` and its rolling means.
 
@@ -57,8 +67,8 @@ def add_tick_intensity(fr: DataFrame, windows=(20, 100), ticks: float = 100.0) -
     """
     if "duration_us" not in fr.columns:
         return fr
-    fr = fr.withColumn("tick_intensity", F.lit(ticks) / (F.col("duration_us") / 1000.0 + F.lit(EPS)))
-    return fr.withColumns({f"tick_intensity_ma_{w}": roll(F.avg, F.col("tick_intensity"), w) for w in windows})
+    fr = _intensity(fr, ticks)
+    return fr.withColumns({f"tick_intensity_ma_{w}": rolled(fr, "avg", "tick_intensity", w) for w in windows})
 
 
 def _abs_return(fr: DataFrame) -> DataFrame:
@@ -68,24 +78,43 @@ def _abs_return(fr: DataFrame) -> DataFrame:
     return fr.withColumn("abs_return", F.abs(div(F.col("close") - prev, prev)))
 
 
+def _impact(fr: DataFrame) -> DataFrame:
+    return fr.withColumn("price_impact", F.col("abs_return") / (F.col("volume") + F.lit(EPS)) * 1e6)
+
+
+def _amihud(fr: DataFrame) -> DataFrame:
+    dv = F.col("dollar_volume") if "dollar_volume" in fr.columns else F.col("close") * F.col("volume")
+    return fr.withColumn("amihud_illiq", F.col("abs_return") / (dv + F.lit(EPS)) * 1e9)
+
+
 def add_price_impact(fr: DataFrame, windows=(20, 100)) -> DataFrame:
     """``abs_return``, ``price_impact = abs_return/(volume + 1e-10)*1e6`` and its rolling means."""
-    fr = _abs_return(fr)
-    fr = fr.withColumn("price_impact", F.col("abs_return") / (F.col("volume") + F.lit(EPS)) * 1e6)
-    return fr.withColumns({f"price_impact_ma_{w}": roll(F.avg, F.col("price_impact"), w) for w in windows})
+    fr = _impact(_abs_return(fr))
+    return fr.withColumns({f"price_impact_ma_{w}": rolled(fr, "avg", "price_impact", w) for w in windows})
 
 
 def add_amihud_illiquidity(fr: DataFrame, window: int = 100) -> DataFrame:
     """``amihud_illiq = abs_return/(dollar_volume + 1e-10)*1e9`` and its rolling mean."""
-    fr = _abs_return(fr)
-    dv = F.col("dollar_volume") if "dollar_volume" in fr.columns else F.col("close") * F.col("volume")
-    fr = fr.withColumn("amihud_illiq", F.col("abs_return") / (dv + F.lit(EPS)) * 1e9)
-    return fr.withColumn("amihud_illiq_ma", roll(F.avg, F.col("amihud_illiq"), window))
+    fr = _amihud(_abs_return(fr))
+    return fr.withColumn("amihud_illiq_ma", rolled(fr, "avg", "amihud_illiq", window))
+
+
+def before_microstructure_windows(fr: DataFrame, block: int = BLOCK, halo: int = HALO) -> DataFrame:
+    """What the microstructure features take windows of, and all that looks back at single bars."""
+    fr = _signed_volume(_abs_return(add_trade_sign(fr, block, halo)))
+    return _amihud(_impact(_intensity(fr)))
+
+
+def microstructure_windows(columns: list[str], windows=(20, 100)) -> list[tuple[str, str, int]]:
+    """The rolling statistics behind the microstructure features, for ``functions.blocks.with_windows``."""
+    stats = [("signed_volume", "sum"), ("volume", "sum"), ("trade_sign", "sum"), ("tick_intensity", "avg"), ("price_impact", "avg")]
+    return [("amihud_illiq", "avg", max(windows)), *[(c, stat, w) for c, stat in stats if c in columns for w in windows]]
 
 
 def add_microstructure_features(fr: DataFrame, windows=(20, 100), block: int = BLOCK, halo: int = HALO) -> DataFrame:
     """All 20 microstructure features."""
-    fr = add_trade_sign(fr, block, halo)
+    if "trade_sign" not in fr.columns:
+        fr = add_trade_sign(fr, block, halo)
     fr = add_order_flow_imbalance(fr, windows)
     fr = add_cumulative_trade_sign(fr, windows)
     fr = add_tick_intensity(fr, windows)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.blocks import block_bars, roll, unblock
+from ticklake.functions.blocks import block_bars, rolled, unblock
 from ticklake.functions.ranking import exact_rank
 
 CLIP = (-5.0, 5.0)
@@ -97,8 +97,8 @@ def rolling_zscore(bars: DataFrame, columns: list[str], window: int = 100, clip=
     cols = {}
     for c in columns:
         x = F.col(c)
-        m = roll(F.avg, x, window)
-        s = roll(F.stddev_samp, x, window)
+        m = rolled(fr, "avg", c, window)
+        s = rolled(fr, "std", c, window)
         s = F.when(s == 0, F.lit(1.0)).otherwise(s)
         cols[f"{c}_rz"] = F.when(m.isNotNull(), _clip((x - m) / s, *clip))
     return unblock(fr.withColumns(cols))

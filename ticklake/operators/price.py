@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.blocks import lag, roll
+from ticklake.functions.blocks import lag, rolled
 from ticklake.functions.expr import EPS, div
 
 
 def add_returns(fr: DataFrame, periods=(1, 5, 20, 100)) -> DataFrame:
-    """``return_p = (close - close_p)/close_p`` and ``log_return_p = ln(close/close_p)``."""
+    """``return_p = (close - close_p)/close_p`` and ``log_return_p = ln(close/close_p)``, unless they are there."""
     cols = {}
     for p in periods:
+        if f"return_{p}" in fr.columns and f"log_return_{p}" in fr.columns:
+            continue
         prev = lag("close", p)
         cols[f"return_{p}"] = div(F.col("close") - prev, prev)
         cols[f"log_return_{p}"] = F.ln(div(F.col("close"), prev))
@@ -27,13 +29,10 @@ def add_rolling_stats(fr: DataFrame, column: str = "close", windows=(20, 100)) -
     """``{column}_ma_w``, ``_std_w`` (sample), ``_min_w``, ``_max_w``."""
     if column == "return_1" and column not in fr.columns:
         fr = add_returns(fr, [1])
-    x = F.col(column)
     cols = {}
     for w in windows:
-        cols[f"{column}_ma_{w}"] = roll(F.avg, x, w)
-        cols[f"{column}_std_{w}"] = roll(F.stddev_samp, x, w)
-        cols[f"{column}_min_{w}"] = roll(F.min, x, w)
-        cols[f"{column}_max_{w}"] = roll(F.max, x, w)
+        for name, stat in (("ma", "avg"), ("std", "std"), ("min", "min"), ("max", "max")):
+            cols[f"{column}_{name}_{w}"] = rolled(fr, stat, column, w)
     return fr.withColumns(cols)
 
 
@@ -42,8 +41,8 @@ def add_price_position(fr: DataFrame, windows=(20, 100)) -> DataFrame:
     cols = {}
     for w in windows:
         mn = f"close_min_{w}" if f"close_min_{w}" in fr.columns else None
-        lo = F.col(mn) if mn else roll(F.min, F.col("close"), w)
-        hi = F.col(f"close_max_{w}") if mn else roll(F.max, F.col("close"), w)
+        lo = F.col(mn) if mn else rolled(fr, "min", "close", w)
+        hi = F.col(f"close_max_{w}") if mn else rolled(fr, "max", "close", w)
         cols[f"price_position_{w}"] = (F.col("close") - lo) / (hi - lo + F.lit(EPS))
     return fr.withColumns(cols)
 
@@ -53,7 +52,7 @@ def add_realized_volatility(fr: DataFrame, return_col: str = "log_return_1", win
     if return_col not in fr.columns:
         fr = fr.withColumn(return_col, F.ln(div(F.col("close"), lag("close", 1))))
     fr = fr.withColumn("_r2", F.col(return_col) * F.col(return_col))
-    return fr.withColumns({f"realized_vol_{w}": F.sqrt(roll(F.sum, F.col("_r2"), w)) for w in windows}).drop("_r2")
+    return fr.withColumns({f"realized_vol_{w}": F.sqrt(rolled(fr, "sum", "_r2", w)) for w in windows}).drop("_r2")
 
 
 def add_volatility_ratio(fr: DataFrame, short: int = 20, long: int = 100) -> DataFrame:
@@ -64,6 +63,18 @@ def add_volatility_ratio(fr: DataFrame, short: int = 20, long: int = 100) -> Dat
     return fr.withColumn("vol_ratio", F.col(s) / (F.col(lg) + F.lit(EPS)))
 
 
+def before_price_windows(fr: DataFrame, periods=(1, 5, 20, 100)) -> DataFrame:
+    """What the price features take windows of, and all that looks back at single bars."""
+    fr = add_returns(fr, sorted({1, *periods}))
+    return fr.withColumn("_r2", F.col("log_return_1") * F.col("log_return_1"))
+
+
+def price_windows(windows=(20, 100)) -> list[tuple[str, str, int]]:
+    """The rolling statistics behind the price features, for ``functions.blocks.with_windows``."""
+    stats = [(c, stat) for c in ("close", "return_1") for stat in ("avg", "std", "min", "max")]
+    return [(c, stat, w) for c, stat in [*stats, ("_r2", "sum")] for w in windows]
+
+
 def add_price_features(fr: DataFrame, periods=(1, 5, 20, 100), windows=(20, 100)) -> DataFrame:
     """All 29 price features."""
     fr = add_returns(fr, periods)
@@ -82,10 +93,9 @@ def add_rolling_moments(fr: DataFrame, window: int = 20) -> DataFrame:
     """
     if "return_1" not in fr.columns:
         fr = add_returns(fr, [1])
-    r = F.col("return_1")
     return fr.withColumns(
         {
-            f"return_skew_{window}": roll(F.skewness, r, window),
-            f"return_kurt_{window}": roll(F.kurtosis, r, window),
+            f"return_skew_{window}": rolled(fr, "skew", "return_1", window),
+            f"return_kurt_{window}": rolled(fr, "kurt", "return_1", window),
         }
     )

@@ -1,7 +1,7 @@
 """Technical and time-of-day features: RSI, Bollinger bands, MACD, cyclic time encoding.
 
 RSI and MACD use exponential averages with span ``p`` (alpha = 2/(p+1)),
-started at the first value, computed by ``functions.blocks.ema_columns``.
+started at the first value, computed by ``functions.blocks.with_windows``.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.blocks import BLOCK, ORDER, KEY, ema_columns, lag, roll
+from ticklake.functions.blocks import Average, lag, rolled
 from ticklake.functions.expr import EPS
 from ticklake.schema import US_PER_HOUR, US_PER_MINUTE
 
 
-def _with_gain_loss(fr: DataFrame) -> DataFrame:
+def with_gain_and_loss(fr: DataFrame) -> DataFrame:
+    """``_gain`` and ``_loss`` of the close since the bar before (0 on a symbol's first bar)."""
     d = F.col("close") - lag("close", 1)
     return fr.withColumns(
         {
@@ -26,43 +27,47 @@ def _with_gain_loss(fr: DataFrame) -> DataFrame:
     )
 
 
-def rsi_and_macd(fr: DataFrame, rsi_periods=(14, 20), fast: int = 12, slow: int = 26, signal: int = 9,
-                 block: int = BLOCK) -> DataFrame:
-    """RSI and MACD columns keyed by ``symbol, _blk, bar_idx`` (one row per own bar of ``fr``).
+def rsi_averages(periods=(14, 20)) -> list[Average]:
+    return [a for p in periods for a in (Average(f"_ag_{p}", "_gain", p), Average(f"_al_{p}", "_loss", p))]
 
-    ``rsi_p = 100 - 100/(1 + ag/(al + 1e-10))`` over exponential averages of
-    gains and losses (0 on the first bar, so it gives RSI 0, normalised -1);
-    ``macd_line = ema_fast - ema_slow``, ``macd_signal = ema_signal(macd_line)``.
+
+def macd_averages(fast: int = 12, slow: int = 26, signal: int = 9) -> list[Average]:
+    return [Average("_fast", "close", fast), Average("_slow", "close", slow), Average("macd_signal", ("_fast", "_slow"), signal)]
+
+
+def add_rsi(bars: DataFrame, periods=(14, 20)) -> DataFrame:
+    """``rsi_p = 100 - 100/(1 + ag/(al + 1e-10))`` over the ``rsi_averages`` of gains and losses.
+
+    Both are 0 on the first bar, so it gives RSI 0, normalised -1.
     """
-    fr = _with_gain_loss(fr)
-    specs = [(f"_ag_{p}", "_gain", p) for p in rsi_periods] + [(f"_al_{p}", "_loss", p) for p in rsi_periods]
-    specs += [("_ema_fast", "close", fast), ("_ema_slow", "close", slow)]
-    first = ema_columns(fr, specs, block).withColumn("macd_line", F.col("_ema_fast") - F.col("_ema_slow"))
-    sig = ema_columns(first, [("macd_signal", "macd_line", signal)], block)
-    out = first.join(sig, [KEY, "_blk", ORDER])
-    close = fr.where(~F.col("_halo")).select(KEY, "_blk", ORDER, "close")
-    out = out.join(close, [KEY, "_blk", ORDER])
-    cols = [KEY, "_blk", ORDER]
-    for p in rsi_periods:
+    cols = {}
+    for p in periods:
         rsi = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + F.col(f"_ag_{p}") / (F.col(f"_al_{p}") + F.lit(EPS)))
-        cols += [rsi.alias(f"rsi_{p}"), ((rsi - 50.0) / 50.0).alias(f"rsi_{p}_normalized")]
-    hist = F.col("macd_line") - F.col("macd_signal")
-    cols += [
-        "macd_line",
-        "macd_signal",
-        hist.alias("macd_histogram"),
-        (F.col("macd_line") / (F.col("close") + F.lit(EPS)) * 100.0).alias("macd_line_normalized"),
-        (hist / (F.col("close") + F.lit(EPS)) * 100.0).alias("macd_histogram_normalized"),
-    ]
-    return out.select(*cols)
+        cols |= {f"rsi_{p}": rsi, f"rsi_{p}_normalized": (rsi - 50.0) / 50.0}
+    return bars.withColumns(cols)
+
+
+def add_macd(bars: DataFrame) -> DataFrame:
+    """``macd_line`` (fast less slow average of closes), its signal average, and their difference, from ``macd_averages``."""
+    line = F.col("_fast") - F.col("_slow")
+    hist = line - F.col("macd_signal")
+    close = F.col("close") + F.lit(EPS)
+    return bars.withColumns(
+        {
+            "macd_line": line,
+            "macd_histogram": hist,
+            "macd_line_normalized": line / close * 100.0,
+            "macd_histogram_normalized": hist / close * 100.0,
+        }
+    )
 
 
 def add_bollinger_bands(fr: DataFrame, periods=(20,), num_std: float = 2.0) -> DataFrame:
     """``bb_ma/std/upper/lower/position/width_p`` over ``p`` closes (sample std)."""
     c = F.col("close")
     for p in periods:
-        ma = roll(F.avg, c, p)
-        sd = roll(F.stddev_samp, c, p)
+        ma = rolled(fr, "avg", "close", p)
+        sd = rolled(fr, "std", "close", p)
         fr = fr.withColumns({f"bb_ma_{p}": ma, f"bb_std_{p}": sd})
         up = F.col(f"bb_ma_{p}") + num_std * F.col(f"bb_std_{p}")
         lo = F.col(f"bb_ma_{p}") - num_std * F.col(f"bb_std_{p}")

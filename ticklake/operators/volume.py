@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.blocks import drop_running_sums, lag, roll, roll_int_sum, with_running_sums
+from ticklake.functions.blocks import drop_running_sums, lag, rolled, roll_int_sum, with_running_sums
 from ticklake.functions.expr import EPS
 
 
@@ -21,7 +21,7 @@ def add_volume_ma(fr: DataFrame, windows=(20, 100)) -> DataFrame:
     fr = with_running_sums(fr, "volume")
     cols = {}
     for w in windows:
-        ma = roll_int_sum("volume", w) / F.lit(float(w))
+        ma = roll_int_sum(fr, "volume", w) / F.lit(float(w))
         cols[f"volume_ma_{w}"] = ma
         cols[f"volume_ratio_{w}"] = F.col("volume") / (ma + F.lit(EPS))
     return drop_running_sums(fr.withColumns(cols))
@@ -31,8 +31,8 @@ def add_volume_zscore(fr: DataFrame, window: int = 100) -> DataFrame:
     """``(volume - mean_w)/(sample std_w + 1e-10)``."""
     v = F.col("volume")
     fr = with_running_sums(fr, "volume")
-    mean = roll_int_sum("volume", window) / F.lit(float(window))
-    return drop_running_sums(fr.withColumn("volume_zscore", (v - mean) / (roll(F.stddev_samp, v, window) + F.lit(EPS))))
+    mean = roll_int_sum(fr, "volume", window) / F.lit(float(window))
+    return drop_running_sums(fr.withColumn("volume_zscore", (v - mean) / (rolled(fr, "std", "volume", window) + F.lit(EPS))))
 
 
 def add_vwap_deviation(fr: DataFrame, windows=(20, 100)) -> DataFrame:
@@ -40,7 +40,7 @@ def add_vwap_deviation(fr: DataFrame, windows=(20, 100)) -> DataFrame:
     fr = with_running_sums(_dollar_volume(fr), "volume")
     cols = {}
     for w in windows:
-        vw = roll(F.sum, F.col("dollar_volume"), w) / (roll_int_sum("volume", w) + F.lit(EPS))
+        vw = rolled(fr, "sum", "dollar_volume", w) / (roll_int_sum(fr, "volume", w) + F.lit(EPS))
         cols[f"vwap_{w}"] = vw
         cols[f"vwap_deviation_{w}"] = (F.col("close") - vw) / (vw + F.lit(EPS))
     return drop_running_sums(fr.withColumns(cols))
@@ -49,7 +49,7 @@ def add_vwap_deviation(fr: DataFrame, windows=(20, 100)) -> DataFrame:
 def add_dollar_volume_features(fr: DataFrame, window: int = 100) -> DataFrame:
     """``dollar_volume_ma`` and ``dollar_volume_normalized``."""
     fr = _dollar_volume(fr)
-    ma = roll(F.avg, F.col("dollar_volume"), window)
+    ma = rolled(fr, "avg", "dollar_volume", window)
     return fr.withColumns(
         {"dollar_volume_ma": ma, "dollar_volume_normalized": F.col("dollar_volume") / (ma + F.lit(EPS))}
     )
@@ -61,10 +61,23 @@ def add_volume_momentum(fr: DataFrame, periods=(5, 20)) -> DataFrame:
         {
             f"volume_momentum_{p}": (F.col("volume") - lag("volume", p)) / (lag("volume", p) + F.lit(EPS))
             for p in periods
+            if f"volume_momentum_{p}" not in fr.columns
         }
     )
 
 
+def before_volume_windows(fr: DataFrame, momentum=(5, 20)) -> DataFrame:
+    """What the volume features take windows of, and all that looks back at single bars."""
+    return add_volume_momentum(_dollar_volume(fr), momentum)
+
+
+def volume_windows(windows=(20, 100)) -> list[tuple[str, str, int]]:
+    """The rolling statistics behind the volume features, for ``functions.blocks.with_windows``."""
+    longest = max(windows)
+    return [("volume", "std", longest), ("dollar_volume", "avg", longest),
+            *[(c, "sum", w) for c in ("volume", "dollar_volume") for w in windows]]
+
+
 def add_volume_features(fr: DataFrame, windows=(20, 100), momentum=(5, 20)) -> DataFrame:
     """All 13 volume features."""
     fr = add_volume_ma(fr, windows)

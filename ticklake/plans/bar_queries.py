@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.functions.blocks import block_bars, ema_columns, unblock
+from ticklake.functions.blocks import Average, block_bars, unblock, with_windows
 from ticklake.operators import features as FT
 from ticklake.operators import micro as M
 from ticklake.operators import normalize as N
@@ -134,17 +134,18 @@ def microstructure_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ema(spark: SparkSession, data_dir: str, spans=(12, 26)) -> DataFrame:
     """EMA of closes per symbol for each span, started at the first close."""
-    out = ema_columns(_blocked(spark, data_dir, "close"), [(f"ema_{p}", "close", p) for p in spans])
+    out = with_windows(_blocked(spark, data_dir, "close"), averages=[Average(f"ema_{p}", "close", p) for p in spans])
     return out.select(*KEY, *[f"ema_{p}" for p in spans])
 
 
 def rsi(spark: SparkSession, data_dir: str, periods=(14, 20)) -> DataFrame:
-    out = TE.rsi_and_macd(_blocked(spark, data_dir, "close"), periods)
+    fr = TE.with_gain_and_loss(_blocked(spark, data_dir, "close"))
+    out = TE.add_rsi(with_windows(fr, averages=TE.rsi_averages(periods)), periods)
     return out.select(*KEY, *[c for p in periods for c in (f"rsi_{p}", f"rsi_{p}_normalized")])
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = TE.rsi_and_macd(_blocked(spark, data_dir, "close"), ())
+    out = TE.add_macd(with_windows(_blocked(spark, data_dir, "close"), averages=TE.macd_averages()))
     return out.select(*KEY, "macd_line", "macd_signal", "macd_histogram", "macd_line_normalized",
                       "macd_histogram_normalized")
 
