@@ -108,3 +108,34 @@ def test_legacy_ledger_differs_only_in_profit_of_covers(spark, sf_mid, name):
     covers = m["type"].eq("BUY") & m["pnl_full"].notna()
     assert m.loc[covers, "pnl"].isna().all()
     assert isinstance(legacy, pd.DataFrame)
+
+
+def test_feature_drift_equals_plain_groups(spark, odd_dir):
+    got = bq.feature_drift(spark, odd_dir).toPandas().set_index(["symbol", "feature", "trade_date"]).sort_index()
+    every = bq.all_features(spark, odd_dir).toPandas().sort_values(KEY)
+    kept = every[every.groupby("symbol").cumcount() >= 100]
+    assert len(got) == 27 * len(kept.groupby(["symbol", "date"]))
+    for column in ("return_1", "is_opening", "rsi_20_normalized", "volume_zscore"):
+        for symbol, rows in kept.groupby("symbol"):
+            x = rows[column].astype(float)
+            fit = x[pd.to_datetime(rows["date"]) < "2026-01-01"]
+            mean, std = fit.mean(), fit.std()
+            std = std if std > 0 else 1.0
+            for day, values in x.groupby(rows["date"]):
+                found = got.loc[(symbol, column, day)]
+                assert found["n"] == values.count()
+                assert np.allclose(found[["mean", "std", "fit_mean", "fit_std", "drift"]].astype(float),
+                                   [values.mean(), values.std(), mean, std, (values.mean() - mean) / std], atol=1e-9, equal_nan=True)
+
+
+def test_episode_risk_equals_account_walk(spark, sf_small):
+    got = eq.episode_risk(spark, sf_small).toPandas().set_index("episode_id")
+    steps = eq.replayed(spark, sf_small).toPandas().sort_values(["episode_id", "step"])
+    assert set(got.index) == set(steps[~steps["is_end"]]["episode_id"])
+    for episode, rows in steps.groupby("episode_id"):
+        held = rows[~rows["is_end"]]
+        v = np.r_[1_000_000.0, held["cash"] + held["position"] * held["close"], rows["cash"].iloc[-1]]
+        changes = np.diff(v)
+        std = changes.std(ddof=1)
+        want = [v[-1] / 1e6 - 1, (np.maximum.accumulate(v) - v).max(), std, changes.mean() / std if std else np.nan, (held["position"] != 0).mean()]
+        assert np.allclose(got.loc[episode, ["total_return", "max_drawdown", "value_std", "sharpe", "exposure"]].astype(float), want, atol=1e-6, equal_nan=True)

@@ -7,7 +7,7 @@ rows (its size is bounded by the number of listed issues, not by the data).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.blocks import block_bars, rolled, unblock
@@ -88,6 +88,30 @@ def rank_normalize(df: DataFrame, columns: list[str], key: str = "symbol") -> Da
     return df
 
 
+def feature_drift(features: DataFrame, columns: list[str], fitted_before: str, key: str = "symbol") -> DataFrame:
+    """Mean and spread of every feature per key and ``trade_date``, against the days before ``fitted_before``.
+
+    ``drift = (mean - fit_mean)/fit_std`` tells how far a day lies from what a
+    normalisation fitted on the earlier days expects. The rows are read once:
+    the fit period's moments are put together from those of its days.
+    """
+    stats = {"n": F.count, "mean": F.avg, "std": F.stddev_samp, "lo": F.min, "hi": F.max}
+    days = features.groupBy(key, "trade_date").agg(
+        *[F.struct(*[f(F.col(c).cast("double")).alias(s) for s, f in stats.items()]).alias(f"_{c}") for c in columns])
+    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"_{c}").alias("s")) for c in columns]))
+    days = days.select(key, "trade_date", rows.alias("r")).select(key, "trade_date", "r.feature", "r.s.*")
+    whole = Window.partitionBy(key, "feature")  # one row a trading day
+    fit = lambda x: F.when((F.col("trade_date") < F.lit(fitted_before).cast("date")) & (F.col("n") > 0), x)
+    days = days.withColumn("_n", F.sum(fit(F.col("n"))).over(whole))
+    days = days.withColumn("fit_mean", F.sum(fit(F.col("n") * F.col("mean"))).over(whole) / F.col("_n"))
+    apart = F.col("mean") - F.col("fit_mean")
+    squares = F.coalesce(F.col("std") * F.col("std") * (F.col("n") - 1), F.lit(0.0)) + F.col("n") * apart * apart
+    spread = F.sqrt(F.sum(fit(squares)).over(whole) / F.when(F.col("_n") > 1, F.col("_n") - 1))
+    equal = F.min(fit(F.col("lo"))).over(whole) == F.max(fit(F.col("hi"))).over(whole)
+    days = days.withColumn("fit_std", F.when(equal | spread.isNull() | (spread == 0), F.lit(1.0)).otherwise(spread))
+    return days.select(key, "feature", "trade_date", "n", "mean", "std", "fit_mean", "fit_std", (apart / F.col("fit_std")).alias("drift"))
+
+
 def rolling_zscore(bars: DataFrame, columns: list[str], window: int = 100, clip=CLIP) -> DataFrame:
     """Adds ``{c}_rz``: z-score against the trailing ``window`` bars only (no look-ahead).
 

@@ -240,6 +240,30 @@ def episode_stats(replayed: DataFrame) -> DataFrame:
     )
 
 
+def episode_risk(replayed: DataFrame, cfg: ReplayConfig = ReplayConfig()) -> DataFrame:
+    """Return, deepest drawdown, volatility, return per unit of risk and time in the market of every episode.
+
+    The account starts with the initial cash, is valued at each step's close
+    after the action, and ends with the cash after a forced close. ``sharpe``
+    is not annualised and null for an account that never changes.
+    """
+    steps = Window.partitionBy("episode_id").orderBy("step")  # at most the step limit and an end row
+    start = F.lit(float(cfg.initial_cash))
+    value = F.when(F.col("is_end"), F.col("cash")).otherwise(F.col("cash") + F.col("position") * F.col("close"))
+    s = replayed.withColumn("_value", value).withColumns({
+        "_change": F.col("_value") - F.lag("_value").over(steps),
+        "_peak": F.greatest(F.max("_value").over(steps.rowsBetween(Window.unboundedPreceding, 0)), start),
+    }).withColumn("_change", F.coalesce("_change", F.col("_value") - start))
+    spread = F.stddev_samp("_change")
+    return s.groupBy("episode_id", "symbol").agg(
+        (F.max_by("_value", "step") / start - 1).alias("total_return"),
+        F.max(F.col("_peak") - F.col("_value")).alias("max_drawdown"),
+        spread.alias("value_std"),
+        F.when(spread > 0, F.avg("_change") / spread).alias("sharpe"),
+        F.avg(F.when(~F.col("is_end"), (F.col("position") != 0).cast("double"))).alias("exposure"),
+    ).where(F.col("exposure").isNotNull())
+
+
 def evaluation_summary(stats: DataFrame) -> DataFrame:
     """Per symbol: episodes, mean and population std of episode reward, mean trades."""
     return stats.groupBy("symbol").agg(

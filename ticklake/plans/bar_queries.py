@@ -242,6 +242,14 @@ def state_with_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_vector(spark, data_dir, ["bar_return", "volume_mean"])
 
 
+def feature_drift(spark: SparkSession, data_dir: str, fitted_before: str = "2026-01-01", warmup: int = 100) -> DataFrame:
+    """How far each day's state features lie from the period that normalisation is fitted on."""
+    every = bars(spark, data_dir)
+    kept = FT.warmup_skip(every.select(*KEY), warmup)
+    features = FT.all_features(every).join(kept, KEY, "left_semi").withColumn("trade_date", F.col("date").cast("date"))
+    return N.feature_drift(features, DEFAULT_STATE_COLUMNS, fitted_before)
+
+
 def training_state(features: DataFrame, warmup: int = 100, columns=DEFAULT_STATE_COLUMNS) -> DataFrame:
     """State vectors of the default 27 feature columns after warm-up."""
     return N.state_vector(FT.warmup_skip(features, warmup), list(columns))

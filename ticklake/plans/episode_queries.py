@@ -95,6 +95,11 @@ def target_position_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         F.round(F.coalesce("trade_pnl", F.lit(0.0)), 8).alias("pnl"))
 
 
+def episode_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk and return of the account over each replayed episode."""
+    return R.episode_risk(replayed(spark, data_dir))
+
+
 def ledger_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Realised profit, trades and costs per symbol and trading day over all replayed episodes."""
     return R.ledger_by_day(replayed(spark, data_dir), table(spark, data_dir, "bar_archive"))

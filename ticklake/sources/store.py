@@ -21,11 +21,14 @@ from ticklake.sources.tables import read_partitioned, write_partitioned
 MOST_NAMED = 1000
 
 
+def _file_system(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def store_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    fs, found = _file_system(spark, path)
+    return fs.exists(found)
 
 
 def merge_into(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str], partition_by: list[str],
@@ -57,6 +60,8 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, keys: list[s
     staging = scratch_path(spark, "merge-staging")
     write_partitioned(merged, staging, partition_by)
     write_partitioned(read_partitioned(spark, staging, schema).select(*cols), path, partition_by)
+    fs, made = _file_system(spark, staging)  # a fresh folder of this merge; a failed merge leaves it for repair
+    fs.delete(made, True)
     return read_partitioned(spark, path, schema)
 
 
