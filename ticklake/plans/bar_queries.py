@@ -160,9 +160,13 @@ def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return TE.add_time_features(b).select(*KEY, "time_sin", "time_cos", "is_opening", "is_closing", "session_indicator")
 
 
+#: Afternoon session of the delivered ticks, in minutes of the day: 12:30 to 15:30.
+DELIVERED_AFTERNOON = (12 * 60 + 30, 15 * 60 + 30)
+
+
 def time_features_lunch_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     b = bars(spark, data_dir, "time_start_us", "session").dropDuplicates(KEY)
-    return TE.add_time_features_lunch_adjusted(b).select(
+    return TE.add_time_features_lunch_adjusted(b, afternoon=DELIVERED_AFTERNOON).select(
         *KEY, "trading_minute", "time_sin", "time_cos", "is_opening", "is_closing", "session_indicator"
     )
 
