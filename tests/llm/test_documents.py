@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import textwrap
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -166,6 +168,17 @@ def test_licences_by_canonical_wording(spark):
     assert found == {2: (["MIT"], False), 3: (["MIT"], True)}
 
 
+def test_full_licences_are_found_however_they_are_wrapped(spark):
+    texts = {file.name.removesuffix(".txt"): file.read_text() for file in files("ticklake.llm").joinpath("licence_texts").iterdir()}
+    wrap = lambda text, width: "\n\n".join(textwrap.fill(p, width, break_on_hyphens=False) if "(C)" not in p and "(c) " not in p[:30] else p for p in text.split("\n\n"))
+    rows = [(f"{name} {width}", f"Some tool.\n\n{wrap(text, width) if width else text}\n\nMore words.") for name, text in texts.items() for width in (0, 50, 72, 100, 9999)]
+    rows += [("alone", "MIT License\n\nCopyright (c) 2020 A. Body\nAll rights reserved.\n\n" + texts["MIT"].split("\n\n", 1)[1]),
+             ("cut", texts["ISC"].split("\n\n")[1].replace("granted, ", "granted,\n")), ("changed", texts["MIT"].replace("free of charge", "for a fee"))]
+    found = {r.doc_id: (r.licences, r.whole_text) for r in licences.licensed(
+        spark.createDataFrame(rows, "doc_id string, text string"), licences.known_licences(spark)).collect()}
+    assert found == {name: ([name.split(" ")[0]], False) for name, _ in rows[:-3]} | {"alone": (["MIT"], True), "cut": (["ISC"], True)}
+
+
 def test_totals_follow_changes_and_ignore_repeated_commits(spark, tmp_path):
     store, schema = str(tmp_path / "store"), "source string, lang string, tokenizer string, was long, now long"
     first = spark.createDataFrame([("a", "en", "v1", None, 10), ("a", "en", "v1", None, 5), (None, None, "v1", None, 7)], schema)
