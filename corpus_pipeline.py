@@ -14,9 +14,6 @@ from ticklake.llm.arrow_text import SPACED
 from ticklake.llm.components import written
 from ticklake.sources.tables import table
 
-#: Below this no learned language fits; texts that mix two languages score higher.
-LEAST_SCORE = 0.3
-
 
 def _plain(docs: DataFrame) -> tuple[DataFrame, str, str]:
     """``docs`` under neutral column names, which no result can clash with, and those of the id and the text."""
@@ -48,9 +45,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     if not model.languages:
         return docs
     plain, _, text = _plain(docs)
-    found = language_id.detect(plain, model, text, plain.columns)
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(
-        *plain.columns).toDF(*docs.columns)
+    return language_id.in_known_language(plain, model, text, plain.columns).where("known").drop("known").toDF(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -200,6 +200,17 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, odd_docs, told, tmp_pa
     assert docs.columns == ["doc_id", "token_ids", "n_tokens"] and columns == odd_docs.columns
 
 
+@pytest.mark.parametrize("taught", [["en"], ["en", "de"]])
+def test_texts_in_a_language_that_no_label_teaches_go(spark, told, taught):
+    draw = random.Random(9)
+    other = " ".join(draw.choice(["mikäli", "yksityinen", "kuuluu", "jokainen", "hyvä", "työpaikka"]) + draw.choice(["ssä", "lle", "ksi"]) for _ in range(60))
+    known = [text for lang, text in told if lang in taught]
+    mixed = " ".join(next(text for lang, text in told if lang == x) for x in taught)
+    rows = [(i, text, lang) for i, (lang, text) in enumerate(told) if lang in taught] + [(100, other, None), (101, mixed, None)]
+    kept = corpus_pipeline.known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r.text for r in kept.collect()) == sorted([*known, mixed])
+
+
 def test_ids_decode_to_the_same_bytes(spark, odd_docs):
     ranks = bpe.rank_file()
     found = bpe.decode_ids(bpe.encode_texts(odd_docs, ranks, keep=["text"]), ranks).collect()

@@ -4,11 +4,14 @@ The weights of n-grams come from all training texts; the regression is fitted
 on about ``PER_LANGUAGE`` texts of each language. It follows the regularised
 leader (FTRL-proximal) with an elastic-net penalty, which leaves most weights
 at exactly zero, and is calibrated by a temperature on texts it has not seen.
+
+The regression always picks one of its languages. Whether a text is in any of
+them shows in how many of its runs of four letters no training text holds.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticklake.llm.arrow_text import annotate
+from ticklake.llm.arrow_text import annotate, shingle_codes
 
 SIZE = 1 << 15
 PER_LANGUAGE = 500
 UNKNOWN = "und"
+#: So many unknown runs of four letters do not count, so that a few rare names do not decide on a short text.
+GRANTED = 10
+#: A text with a smaller share of unknown runs than this is in the known languages in any case.
+FREE = 0.1
 _letter = regex.compile(r"\p{L}")
+_apart = regex.compile(r"[^\p{L}\p{M}]+")
 _factor = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
 
 
@@ -37,12 +45,50 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     return at, counts[at]
 
 
+def fours(text: str) -> np.ndarray:
+    """Distinct codes of all runs of four characters of the lower-cased words with single blanks around them."""
+    points = np.frombuffer(_apart.sub(" ", f" {text.lower()} ").encode("utf-32-le", "replace"), np.uint32)
+    return np.unique(shingle_codes(points.astype(np.uint64), 4))
+
+
+@dataclass
+class Vocabulary:
+    """Runs of four letters that texts of known languages hold, as bits, and the largest share a text of each language may have besides."""
+
+    bits: np.ndarray
+    most: dict[str, float] = field(default_factory=dict)
+
+    def unknown(self, text: str) -> float:
+        """The share of the text's runs that are not known."""
+        at = fours(text) & np.uint64(8 * len(self.bits) - 1)
+        known = np.count_nonzero(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & np.uint8(1))
+        return max(len(at) - known - GRANTED, 0) / max(len(at), 1)
+
+
+def vocabulary(used: list[tuple[str, str]], held: list[tuple[str, str]]) -> Vocabulary:
+    """The vocabulary of the texts ``used``.
+
+    A text of a language may have twice the unknown share of any text ``held`` of
+    it, and ``FREE`` at least; a language without such texts has no limit.
+    """
+    codes = np.unique(np.concatenate([np.zeros(0, np.uint64), *(fours(text) for text, _ in used)]))
+    size = 1 << max(16, (32 * len(codes)).bit_length())  # at most one bit in 32 is set
+    bits = np.zeros(size // 8, np.uint8)
+    at = codes & np.uint64(size - 1)
+    np.bitwise_or.at(bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
+    made = Vocabulary(bits)
+    for text, language in held:
+        made.most[language] = max(made.most.get(language, FREE), 2 * made.unknown(text))
+    return made
+
+
 @dataclass
 class Model:
     languages: list[str]
     rarity: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
+    vocabulary: Vocabulary | None = None
 
     def features(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         at, counts = ngrams(text)
@@ -60,16 +106,22 @@ class Model:
         p = self.chances(*self.features(text))
         return self.languages[int(p.argmax())], float(p.max())
 
+    def knows(self, text: str | None) -> bool:
+        """Whether the text is in the learned languages, one or several of them."""
+        language, _ = self.predict(text)
+        return language != UNKNOWN and self.vocabulary.unknown(text) <= self.vocabulary.most.get(language, 1.0)
+
 
 def fit(rarity: np.ndarray, rows: list[tuple[str, str]], epochs: int = 5, rate: float = 1.0,
         lasso: float = 1e-4, ridge: float = 1e-3, seed: int = 0) -> Model:
-    """A model of (text, language) rows; every fifth row is kept for the temperature."""
+    """A model of (text, language) rows; every fifth row is kept for the temperature and the limits of the vocabulary."""
     languages = sorted({language for _, language in rows})
-    model = Model(languages, rarity, np.zeros((SIZE, len(languages))))
+    held, used = [rows[i] for i in range(0, len(rows), 5)], [r for i, r in enumerate(rows) if i % 5]
+    seen_texts = {text for text, _ in used}
+    model = Model(languages, rarity, np.zeros((SIZE, len(languages))), vocabulary=vocabulary(used, [r for r in held if r[0] not in seen_texts]))
     if len(languages) < 2:
         return model
     order = np.random.default_rng(seed)
-    held, used = [rows[i] for i in range(0, len(rows), 5)], [r for i, r in enumerate(rows) if i % 5]
     seen = [(*model.features(t), languages.index(y)) for t, y in used]
     z, n = np.zeros_like(model.weights), np.zeros_like(model.weights)
     for _ in range(epochs):
@@ -140,3 +192,9 @@ def detect(docs: DataFrame, model: Model, text: str = "text", keep: list[str] |
         return [pa.array([x[0] for x in made], pa.string()), pa.array([x[1] for x in made], pa.float64())]
 
     return annotate(docs, text, keep or ["doc_id"], [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())], predict)
+
+
+def in_known_language(docs: DataFrame, model: Model, text: str, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` and ``known``, whether the text is in the languages of ``model``."""
+    return annotate(docs, text, keep, [T.StructField("known", T.BooleanType())],
+                    lambda column: [pa.array([model.knows(t) for t in column.to_pylist()], pa.bool_())])
