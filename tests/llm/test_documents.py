@@ -106,6 +106,13 @@ def test_languages_of_texts_kept_from_learning(spark, odd_docs):
     assert {r.lang_pred for r in found if not re.search("[a-zß-ÿ]", r.text or "")} == {"und"}
 
 
+def test_copies_of_a_text_are_learned_once(spark, told, monkeypatch):
+    monkeypatch.setattr(language_id, "fit", lambda rarity, rows: rows)
+    docs = spark.createDataFrame([(text, lang) for lang, text in told + told[:2] * 500], "text string, lang string")
+    assert language_id.train(docs) == sorted((text, lang) for lang, text in told)
+    assert 5 <= len(language_id.train(docs, per_language=10)) <= 40
+
+
 def test_toxic_texts_kept_from_learning(told):
     draw = random.Random(3)
     rows = [(" ".join([*t.split()[:30], *(["idiot", "moron"] if i % 2 else []), *draw.sample(t.split(), 30)]), i % 2) for i, (_, t) in enumerate(told * 5)]

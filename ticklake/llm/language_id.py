@@ -168,16 +168,16 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", per_langu
     """A model of the labelled rows of ``docs``: rows whose text and language are not null.
 
     N-gram weights count all of them. The regression sees about ``per_language``
-    texts of each language, chosen by a hash of the text.
+    different texts of each language, chosen by a hash of the text; copies count once.
     """
     known = docs.select(F.col(text).alias("text"), F.col(language).alias("language")).where("text is not null and language is not null")
     frequency, rows = document_frequencies(known, "text")
     rarity = 1 + np.log((1 + rows) / (1 + frequency))
-    sizes = known.groupBy("language").count().collect()  # a row for each language, as the model has
+    sizes = known.groupBy("language").agg(F.count_distinct(F.xxhash64("text"))).collect()  # a row for each language, as the model has
     if not sizes:
         return fit(rarity, [])
     wanted = F.create_map(*[F.lit(x) for language, n in sizes for x in (language, per_language / n)])[F.col("language")]
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30)) < wanted).collect()
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30)) < wanted).distinct().collect()
     return fit(rarity, sorted(tuple(r) for r in sample))
 
 
