@@ -73,9 +73,14 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` (little-endian unsigned 32-bit integers) and ``n_tokens`` of every document."""
-    encoded = bpe.encode_texts(docs, bpe.rank_file())
-    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    """``doc_id``, ``token_ids`` (little-endian unsigned 32-bit integers) and ``n_tokens`` of every document.
+
+    ``intact`` says whether the ids decode to the bytes of the text again.
+    """
+    ranks = bpe.rank_file()
+    decoded = bpe.decode_ids(bpe.encode_texts(docs, ranks, keep=["doc_id", "text"]), ranks)
+    return decoded.select("doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                          (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("intact"))
 
 
 STAGES = [

@@ -204,7 +204,8 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, odd_docs, told, tmp_pa
     found = docs.collect()
     assert len({r.doc_id for r in found if r.doc_id is not None}) == len([r for r in found if r.doc_id is not None])
     assert not found if empty else {1, 2, 3, 4}.issubset({r.doc_id for r in found}) and 100 not in {r.doc_id for r in found}
-    assert docs.columns == ["doc_id", "token_ids", "n_tokens"] and columns == odd_docs.columns
+    assert docs.columns == ["doc_id", "token_ids", "n_tokens", "intact"] and columns == odd_docs.columns
+    assert all(r.intact for r in found)
 
 
 @pytest.mark.parametrize("taught", [["en"], ["en", "de"]])
