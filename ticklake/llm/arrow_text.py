@@ -106,6 +106,28 @@ def words(block: Block, letters: np.ndarray) -> Words:
     return Words(np.searchsorted(block.offsets, start, side="right") - 1, start, np.flatnonzero(closes) + 1)
 
 
+def cut_out(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.StringArray:
+    """Byte ranges of ``data`` as texts; a range must not part a character."""
+    size = end - start
+    offsets = np.concatenate([[0], np.cumsum(size)])
+    at = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], size)
+    return pa.StringArray.from_buffers(len(start), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[at]))
+
+
+def added_up(parts: list[tuple], counts: int) -> tuple:
+    """Several parts as one with a single row for each key, in the order of keys.
+
+    A part holds the keys, then ``counts`` arrays to add up, then texts that equal keys share.
+    """
+    columns = list(zip(*parts))
+    key = np.concatenate(columns[0])
+    order = np.argsort(key, kind="stable")
+    first = np.flatnonzero(np.r_[True, key[order][1:] != key[order][:-1]]) if len(key) else order
+    sums = [np.add.reduceat(np.concatenate(c)[order], first) if len(key) else np.concatenate(c) for c in columns[1:1 + counts]]
+    kept = pa.array(order[first])
+    return key[order[first]], *sums, *[pa.chunked_array(c).take(kept).combine_chunks() for c in columns[1 + counts:]]
+
+
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 1 << 16
 

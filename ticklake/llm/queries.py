@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import bpe, decontaminate, language_id, licences, neural_lm, passages, simhash, toxicity, vectors
+from ticklake.llm import (
+    bpe,
+    collocations,
+    decontaminate,
+    divergence,
+    language_id,
+    licences,
+    neighbours,
+    neural_lm,
+    passages,
+    simhash,
+    toxicity,
+    vectors,
+)
 from ticklake.sources.tables import table
 
 
@@ -71,3 +84,18 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.decode_ids(encoded, ranks).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set a source apart."""
+    return divergence.divergence(table(spark, data_dir, "documents"), least_docs=30, top=50)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of two to five words that stand together more often than chance, the first 2,000 of each language."""
+    return collocations.collocations(table(spark, data_dir, "documents"), least=100, top=2000)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one, by inner product."""
+    return neighbours.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, top=20)
