@@ -30,8 +30,8 @@ WORDS[[9, 32]] = False
 ENDS = np.isin(np.arange(256), [*b".,;:!?\n\v\f\r"])
 WORDS[ENDS] = False
 LONGEST = 5
-#: Words that a shard holds at most, and phrases that a task holds before it gives them out.
-SHARD = 1 << 22
+#: Words that a shard holds at least if its task has so many (it holds less than twice as many), and phrases that a task holds before it gives them out.
+SHARD = 3_000_000
 PHRASES = 1 << 20
 #: The filter of phrases has this many bits (as a power of two), packed in blocks.
 FILTER, BLOCK = 26, 20
@@ -96,32 +96,35 @@ def _parts(batch: pa.RecordBatch, names: dict) -> Iterator[tuple]:
         own = lang[block.first:block.first + block.rows]
         size = np.bincount(own, np.diff(block.offsets), len(names)).astype(np.int64)
         piece = np.cumsum(ENDS[block.data])[found.start] + found.row
-        yield block.data, found, Text(word_codes(block, found), piece, own[found.row], names), size
+        yield block.data, found, Text(word_codes(block, found), piece.astype(np.int32), own[found.row].astype(np.int32), names), size
 
 
 def _by_shard(docs: DataFrame, function: Callable[[Text, dict, np.ndarray], tuple], fields: str) -> DataFrame:
     """Rows of ``key`` and whatever else ``function`` returns for each shard, its languages and their bytes in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, held, sizes = {}, [], []
+        names, held = {}, []
 
-        def shard() -> pa.RecordBatch:
-            ends = np.cumsum([0, *[t.piece[-1] + 1 if len(t.piece) else 0 for t in held]])
-            whole = Text(np.concatenate([t.codes for t in held]), np.concatenate([t.piece + e for t, e in zip(held, ends)]),
-                         np.concatenate([t.lang for t in held]), names)
-            size = np.sum([np.pad(s, (0, len(names) - len(s))) for s in sizes], axis=0)
+        def shard(parts: list[tuple[Text, np.ndarray]]) -> pa.RecordBatch:
+            texts = [text for text, _ in parts]
+            ends = np.cumsum([0, *[t.piece[-1] + 1 if len(t.piece) else 0 for t in texts]])
+            whole = Text(np.concatenate([t.codes for t in texts]), np.concatenate([t.piece + e for t, e in zip(texts, ends)]),
+                         np.concatenate([t.lang for t in texts]), names)
+            size = np.sum([np.pad(s, (0, len(names) - len(s))) for _, s in parts], axis=0)
+            parts.clear()
             key, *more = function(whole, names, size)
             return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *map(pa.array, more)], names=[f.split()[0] for f in fields.split(", ")])
 
+        count = lambda: sum(len(text.codes) for text, _ in held)
         for batch in batches:
             for _, _, text, size in _parts(batch, names):
-                held.append(text)
-                sizes.append(size)
-                if sum(len(t.codes) for t in held) >= SHARD:
-                    yield shard()
-                    held, sizes = [], []
+                held.append((text, size))
+                if count() >= 2 * SHARD:  # cut in two, so that no small rest is left at the end: its share would be a single occurrence
+                    half = int(np.searchsorted(np.cumsum([len(t.codes) for t, _ in held]), SHARD)) + 1
+                    first, held = held[:half], held[half:]
+                    yield shard(first)
         if held:
-            yield shard()
+            yield shard(held)
 
     return docs.mapInArrow(run, fields)
 
