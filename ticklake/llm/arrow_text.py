@@ -1,12 +1,13 @@
 """Whole text columns as arrays: words, shingles and hashes without one Python object per word.
 
-Text arrives in Arrow batches. Its UTF-8 bytes are handled in blocks of about a
-megabyte, so memory does not follow the batch size; a text longer than a block
-makes a block of its own. Null texts count as empty.
+Text arrives in Arrow batches. They are handled in slices of a few megabytes and
+their UTF-8 bytes in still smaller blocks, so memory does not follow the batch
+size; a text longer than a block makes a block of its own. Null texts count as empty.
 """
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+SLICE_BYTES = 4 << 20
 
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32
@@ -34,11 +36,28 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def give_back() -> None:
+    """Returns freed memory to the system. Python workers live on through many stages and would keep the most that any took."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
+def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows of about ``size`` bytes on average."""
+    step = max(1, int(len(batch) * size / max(batch.get_total_buffer_size(), 1)))
+    for i in range(0, len(batch), step):
+        yield batch.slice(i, step)
+
+
 def annotate(df: DataFrame, text: str | list[str], keep: list[str], fields: list[T.StructField],
              function: Callable[..., list]) -> DataFrame:
     """The columns ``keep`` of ``df`` and, per row, what ``function`` makes of its column or columns ``text``.
 
-    ``function`` takes one batch's columns and returns an array of the same
+    ``function`` takes the columns of some rows and returns an array of the same
     length for each of ``fields``. Columns of ``df`` that are neither kept nor
     used never reach Python, so their names cannot clash with the new ones.
     """
@@ -49,8 +68,10 @@ def annotate(df: DataFrame, text: str | list[str], keep: list[str], fields: list
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [pa.array(x) if isinstance(x, np.ndarray) else x for x in function(*(batch.column(i) for i in at))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:n], *made], names=schema.names)
+            for own in slices(batch):
+                made = [pa.array(x) if isinstance(x, np.ndarray) else x for x in function(*(own.column(i) for i in at))]
+                yield pa.RecordBatch.from_arrays([*own.columns[:n], *made], names=schema.names)
+            give_back()
 
     return df.select(*[F.col(quoted(c)) for c in names]).mapInArrow(run, schema)
 

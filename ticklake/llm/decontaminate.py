@@ -21,7 +21,7 @@ from ticklake.llm.arrow_text import ALNUM, annotate, blocks, quoted, word_codes,
 from ticklake.llm.fm_index import FmIndex
 
 WINDOW = 10
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 PART_BYTES = 4 << 20
 RANGES = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 

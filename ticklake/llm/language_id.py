@@ -153,10 +153,11 @@ def document_frequencies(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
 
     def count(batches):
         total, rows = np.zeros(SIZE, np.int64), 0
-        for batch in batches:
-            for own in batch.column(0).to_pylist():
+        for part in (part for batch in batches for part in slices(batch)):
+            for own in part.column(0).to_pylist():
                 total[ngrams(own or "")[0]] += 1
                 rows += 1
+        give_back()
         yield pa.RecordBatch.from_arrays([pa.array([*range(SIZE), -1]), pa.array([*total, rows])], names=["place", "n"])
 
     counts = docs.select(text).mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n")).collect()  # SIZE rows
