@@ -2,18 +2,18 @@
 
 A phrase with ``least`` occurrences in all texts has its proportional share of
 them in at least one shard of the texts. So every task first mines its own
-shards completely at that lowered count, from short phrases to long ones. What
-is frequent in any shard is then counted exactly over all texts. Longer phrases
-are mined after pairs of words: each pair inside a frequent phrase is frequent.
+shards completely at a count lowered below that share, from short phrases to long ones.
+What is frequent in the shards is then counted exactly over all texts. Longer
+phrases are mined after pairs of words: each pair inside a frequent phrase is frequent.
 
 The phrases to count are handed to the tasks as a filter of fixed size, which may let others pass but
-loses none. From about ``least`` shards on, a shard's share is a single
-occurrence. Then all pairs of words are counted, and those that are frequent keep the longer phrases few.
+loses none. From about ``least / 2`` shards on, a shard reports single occurrences. The
+shuffle then holds all pairs of words, and those that are frequent keep the longer phrases few.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.llm.arrow_text import added_up, blocks, cut_out, mixed, shingle_codes, word_codes, words
+from ticklake.llm.arrow_text import added_up, blocks, cut_out, give_back, mixed, shingle_codes, slices, word_codes, words
 from ticklake.llm.components import written
 
 WORDS = np.ones(256, dtype=bool)
@@ -33,6 +33,8 @@ LONGEST = 5
 #: Words that a shard holds at least if its task has so many (it holds less than twice as many), and phrases that a task holds before it gives them out.
 SHARD = 3_000_000
 PHRASES = 1 << 20
+#: Bytes of text whose phrases are counted at once.
+COUNTED = 1 << 21
 #: The filter of phrases has this many bits (as a power of two), packed in blocks.
 FILTER, BLOCK = 26, 20
 
@@ -91,7 +93,7 @@ def _packed(keys: DataFrame) -> np.ndarray:
 def _parts(batch: pa.RecordBatch, names: dict) -> Iterator[tuple]:
     """A batch's texts block by block: bytes, words, their ``Text``, and the bytes of each language (numbered by ``names``)."""
     lang = np.array([names.setdefault(x, len(names)) for x in batch["lang"].to_pylist()], np.int64)
-    for block in blocks(batch["text"]):
+    for block in blocks(batch["text"], COUNTED):
         found = words(block, WORDS)
         own = lang[block.first:block.first + block.rows]
         size = np.bincount(own, np.diff(block.offsets), len(names)).astype(np.int64)
@@ -99,64 +101,52 @@ def _parts(batch: pa.RecordBatch, names: dict) -> Iterator[tuple]:
         yield block.data, found, Text(word_codes(block, found), piece.astype(np.int32), own[found.row].astype(np.int32), names), size
 
 
-def _by_shard(docs: DataFrame, function: Callable[[Text, dict, np.ndarray], tuple], fields: str) -> DataFrame:
-    """Rows of ``key`` and whatever else ``function`` returns for each shard, its languages and their bytes in it."""
+def _likely(docs: DataFrame, least: int, lengths: range, pairs: np.ndarray | None = None) -> np.ndarray:
+    """A filter for all phrases of these lengths that may have ``least`` occurrences.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, held = {}, []
-
-        def shard(parts: list[tuple[Text, np.ndarray]]) -> pa.RecordBatch:
-            texts = [text for text, _ in parts]
-            ends = np.cumsum([0, *[t.piece[-1] + 1 if len(t.piece) else 0 for t in texts]])
-            whole = Text(np.concatenate([t.codes for t in texts]), np.concatenate([t.piece + e for t, e in zip(texts, ends)]),
-                         np.concatenate([t.lang for t in texts]), names)
-            size = np.sum([np.pad(s, (0, len(names) - len(s))) for _, s in parts], axis=0)
-            parts.clear()
-            key, *more = function(whole, names, size)
-            return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *map(pa.array, more)], names=[f.split()[0] for f in fields.split(", ")])
-
-        count = lambda: sum(len(text.codes) for text, _ in held)
-        for batch in batches:
-            for _, _, text, size in _parts(batch, names):
-                held.append((text, size))
-                if count() >= 2 * SHARD:  # cut in two, so that no small rest is left at the end: its share would be a single occurrence
-                    half = int(np.searchsorted(np.cumsum([len(t.codes) for t, _ in held]), SHARD)) + 1
-                    first, held = held[:half], held[half:]
-                    yield shard(first)
-        if held:
-            yield shard(held)
-
-    return docs.mapInArrow(run, fields)
-
-
-def _likely(docs: DataFrame, least: int, lengths: range, passed: np.ndarray | None = None) -> np.ndarray:
-    """A filter for the phrases that are frequent in any shard, by the shard's share of the language's bytes."""
+    Each shard reports what occurs there at least half as often as its share of the language's bytes asks for. Whatever a
+    shard keeps to itself lies below that, in all shards together below ``least / 2``. So a phrase is out if
+    its reported counts do not exceed those bounds by the other half.
+    """
     bytes_in = dict(docs.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect())
 
-    def mine(text: Text, names: dict, size: np.ndarray) -> tuple:
-        support = np.array([-(-least * int(s) // max(bytes_in[x], 1)) for x, s in zip(names, size)])
-        at, out = _inner(text, passed), []
+    def mined(parts: list[tuple[Text, np.ndarray]], names: dict) -> pa.RecordBatch:
+        texts = [text for text, _ in parts]
+        ends = np.cumsum([0, *[t.piece[-1] + 1 if len(t.piece) else 0 for t in texts]])
+        text = Text(np.concatenate([t.codes for t in texts]), np.concatenate([t.piece + e for t, e in zip(texts, ends)]),
+                    np.concatenate([t.lang for t in texts]), names)
+        size = np.sum([np.pad(s, (0, len(names) - len(s))) for _, s in parts], axis=0)
+        parts.clear()
+        support = np.array([-(-least * int(s) // (2 * max(bytes_in[x], 1))) for x, s in zip(names, size)])
+        at, out = _inner(text, pairs), []
         for n in lengths:
             at, keys = text.phrases(n, at)
-            found, where, times = np.unique(keys, return_inverse=True, return_counts=True)
-            often = times[where] >= support[text.lang[at]]
-            out.append(found[np.unique(where[often])])
-            at = at[often]
+            found, first, where, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+            bound = support[text.lang[at[first]]]
+            often = times >= bound
+            out.append((found[often].view(np.int64), (times - bound + 1)[often]))
+            at = at[often[where]]
             if n > 1:  # the next length needs this one at both ends
                 at = at[np.isin(at + 1, at, assume_unique=True)]
-        return (np.concatenate(out),)
-
-    return _packed(_by_shard(docs, mine, "key long"))
-
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["key", "above"])
 
-def _counted(docs: DataFrame, likely: np.ndarray, lengths: range) -> DataFrame:
-    """``key`` and exact number ``n`` of the phrases that pass the filter."""
-
-    def count(text: Text, names: dict, size: np.ndarray) -> tuple:
-        keys = np.concatenate([text.phrases(n)[1] for n in lengths])
-        return np.unique(keys[_passes(likely, keys)], return_counts=True)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, held, size = {}, [], 0
+        for part in (part for batch in batches for part in slices(batch)):
+            for _, _, text, own in _parts(part, names):
+                held.append((text, own))
+                size += len(text.codes)
+                if size >= 2 * SHARD:  # cut in two, so that no small rest is left at the end: its share would be a single occurrence
+                    half = int(np.searchsorted(np.cumsum([len(t.codes) for t, _ in held]), SHARD)) + 1
+                    first, held = held[:half], held[half:]
+                    size = sum(len(t.codes) for t, _ in held)
+                    yield mined(first, names)
+        if held:
+            yield mined(held, names)
+        give_back()
 
-    return _by_shard(docs, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    reported = docs.mapInArrow(run, "key long, above long").groupBy("key").agg(F.sum("above").alias("above"))
+    return _packed(reported.where(2 * F.col("above") >= least))
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
@@ -164,8 +154,7 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
 
     An empty phrase stands for the number of all words of the language. ``docs`` has ``lang`` and ``text`` without nulls.
     """
-    short = _likely(docs, least, range(1, 3))
-    pairs = _packed(_counted(docs, short, range(1, 3)).where(F.col("n") >= least))
+    pairs = _likely(docs, least, range(1, 3))
     long = _likely(docs, least, range(3, LONGEST + 1), pairs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,8 +163,8 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
         def out(part: tuple) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(list(names), pa.string()).take(part[3]), part[2], pa.array(part[1])], names=["lang", "phrase", "n"])
 
-        for batch in batches:
-            for data, found, text, _ in _parts(batch, names):
+        for part in (part for batch in batches for part in slices(batch)):
+            for data, found, text, _ in _parts(part, names):
                 if not len(found.start):
                     continue
                 size = found.end - found.start + 1  # each word and a space
@@ -198,6 +187,7 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
                     held = []
         if held:
             yield out(added_up(held, 1))
+        give_back()
 
     return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(
         (F.col("n") >= least) | (F.col("phrase") == ""))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticklake.llm.arrow_text import annotate, shingle_codes
+from ticklake.llm.arrow_text import annotate, give_back, shingle_codes, slices
 
 SIZE = 1 << 15
 PER_LANGUAGE = 500
