@@ -33,6 +33,8 @@ LONGEST = 5
 #: Words that a shard holds at least if its task has so many (it holds less than twice as many), and phrases that a task holds before it gives them out.
 SHARD = 3_000_000
 PHRASES = 1 << 20
+#: Phrases whose keys are worked out at once.
+STEP = 1 << 19
 #: Bytes of text whose phrases are counted at once.
 COUNTED = 1 << 21
 #: The filter of phrases has this many bits (as a power of two), packed in blocks.
@@ -52,7 +54,12 @@ class Text:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         whole = self.piece[n - 1:] == self.piece[:len(self.piece) - n + 1]
         at = np.flatnonzero(whole) if at is None else at[at < len(whole)][whole[at[at < len(whole)]]]
-        return at, mixed(shingle_codes(self.codes, n)[at] + mixed(self.salt + np.uint64(n))[self.lang[at]])
+        keys, salt = np.empty(len(at), np.uint64), mixed(self.salt + np.uint64(n))
+        for i in range(0, len(at), STEP):
+            own = at[i:i + STEP]
+            codes = shingle_codes(self.codes[own[0]:own[-1] + n], n)
+            keys[i:i + STEP] = mixed(codes[own - own[0]] + salt[self.lang[own]])
+        return at, keys
 
 
 def _inner(text: Text, passed: np.ndarray | None) -> np.ndarray | None:
@@ -64,6 +71,15 @@ def _inner(text: Text, passed: np.ndarray | None) -> np.ndarray | None:
     return at[np.isin(at + 1, at, assume_unique=True)]
 
 
+def _among(keys: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Which keys are in the sorted array ``found``."""
+    out = np.zeros(len(keys), bool)
+    for i in range(0, len(keys) if len(found) else 0, STEP):
+        own = keys[i:i + STEP]
+        out[i:i + STEP] = found[np.minimum(np.searchsorted(found, own), len(found) - 1)] == own
+    return out
+
+
 def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     at = keys >> np.uint64(64 - FILTER)
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -121,11 +137,14 @@ def _likely(docs: DataFrame, least: int, lengths: range, pairs: np.ndarray | Non
         at, out = _inner(text, pairs), []
         for n in lengths:
             at, keys = text.phrases(n, at)
-            found, first, where, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-            bound = support[text.lang[at[first]]]
-            often = times >= bound
-            out.append((found[often].view(np.int64), (times - bound + 1)[often]))
-            at = at[often[where]]
+            often = np.zeros(len(at), bool)
+            for lang, bound in enumerate(support):  # one language after the other, to hold less at once
+                own = keys[text.lang[at] == lang]
+                found, times = np.unique(own, return_counts=True)
+                found, times = found[times >= bound], times[times >= bound]
+                out.append((found.view(np.int64), times - bound + 1))
+                often[text.lang[at] == lang] = _among(own, found)
+            at = at[often]
             if n > 1:  # the next length needs this one at both ends
                 at = at[np.isin(at + 1, at, assume_unique=True)]
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["key", "above"])
