@@ -29,6 +29,8 @@ QUERIES = {
     "time_bars": tq.time_bars,
     "volume_bars": tq.volume_bars,
     "dollar_bars": tq.dollar_bars,
+    "lee_ready_sign": tq.lee_ready_sign,
+    "spread_cost_report": tq.spread_cost_report,
     "describe": tq.describe,
     "ticks_per_day": tq.ticks_per_day,
     "reduction_ratio": tq.reduction_ratio,

@@ -7,7 +7,7 @@ plainly (approximate quantiles, random samples, written tables) have none.
 
 from __future__ import annotations
 
-from ticklake.plans import bar_sql, episode_sql, tick_sql
+from ticklake.plans import bar_sql, episode_sql, quote_sql, tick_sql
 
 
 def oracle_queries() -> dict[str, str]:
@@ -31,6 +31,8 @@ def oracle_queries() -> dict[str, str]:
         "time_bars": tick_sql.TIME_BARS,
         "volume_bars": tick_sql.VOLUME_BARS,
         "dollar_bars": tick_sql.DOLLAR_BARS,
+        "lee_ready_sign": quote_sql.LEE_READY_SIGN,
+        "spread_cost_report": quote_sql.SPREAD_COST_REPORT,
         "describe": tick_sql.DESCRIBE,
         "ticks_per_day": tick_sql.TICKS_PER_DAY,
         "reduction_ratio": tick_sql.REDUCTION_RATIO,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ticklake.operators import bars as B
 from ticklake.operators import profile as P
+from ticklake.operators import quotes as Q
 from ticklake.operators import threshold_bars as TB
 from ticklake.operators import ticks as T
 from ticklake.operators.numbering import tick_numbers
@@ -111,3 +112,17 @@ def ticks_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def reduction_ratio(spark: SparkSession, data_dir: str, bar_size: int = 100) -> DataFrame:
     """Ticks per 100-tick bar series, per symbol."""
     return P.reduction_ratio(T.valid_ticks(raw_ticks(spark, data_dir)), bar_size)
+
+
+def _signed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.signed_ticks(raw_ticks(spark, data_dir), table(spark, data_dir, "quotes"))
+
+
+def lee_ready_sign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each trade was bought or sold, by the quote before it or else by the last change of price."""
+    return _signed(spark, data_dir).drop("bid", "ask")
+
+
+def spread_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quoted and effective spreads per symbol and day: what trading costs next to the flat rate of the replay."""
+    return Q.spread_costs(_signed(spark, data_dir))
