@@ -150,6 +150,11 @@ def valid_ticks(raw: DataFrame, by: list[str] | None = None, chunk_us: int = CHU
     return distinct_ticks(parse_ticks(raw, chunk_us), by)
 
 
+def in_slices(ticks: DataFrame) -> DataFrame:
+    """Stored ticks (already validated and distinct) in the partitioning that numbering and bars expect."""
+    return ticks.withColumn("chunk", F.floor(F.col("time_us") / F.lit(CHUNK_US))).repartition("symbol", "trade_date", "chunk")
+
+
 NORMALIZED_COLUMNS = [
     "symbol",
     "trade_date",

@@ -97,19 +97,13 @@ def prepare(spark: SparkSession, raw: DataFrame, out_dir: str, bar_size: int = 1
     """Tick files to validated ticks, tick bars, features and state vectors, all written."""
     report = ingest_ticks(spark, raw, out_dir)
     ticks = read_partitioned(spark, f"{out_dir}/ticks", report.pop("_schema"))
-    bars = B.tick_bars(_bars_from_store(ticks), bar_size).select(*JOB_BAR_COLUMNS)
+    bars = B.tick_bars(T.in_slices(ticks), bar_size).select(*JOB_BAR_COLUMNS)
     schema = write_partitioned(bars, f"{out_dir}/bars", ["symbol"])
     report["bars"] = _count(spark, f"{out_dir}/bars", schema)
     report.update(training_tables(spark, read_partitioned(spark, f"{out_dir}/bars", schema), out_dir, warmup))
     return report
 
 
-def _bars_from_store(ticks: DataFrame) -> DataFrame:
-    """Stored ticks (already validated and distinct) in the partitioning the bar operators expect."""
-    t = ticks.withColumn("chunk", F.floor(F.col("time_us") / F.lit(T.CHUNK_US)))
-    return t.repartition("symbol", "trade_date", "chunk")
-
-
 def backtest(spark: SparkSession, episodes: DataFrame, actions: DataFrame, bars: DataFrame, out_dir: str,
              cfg: R.ReplayConfig = R.ReplayConfig()) -> dict:
     """Replay of logged actions: step rows, trade ledger, episode statistics and per-symbol summary."""
