@@ -304,6 +304,19 @@ def apply_action(states: DataFrame, cfg: ReplayConfig = ReplayConfig()) -> DataF
     ).withColumn("value", F.col("new_cash") + F.col("new_position") * p)
 
 
+def before_action(replayed: DataFrame, cfg: ReplayConfig = ReplayConfig()) -> DataFrame:
+    """Step rows with the account as the step before left it: ``position, cash, entry_price, steps_in_position``.
+
+    ``unrealized_return`` values it at the step's close (sign by side, 0 when flat).
+    """
+    w = Window.partitionBy("episode_id").orderBy("step")
+    start = {"position": 0, "cash": cfg.initial_cash, "entry_price": None, "steps_in_position": 0}
+    s = positions(replayed)
+    s = s.withColumns({c: F.lag(c, 1, first).over(w) for c, first in start.items()})
+    gain = (F.col("close") - F.col("entry_price")) / F.col("entry_price") * F.signum(F.col("position"))
+    return s.withColumn("unrealized_return", F.when((F.col("position") != 0) & (F.col("entry_price") != 0), gain).otherwise(F.lit(0.0)))
+
+
 def observation(replayed: DataFrame, states: DataFrame, cfg: ReplayConfig = ReplayConfig()) -> DataFrame:
     """What the policy sees when it chooses a step's action: market state, then position information.
 
@@ -311,21 +324,31 @@ def observation(replayed: DataFrame, states: DataFrame, cfg: ReplayConfig = Repl
     (sign by side), steps_in_position/100]``, joined on ``(symbol, bar_idx)``. The
     position, cash, entry price and holding time are those before the action, valued at the bar's close.
     """
-    w = Window.partitionBy("episode_id").orderBy("step")
-    s = positions(replayed)
-    before = {"position": 0, "cash": cfg.initial_cash, "entry_price": None, "steps_in_position": 0}
-    s = s.withColumns({c: F.lag(c, 1, first).over(w) for c, first in before.items()})
-    gain = (F.col("close") - F.col("entry_price")) / F.col("entry_price") * F.signum(F.col("position"))
     extra = F.array(
         (F.col("position") / F.lit(float(max(cfg.max_position, 1)))).cast("double"),
         (F.col("cash") / F.lit(cfg.initial_cash) - 1.0).cast("double"),
-        F.when((F.col("position") != 0) & (F.col("entry_price") != 0), gain).otherwise(F.lit(0.0)),
+        F.col("unrealized_return"),
         (F.col("steps_in_position") / 100.0).cast("double"),
     )
-    joined = s.join(states.select("symbol", "bar_idx", "state"), ["symbol", "bar_idx"])
+    joined = before_action(replayed, cfg).join(states.select("symbol", "bar_idx", "state"), ["symbol", "bar_idx"])
     return joined.select("episode_id", "step", "symbol", "bar_idx", F.concat("state", extra).alias("observation"))
 
 
+def policy_steps(replayed: DataFrame, states: DataFrame, bounds: DataFrame, cfg: ReplayConfig = ReplayConfig()) -> DataFrame:
+    """Every step as the policy met it: state and account before it acted, then action, reward and, on the last step, how the episode ended.
+
+    ``state`` is null on bars that ``states`` lacks (the warm-up); ``bounds`` come from ``episode_bounds``.
+    """
+    steps = before_action(replayed, cfg).join(states.select("symbol", "bar_idx", "state"), ["symbol", "bar_idx"], "left")
+    steps = steps.join(bounds.select("episode_id", "n_steps", "truncated", "terminated"), "episode_id")
+    last = F.col("step") == F.col("n_steps") - 1
+    return steps.select(
+        "episode_id", "step", "bar_idx", "state", F.col("position").cast("int").alias("position"),
+        (F.col("cash") / F.lit(cfg.initial_cash) - 1).alias("cash_ratio"), "unrealized_return",
+        (F.col("steps_in_position") / 100).alias("holding"), "action", "reward",
+        (last & F.col("truncated")).alias("truncated"), (last & F.col("terminated")).alias("terminated"))
+
+
 def risk_adjusted_reward(replayed: DataFrame, vol_window: int = 20, vol_coef: float = 0.1,
                          dd_coef: float = 0.1) -> DataFrame:
     """Reward with a volatility and a drawdown penalty, as the design sketches it.

@@ -16,6 +16,7 @@ from ticklake.operators import micro as M
 from ticklake.operators import normalize as N
 from ticklake.operators import price as PR
 from ticklake.operators import profile as P
+from ticklake.operators import signals as SG
 from ticklake.operators import technical as TE
 from ticklake.operators import volume as V
 from ticklake.schema import DEFAULT_STATE_COLUMNS
@@ -254,6 +255,18 @@ def feature_drift(spark: SparkSession, data_dir: str, fitted_before: str = "2026
     return N.feature_drift(features, DEFAULT_STATE_COLUMNS, fitted_before)
 
 
+def feature_signal_strength(spark: SparkSession, data_dir: str, warmup: int = 100) -> DataFrame:
+    """How well each state feature foretells the returns over the next 1, 5, 20 and 100 bars."""
+    from ticklake.session import scratch_path
+
+    every = bars(spark, data_dir)
+    kept = FT.warmup_skip(every.select(*KEY), warmup)
+    path = scratch_path(spark, "signals")
+    FT.all_features(every).join(kept, KEY, "left_semi").join(SG.future_returns(every), KEY).select(
+        "symbol", *DEFAULT_STATE_COLUMNS, *[f"future_{h}" for h in (1, 5, 20, 100)]).write.parquet(path)
+    return SG.feature_signals(spark.read.parquet(path), DEFAULT_STATE_COLUMNS)
+
+
 def training_state(features: DataFrame, warmup: int = 100, columns=DEFAULT_STATE_COLUMNS) -> DataFrame:
     """State vectors of the default 27 feature columns after warm-up."""
     return N.state_vector(FT.warmup_skip(features, warmup), list(columns))

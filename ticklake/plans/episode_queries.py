@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticklake.operators import features as FT
 from ticklake.operators import replay as R
+from ticklake.operators.agents import random_agents
+from ticklake.plans.bar_queries import training_state
 from ticklake.schema import BUY, SELL
+from ticklake.session import scratch_path
 from ticklake.sources.tables import table
 
 
@@ -151,3 +155,18 @@ def scaled_state_observation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     states = state_vector(spark, data_dir, ["bar_return", "range", "volume_mean", "vwap"], warmup=0)
     return R.observation(replayed(spark, data_dir), states)
+
+
+def random_agent_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each episode's reward next to what random agents earn on the same bars."""
+    return random_agents(replayed(spark, data_dir))
+
+
+def policy_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log of every replayed step with the full observation before the action, written as a table."""
+    episodes, actions, closes = _inputs(spark, data_dir)
+    states = training_state(FT.all_features(table(spark, data_dir, "bar_archive")))
+    log = R.policy_steps(R.replay(episodes, actions, closes), states, R.episode_bounds(episodes, closes))
+    path = scratch_path(spark, "policy-steps")
+    log.write.parquet(path)
+    return spark.read.parquet(path)
