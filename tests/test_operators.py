@@ -119,6 +119,13 @@ def test_blocked_features_equal_single_block(spark, odd_dir):
     assert_frames_match(got[want.columns], want, key=["symbol", "bar_idx"], rtol=1e-9)
 
 
+def test_features_with_missing_bars_do_not_depend_on_blocks(spark, odd_dir):
+    bars = table(spark, odd_dir, "bar_archive").where(F.xxhash64("symbol", "bar_idx") % 3 != 0)
+    got = FT.all_features(bars, FT.FeatureConfig(block=512)).toPandas()
+    want = FT.all_features(bars).toPandas()
+    assert_frames_match(got[want.columns], want, key=["symbol", "bar_idx"], rtol=1e-9)
+
+
 def test_filter_symbol_ignores_padding(spark):
     rows = [("20260302", c, "090000000000", "01", 100.0, 100, f"{i:010d}")
             for i, c in enumerate(["1301 ", "1301", "\t1301\r\n", " 1301", "7203 "])]

@@ -6,7 +6,7 @@ a hot symbol can hold a large share of all bars. Bars are therefore split into
 blocks of ``block`` consecutive ``bar_idx`` values and windowed over
 ``(symbol, _blk)``. Each block also receives the last ``halo`` bars of the
 block before it (flagged ``_halo``), so every window of up to ``halo - 1``
-preceding bars is complete for the block's own rows. The halo copies cost
+preceding bars is complete for the block's own rows, also where some bar numbers are missing. The halo copies cost
 ``halo / block`` extra rows.
 
 Two features look back without bound and get an exact carry across blocks:
@@ -36,7 +36,13 @@ from pyspark.sql.types import DoubleType, IntegralType, LongType, StructField, S
 KEY = "symbol"
 ORDER = "bar_idx"
 BLOCK = 1 << 16
-HALO = 128
+#: Bar numbers a block shares with the next. Features need 101 bars, so up to nine tenths of these may be missing.
+HALO = 1024
+
+
+def shared(block: int, halo: int) -> int:
+    """The bar numbers shared with the next block: ``halo``, but at most half a block."""
+    return min(halo, block // 2)
 
 
 def block_bars(bars: DataFrame, block: int = BLOCK, halo: int = HALO) -> DataFrame:
@@ -45,8 +51,7 @@ def block_bars(bars: DataFrame, block: int = BLOCK, halo: int = HALO) -> DataFra
     Repeated rows of a bar table are exact copies, so ``distinct()`` over the
     projected columns removes them inside the same exchange.
     """
-    if halo >= block:
-        raise ValueError("halo must be smaller than block")
+    halo = shared(block, halo)
     own_blk = F.floor(F.col(ORDER) / F.lit(block))
     in_tail = (F.col(ORDER) % F.lit(block)) >= F.lit(block - halo)
     shifts = F.when(in_tail, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
@@ -130,13 +135,14 @@ def carry_forward(fr: DataFrame, raw: str, out: str, block: int = BLOCK, halo: i
     fill there, whichever bars are missing, and hands it on (its last fill if it
     ends earlier). The handed values form a table of one row per block.
     """
+    halo = shared(block, halo)
     first = F.row_number().over(spec()) == 1
     nonzero = F.when(~first & (F.col(raw) != 0), F.col(raw))
     fr = fr.withColumn("_ff", F.last(nonzero, ignorenulls=True).over(spec().rowsBetween(Window.unboundedPreceding, 0)))
     anchor = (F.col("_blk") + 1) * F.lit(block) - F.lit(halo)
-    shared = F.when(F.col(ORDER) >= anchor, F.col(ORDER))
+    at_end = F.when(F.col(ORDER) >= anchor, F.col(ORDER))
     ends = fr.where(~F.col("_halo")).groupBy(KEY, "_blk").agg(
-        F.when(F.count(shared) > 0, F.min_by("_ff", shared)).otherwise(F.max_by("_ff", ORDER)).alias("_end"))
+        F.when(F.count(at_end) > 0, F.min_by("_ff", at_end)).otherwise(F.max_by("_ff", ORDER)).alias("_end"))
     before = Window.partitionBy(KEY).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carries = ends.select(KEY, "_blk", F.last("_end", ignorenulls=True).over(before).alias("_carry"))
     out_col = F.coalesce(F.col("_ff"), F.col("_carry"), F.lit(0)).cast(fr.schema[raw].dataType)
