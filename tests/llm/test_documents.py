@@ -195,6 +195,17 @@ def test_totals_follow_changes_and_ignore_repeated_commits(spark, tmp_path):
     assert [tuple(r) for r in token_counts.totals(spark, store).collect()] == [("a", "en", "v1", 1, 12)]
 
 
+def test_token_totals_ignore_attempts_cut_short(spark, tmp_path):
+    store, schema = str(tmp_path / "totals"), "source string, lang string, tokenizer string, was long, now long"
+    assert token_counts.totals(spark, store).collect() == []
+    changes = spark.createDataFrame([("a", "en", "v1", None, 10), ("b", "en", "v1", None, 5)], schema)
+    token_counts.commit(changes, store, "1")
+    half = spark.createDataFrame([("a", "en", "v1", 1, 10)], "source string, lang string, tokenizer string, n_docs long, n_tokens long")
+    half.write.parquet(f"{store}/batch=1/attempt=0")  # made up: written in part, never marked
+    half.write.parquet(f"{store}/batch=2/attempt=0")
+    assert {tuple(r) for r in token_counts.totals(spark, store).collect()} == {("a", "en", "v1", 1, 10), ("b", "en", "v1", 1, 5)}
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_pipeline_stages_take_odd_and_empty_tables(spark, odd_docs, told, tmp_path, empty):
     spark.createDataFrame([(1, " ".join(told[5][1].split()[:20]))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

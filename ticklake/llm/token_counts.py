@@ -7,7 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.sources.store import file_system
+
 KEYS = ["source", "lang", "tokenizer"]
+#: The mark of a whole attempt; readers of Parquet folders skip names that begin like this.
+WHOLE = "_whole"
 
 
 def commit(changes: DataFrame, store: str, batch: str) -> None:
@@ -15,21 +19,28 @@ def commit(changes: DataFrame, store: str, batch: str) -> None:
 
     ``changes`` has the ``KEYS``, ``was`` (tokens counted before, null for a new
     document) and ``now`` (null for a deleted one); a revised count has both. Only
-    their sums by key are stored, under a name of their own for each attempt.
+    their sums by key are stored, under a name of their own for each attempt. An attempt is marked once it is whole.
     """
     gone, here = F.col("was").isNotNull().cast("long"), F.col("now").isNotNull().cast("long")
     deltas = changes.groupBy(*KEYS).agg(
         F.sum(here - gone).alias("n_docs"), F.sum(F.coalesce("now", F.lit(0)) - F.coalesce("was", F.lit(0))).cast("long").alias("n_tokens"))
-    deltas.write.parquet(f"{store}/batch={batch}/attempt={uuid.uuid4().hex}")
+    path = f"{store}/batch={batch}/attempt={uuid.uuid4().hex}"
+    deltas.write.parquet(path)
+    files, mark = file_system(changes.sparkSession, f"{path}/{WHOLE}")
+    files.create(mark).close()
 
 
 def totals(spark: SparkSession, store: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version over all batches, one attempt of each.
+    """Documents and tokens by source, language and tokenizer version over all batches, one whole attempt of each.
 
-    Null keys are a group of their own; groups without documents and tokens are left out.
+    Attempts cut short are ignored. Null keys are a group of their own; groups without documents and tokens are
+    left out, and a store without batches has none.
     """
-    schema = ("source string, lang string, tokenizer string, n_docs long, n_tokens long, batch string, attempt string")
-    deltas = spark.read.schema(schema).parquet(store)
-    chosen = deltas.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return deltas.join(chosen, ["batch", "attempt"]).groupBy(*KEYS).agg(
-        F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")).where("n_docs != 0 or n_tokens != 0")
+    schema = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
+    files, marks = file_system(spark, f"{store}/batch=*/attempt=*/{WHOLE}")
+    chosen = {}
+    for found in files.globStatus(marks) or []:
+        path = found.getPath().getParent()
+        chosen[path.getParent().getName()] = min(path.toString(), chosen.get(path.getParent().getName(), path.toString()))
+    deltas = spark.read.schema(schema).parquet(*chosen.values()) if chosen else spark.createDataFrame([], schema)
+    return deltas.groupBy(*KEYS).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")).where("n_docs != 0 or n_tokens != 0")
