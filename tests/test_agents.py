@@ -89,3 +89,13 @@ def test_policy_log_shows_the_account_before_the_action(spark, sf_small):
     assert log["state"].isna().equals(log["bar_idx"] < 100) and {len(s) for s in known} == {len(DEFAULT_STATE_COLUMNS)}
     states = bq.training_state(bq.all_features(spark, sf_small)).select("state").limit(1).first()
     assert len(states[0]) == len(DEFAULT_STATE_COLUMNS)
+
+
+def test_each_setting_equals_its_own_replay(spark, sf_small):
+    grid = eq.replay_settings_grid(spark, sf_small).toPandas().set_index(["cost_bp", "max_position", "symbol"])
+    for cost, limit in ((10, 1), (20, 5), (0, 2)):
+        stats = R.episode_stats(eq.replayed(spark, sf_small, R.ReplayConfig(cost_rate=cost / 10000, max_position=limit))).toPandas()
+        for symbol, own in stats.groupby("symbol"):
+            row = grid.loc[(cost, limit, symbol)]
+            want = [len(own), own.total_reward.mean(), own.total_reward.std(ddof=0), own.final_cash.mean() - 1e6, own.num_trades.mean()]
+            assert np.allclose(row[["n_episodes", "mean_reward", "std_reward", "mean_profit", "mean_trades"]].to_numpy(float), want, atol=1e-6)

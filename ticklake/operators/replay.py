@@ -14,7 +14,7 @@ are bounded by the step limit and the blocks of episodes run in parallel.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -177,16 +177,20 @@ def _walked(steps: DataFrame, cfg: ReplayConfig, names_position: bool = False) -
     return walked.withColumns({c: F.col(c).cast("long") for c in ("steps_in_position", "trade_seq")})
 
 
+def _logged(episodes: DataFrame, actions: DataFrame, bars: DataFrame) -> DataFrame:
+    """Steps and end rows with their logged ``action`` and the unit it asks to trade (``order``)."""
+    steps = episode_slices(episodes, bars, with_end=True).join(clean_actions(actions), ["episode_id", "bar_idx"], "left")
+    action = F.when(F.col("step") < F.col("n_steps"), F.coalesce(F.col("action"), F.lit(HOLD)))
+    return steps.withColumns({"action": action, "order": F.when(action == BUY, 1.0).when(action == SELL, -1.0)})
+
+
 def replay(episodes: DataFrame, actions: DataFrame, bars: DataFrame, cfg: ReplayConfig = ReplayConfig()) -> DataFrame:
     """Step rows of every episode plus one end row (``is_end``) holding the final close.
 
     Each BUY or SELL trades one unit. The entry is the average price of the open units, and closing some realises
     their profit against it.
     """
-    steps = episode_slices(episodes, bars, with_end=True).join(clean_actions(actions), ["episode_id", "bar_idx"], "left")
-    action = F.when(F.col("step") < F.col("n_steps"), F.coalesce(F.col("action"), F.lit(HOLD)))
-    order = F.when(action == BUY, 1.0).when(action == SELL, -1.0)
-    walked = _walked(steps.withColumns({"action": action, "order": order}), cfg)
+    walked = _walked(_logged(episodes, actions, bars), cfg)
     return walked.withColumns({c: F.col(c).cast("int") for c in ("prev_position", "position")})
 
 
@@ -274,6 +278,35 @@ def evaluation_summary(stats: DataFrame) -> DataFrame:
     )
 
 
+def settings_grid(episodes: DataFrame, actions: DataFrame, bars: DataFrame, costs_bp: list[int], limits: list[int],
+                  cfg: ReplayConfig = ReplayConfig()) -> DataFrame:
+    """The evaluation of the logged actions under every trading cost (in 10,000ths of the price) and position limit.
+
+    Steps are put together once and walked once for each limit, free of cost. Costs never change what is traded, so each
+    rate takes its part of the value traded from the rewards and the final cash.
+    """
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        limit = int(pdf["limit"].iloc[0])
+        rows = _walk(replace(cfg, max_position=limit, cost_rate=0.0), names_position=False)(pdf)
+        value = (rows["quantity"].abs() * rows["close"]).fillna(0.0)
+        rows = rows.assign(value=value, step_value=value.where(~rows["is_end"], 0.0), traded=rows["quantity"] != 0)
+        found = rows.groupby(["episode_id", "symbol"], as_index=False).agg(
+            reward=("reward", "sum"), cash=("cash", "last"), value=("value", "sum"), step_value=("step_value", "sum"), trades=("traded", "sum"))
+        return found.assign(limit=limit)[["symbol", "limit", "reward", "cash", "value", "step_value", "trades"]]
+
+    steps = _logged(episodes, actions, bars).withColumn("limit", F.explode(F.array(*map(F.lit, limits))))
+    ended = steps.groupBy(F.floor(F.col("episode_id") / TOGETHER), "limit").applyInPandas(
+        run, "symbol string, limit int, reward double, cash double, value double, step_value double, trades long")
+    ended = ended.withColumn("cost_bp", F.explode(F.array(*map(F.lit, costs_bp))))
+    reward = F.col("reward") - F.col("cost_bp") / 10000 * cfg.reward_scale * F.col("step_value")
+    profit = F.col("cash") - F.col("cost_bp") / 10000 * F.col("value") - cfg.initial_cash
+    rounded = lambda c, name: F.round(c, 8).alias(name)
+    return ended.groupBy("symbol", "cost_bp", F.col("limit").alias("max_position")).agg(
+        F.count("*").alias("n_episodes"), rounded(F.avg(reward), "mean_reward"), rounded(F.stddev_pop(reward), "std_reward"),
+        rounded(F.avg(profit), "mean_profit"), rounded(F.avg("trades"), "mean_trades"))
+
+
 def unrealized(replayed: DataFrame) -> DataFrame:
     """Unrealised profit and percent return of the open position at each step's close."""
     s = positions(replayed)

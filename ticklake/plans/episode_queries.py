@@ -170,3 +170,8 @@ def policy_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "policy-steps")
     log.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def replay_settings_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the logged policy earns under twelve pairs of trading cost and position limit."""
+    return R.settings_grid(*_inputs(spark, data_dir), costs_bp=[0, 5, 10, 20], limits=[1, 2, 5])
