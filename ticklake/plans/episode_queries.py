@@ -9,7 +9,7 @@ from ticklake.operators import features as FT
 from ticklake.operators import replay as R
 from ticklake.operators.agents import random_agents
 from ticklake.plans.bar_queries import training_state
-from ticklake.schema import BUY, SELL
+from ticklake.schema import BUY, DEFAULT_STATE_COLUMNS, SELL
 from ticklake.session import scratch_path
 from ticklake.sources.tables import table
 
@@ -165,9 +165,10 @@ def random_agent_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log of every replayed step with the full observation before the action, written as a table."""
     episodes, actions, closes = _inputs(spark, data_dir)
-    states = training_state(FT.all_features(table(spark, data_dir, "bar_archive")))
+    path, features = scratch_path(spark, "policy-steps"), scratch_path(spark, "features")
+    FT.all_features(table(spark, data_dir, "bar_archive")).select("symbol", "bar_idx", *DEFAULT_STATE_COLUMNS).write.parquet(features)
+    states = training_state(spark.read.parquet(features))  # reads them several times
     log = R.policy_steps(R.replay(episodes, actions, closes), states, R.episode_bounds(episodes, closes))
-    path = scratch_path(spark, "policy-steps")
     log.write.parquet(path)
     return spark.read.parquet(path)
 
