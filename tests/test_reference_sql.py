@@ -31,6 +31,7 @@ QUERIES = {
     "dollar_bars": tq.dollar_bars,
     "lee_ready_sign": tq.lee_ready_sign,
     "spread_cost_report": tq.spread_cost_report,
+    "market_lead_lag": tq.market_lead_lag,
     "describe": tq.describe,
     "ticks_per_day": tq.ticks_per_day,
     "reduction_ratio": tq.reduction_ratio,

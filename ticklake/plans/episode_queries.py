@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ticklake.operators import features as FT
 from ticklake.operators import replay as R
 from ticklake.operators.agents import random_agents
+from ticklake.operators.portfolio import portfolio
 from ticklake.plans.bar_queries import training_state
 from ticklake.schema import BUY, DEFAULT_STATE_COLUMNS, SELL
 from ticklake.session import scratch_path
@@ -176,3 +177,10 @@ def policy_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_settings_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the logged policy earns under twelve pairs of trading cost and position limit."""
     return R.settings_grid(*_inputs(spark, data_dir), costs_bp=[0, 5, 10, 20], limits=[1, 2, 5])
+
+
+def portfolio_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the logged policy earns on each day when the orders of all symbols draw on one cash account."""
+    bars = table(spark, data_dir, "bar_archive").select(
+        "symbol", "bar_idx", F.col("date").cast("date").alias("trade_date"), "time_start_us", "close")
+    return portfolio(bars, table(spark, data_dir, "actions"))

@@ -14,11 +14,14 @@ import json
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.functions.ranking import bar_positions
 from ticklake.operators import bars as B
 from ticklake.operators import features as FT
 from ticklake.operators import normalize as N
 from ticklake.operators import replay as R
 from ticklake.operators import ticks as T
+from ticklake.operators.day_profiles import day_profiles, recent_profiles
+from ticklake.operators.folds import fold_params, walk_forward, with_folds
 from ticklake.schema import DEFAULT_STATE_COLUMNS
 from ticklake.session import DEFAULT_CONF, scratch_path
 from ticklake.sources.store import merge_into, store_exists
@@ -93,6 +96,32 @@ def training_tables(spark: SparkSession, bars: DataFrame, out_dir: str, warmup:
             "_schema": state_schema}
 
 
+def walk_forward_tables(spark: SparkSession, bars: DataFrame, out_dir: str, warmup: int = 100, gap: int = 100,
+                        cfg: FT.FeatureConfig = FT.FeatureConfig()) -> dict:
+    """Training and test states of every month (``{out_dir}/folds``, partitioned by ``fold``), normalised on its past only, and
+    the parameters of each (``{out_dir}/fold_params``)."""
+    columns = list(DEFAULT_STATE_COLUMNS)
+    places = bar_positions(bars.select("symbol", "bar_idx").distinct()).where(F.col("pos") >= warmup)
+    kept = FT.all_features(bars, cfg).join(places.withColumn("pos", F.col("pos") - warmup), ["symbol", "bar_idx"])
+    path = f"{scratch_path(spark, 'fold-features')}/features"
+    kept.select("symbol", "bar_idx", "pos", F.col("date").cast("date").alias("trade_date"), "close",
+                *[c for c in columns if c != "close"]).write.parquet(path)
+    folded = with_folds(spark.read.parquet(path), gap)
+    params_schema = write_partitioned(fold_params(folded, columns), f"{out_dir}/fold_params", ["fold"])
+    params = read_partitioned(spark, f"{out_dir}/fold_params", params_schema)
+    schema = write_partitioned(walk_forward(folded.where("fold is not null or size(trains) > 0"), params, columns), f"{out_dir}/folds", ["fold"])
+    return {"fold_rows": _count(spark, f"{out_dir}/folds", schema), "_schema": schema}
+
+
+def profile_new_days(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+    """Adds the profiles of days that ``{out_dir}/day_profiles`` lacks; returns the whole store. Ticks of stored days aren't read."""
+    path = f"{out_dir}/day_profiles"
+    if store_exists(spark, path):
+        stored = spark.read.schema("trade_date date").parquet(path).distinct().collect()  # one row a trading day
+        raw = raw.where(~F.col("date").isin([f"{row[0]:%Y%m%d}" for row in stored]))
+    return read_partitioned(spark, path, write_partitioned(day_profiles(T.valid_ticks(raw)), path, ["trade_date"]))
+
+
 def prepare(spark: SparkSession, raw: DataFrame, out_dir: str, bar_size: int = 100, warmup: int = 100) -> dict:
     """Tick files to validated ticks, tick bars, features and state vectors, all written."""
     report = ingest_ticks(spark, raw, out_dir)
@@ -147,6 +176,17 @@ def training_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_partitioned(spark, f"{out}/state", report["_schema"]).select("symbol", "bar_idx", "close", "state")
 
 
+def walk_forward_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = scratch_path(spark, "walk-forward")
+    report = walk_forward_tables(spark, table(spark, data_dir, "bar_archive"), out)
+    return read_partitioned(spark, f"{out}/folds", report["_schema"]).select("fold", "symbol", "bar_idx", "part", "close", "state")
+
+
+def recent_days_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices and sizes of trades over each symbol's latest five days, for every day, from stored profiles of single days."""
+    return recent_profiles(profile_new_days(spark, table(spark, data_dir, "raw_ticks"), scratch_path(spark, "profiles")))
+
+
 def backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "backtest")
     bars = table(spark, data_dir, "bar_archive").select("symbol", "bar_idx", "close")
@@ -192,7 +232,7 @@ def bar_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="ticklake.plans.jobs", description=__doc__)
-    ap.add_argument("job", choices=["ingest", "bars", "prepare", "training", "backtest"])
+    ap.add_argument("job", choices=["ingest", "bars", "prepare", "training", "folds", "profiles", "backtest"])
     ap.add_argument("--ticks", help="delivered tick files (Parquet or CSV)")
     ap.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     ap.add_argument("--bars", help="bar table (Parquet)")
@@ -207,7 +247,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"ticklake-{a.job}").getOrCreate()
     for key in ("spark.sql.requireAllClusterKeysForCoPartition", "spark.sql.sources.partitionOverwriteMode"):
         spark.conf.set(key, DEFAULT_CONF[key])
-    if a.job in ("ingest", "bars", "prepare"):
+    if a.job in ("ingest", "bars", "prepare", "profiles"):
         raw = read_raw_ticks(spark, a.ticks, a.format)
         if a.n_rows is not None:
             raw = _capped(spark, raw, a.n_rows)
@@ -215,10 +255,13 @@ def main(argv: list[str] | None = None) -> None:
             raw = T.filter_symbols(raw, a.symbols).drop("symbol")
         fn = {"ingest": lambda: ingest_ticks(spark, raw, a.out),
               "bars": lambda: tick_bar_job(spark, raw, a.out, a.bar_size),
+              "profiles": lambda: {"profiles": profile_new_days(spark, raw, a.out).count()},
               "prepare": lambda: prepare(spark, raw, a.out, a.bar_size, a.warmup)}[a.job]
         report = fn()
     elif a.job == "training":
         report = training_tables(spark, spark.read.parquet(a.bars), a.out, a.warmup)
+    elif a.job == "folds":
+        report = walk_forward_tables(spark, spark.read.parquet(a.bars), a.out, a.warmup)
     else:
         report = backtest(spark, spark.read.parquet(a.episodes), spark.read.parquet(a.actions),
                           spark.read.parquet(a.bars).select("symbol", "bar_idx", "close"), a.out)

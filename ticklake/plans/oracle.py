@@ -7,7 +7,7 @@ plainly (approximate quantiles, random samples, written tables) have none.
 
 from __future__ import annotations
 
-from ticklake.plans import bar_sql, episode_sql, quote_sql, tick_sql
+from ticklake.plans import bar_sql, episode_sql, market_sql, quote_sql, tick_sql
 
 
 def oracle_queries() -> dict[str, str]:
@@ -33,6 +33,7 @@ def oracle_queries() -> dict[str, str]:
         "dollar_bars": tick_sql.DOLLAR_BARS,
         "lee_ready_sign": quote_sql.LEE_READY_SIGN,
         "spread_cost_report": quote_sql.SPREAD_COST_REPORT,
+        "market_lead_lag": market_sql.MARKET_LEAD_LAG,
         "describe": tick_sql.DESCRIBE,
         "ticks_per_day": tick_sql.TICKS_PER_DAY,
         "reduction_ratio": tick_sql.REDUCTION_RATIO,

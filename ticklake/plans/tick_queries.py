@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.operators import bars as B
+from ticklake.operators import market as MK
 from ticklake.operators import profile as P
 from ticklake.operators import quotes as Q
 from ticklake.operators import threshold_bars as TB
 from ticklake.operators import ticks as T
 from ticklake.operators.numbering import tick_numbers
+from ticklake.session import scratch_path
 from ticklake.sources.tables import table
 
 
@@ -126,3 +128,10 @@ def lee_ready_sign(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quoted and effective spreads per symbol and day: what trading costs next to the flat rate of the replay."""
     return Q.spread_costs(_signed(spark, data_dir))
+
+
+def market_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each symbol's five-minute returns follow those of the rest of the market, up to a quarter of an hour later."""
+    path = f"{scratch_path(spark, 'market')}/returns"
+    MK.slot_returns(raw_ticks(spark, data_dir)).write.parquet(path)
+    return MK.lead_lag(spark.read.parquet(path))
