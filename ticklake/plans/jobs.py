@@ -18,10 +18,12 @@ from ticklake.functions.ranking import bar_positions
 from ticklake.operators import bars as B
 from ticklake.operators import features as FT
 from ticklake.operators import normalize as N
+from ticklake.operators import policy as PL
 from ticklake.operators import replay as R
 from ticklake.operators import ticks as T
 from ticklake.operators.day_profiles import day_profiles, recent_profiles
 from ticklake.operators.folds import fold_params, walk_forward, with_folds
+from ticklake.operators.signals import future_returns
 from ticklake.schema import DEFAULT_STATE_COLUMNS
 from ticklake.session import DEFAULT_CONF, scratch_path
 from ticklake.sources.store import merge_into, store_exists
@@ -96,23 +98,43 @@ def training_tables(spark: SparkSession, bars: DataFrame, out_dir: str, warmup:
             "_schema": state_schema}
 
 
+def _kept_features(spark: SparkSession, bars: DataFrame, warmup: int, cfg: FT.FeatureConfig) -> DataFrame:
+    """The state features of all bars after warm-up, with their day, close and place (``pos``), stored for several readers."""
+    places = bar_positions(bars.select("symbol", "bar_idx").distinct()).where(F.col("pos") >= warmup)
+    kept = FT.all_features(bars, cfg).join(places.withColumn("pos", F.col("pos") - warmup), ["symbol", "bar_idx"])
+    path = f"{scratch_path(spark, 'kept-features')}/features"
+    kept.select("symbol", "bar_idx", "pos", F.col("date").cast("date").alias("trade_date"), "close", *DEFAULT_STATE_COLUMNS).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def walk_forward_tables(spark: SparkSession, bars: DataFrame, out_dir: str, warmup: int = 100, gap: int = 100,
                         cfg: FT.FeatureConfig = FT.FeatureConfig()) -> dict:
     """Training and test states of every month (``{out_dir}/folds``, partitioned by ``fold``), normalised on its past only, and
     the parameters of each (``{out_dir}/fold_params``)."""
     columns = list(DEFAULT_STATE_COLUMNS)
-    places = bar_positions(bars.select("symbol", "bar_idx").distinct()).where(F.col("pos") >= warmup)
-    kept = FT.all_features(bars, cfg).join(places.withColumn("pos", F.col("pos") - warmup), ["symbol", "bar_idx"])
-    path = f"{scratch_path(spark, 'fold-features')}/features"
-    kept.select("symbol", "bar_idx", "pos", F.col("date").cast("date").alias("trade_date"), "close",
-                *[c for c in columns if c != "close"]).write.parquet(path)
-    folded = with_folds(spark.read.parquet(path), gap)
+    folded = with_folds(_kept_features(spark, bars, warmup, cfg), gap)
     params_schema = write_partitioned(fold_params(folded, columns), f"{out_dir}/fold_params", ["fold"])
     params = read_partitioned(spark, f"{out_dir}/fold_params", params_schema)
     schema = write_partitioned(walk_forward(folded.where("fold is not null or size(trains) > 0"), params, columns), f"{out_dir}/folds", ["fold"])
     return {"fold_rows": _count(spark, f"{out_dir}/folds", schema), "_schema": schema}
 
 
+def train_policy(spark: SparkSession, bars: DataFrame, out_dir: str, learn_before: str, warmup: int = 100,
+                 cfg: FT.FeatureConfig = FT.FeatureConfig()) -> dict:
+    """Learns a policy from the bars dated before ``learn_before``, stores it in ``{out_dir}/policy`` (no row if it never
+    trades), and trades the later ones with the stored policy (``{out_dir}/trades``)."""
+    columns = list(DEFAULT_STATE_COLUMNS)
+    kept = _kept_features(spark, bars, warmup, cfg)
+    early = F.col("trade_date") < F.lit(learn_before).cast("date")
+    policy = PL.learned(kept.where(early), columns)
+    spark.createDataFrame([policy] if policy else [], PL.POLICY).write.mode("overwrite").parquet(f"{out_dir}/policy")
+    stored = spark.read.schema(PL.POLICY).parquet(f"{out_dir}/policy").first()
+    later = kept.where(~early)
+    later = later.join(future_returns(later, (1,)), ["symbol", "bar_idx"]).where("future_1 is not null")  # all but the last bars
+    PL.trade(later, stored and stored.asDict(), columns).write.mode("overwrite").parquet(f"{out_dir}/trades")
+    return {"trades": _count(spark, f"{out_dir}/trades"), "trading": stored is not None}
+
+
 def profile_new_days(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Adds the profiles of days that ``{out_dir}/day_profiles`` lacks; returns the whole store. Ticks of stored days aren't read."""
     path = f"{out_dir}/day_profiles"
@@ -182,6 +204,13 @@ def walk_forward_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_partitioned(spark, f"{out}/folds", report["_schema"]).select("fold", "symbol", "bar_idx", "part", "close", "state")
 
 
+def train_policy_job(spark: SparkSession, data_dir: str, learn_before: str = "2026-01-01") -> DataFrame:
+    """Trades of later bars by a policy that is learned from earlier ones."""
+    out = scratch_path(spark, "policy")
+    train_policy(spark, table(spark, data_dir, "bar_archive"), out, learn_before)
+    return spark.read.parquet(f"{out}/trades")
+
+
 def recent_days_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices and sizes of trades over each symbol's latest five days, for every day, from stored profiles of single days."""
     return recent_profiles(profile_new_days(spark, table(spark, data_dir, "raw_ticks"), scratch_path(spark, "profiles")))
@@ -232,7 +261,7 @@ def bar_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="ticklake.plans.jobs", description=__doc__)
-    ap.add_argument("job", choices=["ingest", "bars", "prepare", "training", "folds", "profiles", "backtest"])
+    ap.add_argument("job", choices=["ingest", "bars", "prepare", "training", "folds", "profiles", "policy", "backtest"])
     ap.add_argument("--ticks", help="delivered tick files (Parquet or CSV)")
     ap.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     ap.add_argument("--bars", help="bar table (Parquet)")
@@ -242,6 +271,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--symbols", nargs="*", help="issue codes to keep (padding ignored); all when omitted")
     ap.add_argument("--n-rows", type=int, help="read at most this many file rows (before the symbol filter)")
     ap.add_argument("--bar-size", type=int, default=100)
+    ap.add_argument("--learn-before", help="first day that a learned policy trades")
     ap.add_argument("--warmup", type=int, default=100)
     a = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"ticklake-{a.job}").getOrCreate()
@@ -262,6 +292,8 @@ def main(argv: list[str] | None = None) -> None:
         report = training_tables(spark, spark.read.parquet(a.bars), a.out, a.warmup)
     elif a.job == "folds":
         report = walk_forward_tables(spark, spark.read.parquet(a.bars), a.out, a.warmup)
+    elif a.job == "policy":
+        report = train_policy(spark, spark.read.parquet(a.bars), a.out, a.learn_before, a.warmup)
     else:
         report = backtest(spark, spark.read.parquet(a.episodes), spark.read.parquet(a.actions),
                           spark.read.parquet(a.bars).select("symbol", "bar_idx", "close"), a.out)
