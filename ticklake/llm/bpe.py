@@ -52,7 +52,7 @@ def encode(text: str, ranks: bytes, part: int = PART) -> np.ndarray:
 def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The columns ``keep`` (default: ``doc_id``) and ``token_ids``, the ids as little-endian unsigned 32-bit integers.
 
-    Null and empty texts have no tokens (an empty value, not null). Every row gives one row.
+    Null and empty texts have no tokens (an empty value, not null). Every row gives one row, so an empty table gives none.
     """
 
     def ids(column: pa.Array) -> list[pa.Array]:

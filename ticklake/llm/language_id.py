@@ -186,6 +186,7 @@ def detect(docs: DataFrame, model: Model, text: str = "text", keep: list[str] |
     """The columns ``keep`` (default: ``doc_id``), ``lang_pred`` and ``score``, the calibrated chance of that language.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text of a model without languages.
+    An empty table gives no rows.
     """
 
     def predict(column: pa.Array) -> list:

@@ -126,6 +126,7 @@ def licensed(docs: DataFrame, known: DataFrame, id: str = "doc_id", text: str =
     its canonical wording, so a licence is found between other text and however
     its lines are wrapped. Of those that open on one line the longest counts.
     Null, empty and other texts give no row; rows with one id give one row together.
+    An empty table gives no rows.
     """
     lines = F.filter(F.transform(F.split(text, "\n"), canonical), lambda line: line != "")
     told = docs.where(F.col(text).isNotNull()).select(

@@ -231,7 +231,7 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", s
     its shared passages of ``LEAST_WORDS`` words or more; and ``removed``, those of
     them that a document with a smaller id holds too. Words are runs without
     white space, A-Z lower-cased. Rows with one id count as one document; rows
-    without an id, null, empty and short texts share nothing.
+    without an id, null, empty and short texts share nothing. An empty table gives no rows.
     """
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
     fields = [T.StructField("start", T.IntegerType()), T.StructField("size", T.IntegerType()), T.StructField("code", T.LongType())]

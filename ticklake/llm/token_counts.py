@@ -18,7 +18,7 @@ def commit(changes: DataFrame, store: str, batch: str) -> None:
     """Adds a batch of changes to the rollup at ``store``; committing a batch again has no effect on the totals.
 
     ``changes`` has the ``KEYS``, ``was`` (tokens counted before, null for a new
-    document) and ``now`` (null for a deleted one); a revised count has both. Only
+    document) and ``now`` (null for a deleted one); a revised count has both. No changes leave the totals as they are. Only
     their sums by key are stored, under a name of their own for each attempt. An attempt is marked once it is whole.
     """
     gone, here = F.col("was").isNotNull().cast("long"), F.col("now").isNotNull().cast("long")

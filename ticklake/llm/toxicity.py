@@ -116,6 +116,7 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
     """A model of the documents that ``labels`` marks 0 or 1; about ``per_class`` of each are used, chosen by a hash of the id.
 
     The choice is made before the texts are read, so only its few thousand ids travel to them.
+    Rows without a text, an id or a label teach nothing; without any others, all texts get the score 0.5.
     """
     known = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label")).where("id is not null and label in (0, 1)").distinct()
     sizes = dict(known.groupBy("label").count().collect())
@@ -129,7 +130,7 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
 def rate(docs: DataFrame, model: Model, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The columns ``keep`` (default: ``doc_id``) and ``score``, from 0 to 1, higher for texts likelier to be toxic.
 
-    Null, empty and blank texts get the score of a text without any toxic window.
+    Null, empty and blank texts get the score of a text without any toxic window. An empty table gives no rows.
     """
     return annotate(docs, text, keep or ["doc_id"], [T.StructField("score", T.DoubleType())],
                     lambda column: [np.array([model.score(t) for t in column.to_pylist()], float)])

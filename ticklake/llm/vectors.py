@@ -173,6 +173,7 @@ def near_vectors(table: DataFrame, cosine: float = 0.93, id: str = "vec_id", vec
     empty, zero or hold null or non-finite values, are linked with nothing.
     ``component_id`` is the smallest id reachable by links, the row's own
     included; a row is kept if that is its own id. Trees part the vectors down to about ``leaf`` rows.
+    An empty table gives no rows.
     """
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = table.select(F.col(id).alias("id"), F.col(vector).cast("array<float>").alias("vector"), F.col(label).cast("string").alias("part"))
