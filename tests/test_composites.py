@@ -85,6 +85,17 @@ def test_risk_adjusted_reward_never_exceeds_reward(spark, sf_mid):
     assert np.allclose(m.loc[flat, "reward_risk"], m.loc[flat, "reward"])
 
 
+def test_risk_adjusted_reward_of_a_worked_episode(spark):
+    bars = spark.createDataFrame([("A", i, c) for i, c in enumerate([100.0, 104.0, 102.0, 102.0])], "symbol string, bar_idx long, close double")
+    episodes = spark.createDataFrame([(1, "A", 0, 100)], "episode_id long, symbol string, start_idx long, max_steps int")
+    actions = spark.createDataFrame([(1, "A", 0, 1)], "episode_id long, symbol string, bar_idx long, action int")
+    found = R.risk_adjusted_reward(R.replay(episodes, actions, bars)).orderBy("step").collect()
+    # Price changes are 4, -2 and 0. The first step only buys, for 0.1. The second holds through the loss of 2, with a spread of
+    # the changes so far of sqrt(18); the third holds through no change, with one of sqrt(28 / 3).
+    assert [round(r.volatility, 9) for r in found] == [0, round(18**0.5, 9), round((28 / 3) ** 0.5, 9)]
+    assert [round(r.reward_risk, 9) for r in found] == [-0.1, round(-2 - 0.1 * 18**0.5 - 0.1 * 4, 9), round(-0.1 * (28 / 3) ** 0.5, 9)]
+
+
 def test_observation_shows_the_position_before_the_action(spark):
     episodes = spark.createDataFrame([(1, "A", 0, 100)], "episode_id long, symbol string, start_idx long, max_steps int")
     closes = [10.0, 11.0, 12.0, 12.0, 12.0]

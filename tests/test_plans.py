@@ -79,3 +79,14 @@ def test_features_take_two_python_passes_and_no_extra_shuffle(spark, sf_small):
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", final)
     assert not [e for e in exchanges if "bar_idx" in e]
     assert len(re.findall(r"FlatMapGroupsIn(?:Arrow|Pandas)", final)) <= 2
+
+
+def test_time_bars_are_hashed(spark, sf_small):
+    assert "SortAggregate" not in _plan(tq.time_bars(spark, sf_small))
+
+
+@pytest.mark.parametrize("query", [eq.portfolio_replay, tq.market_lead_lag])
+def test_market_wide_queries_join_by_key(spark, sf_small, query):
+    plan = _plan(query(spark, sf_small))
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert bad not in plan

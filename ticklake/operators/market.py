@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.expr import div
-from ticklake.operators.ticks import valid_ticks
+from ticklake.operators.bars import clock_bars, interval_ticks
 
 #: Returns are summed as decimals, so that taking a symbol's own out again leaves exactly the others'.
 EXACT = "decimal(38,18)"
@@ -17,9 +17,7 @@ def slot_returns(raw: DataFrame, seconds: int = 300) -> DataFrame:
 
     ``r`` is the change of its last price against the interval just before; null if it has no trade there on that day.
     """
-    ticks = valid_ticks(raw, chunk_us=seconds * 1_000_000)
-    last = F.max_by("price", F.struct("time_us", "transaction_id", "price", "volume"))
-    prices = ticks.groupBy("symbol", "trade_date", F.col("chunk").alias("slot")).agg(last.alias("price"))
+    prices = clock_bars(interval_ticks(raw, seconds), "slot").select("symbol", "trade_date", "slot", F.col("close").alias("price"))
     day = Window.partitionBy("symbol", "trade_date").orderBy("slot").rangeBetween(-1, -1)
     return prices.select("symbol", "trade_date", "slot", (F.col("price") / F.max("price").over(day) - 1).alias("r"))
 
