@@ -47,6 +47,12 @@ def test_sources_differ_as_by_brute_force(spark, odd_docs, monkeypatch, least):
     assert {tuple(r) for r in divergence.divergence(docs, least, 5).collect()} == expected_divergence(rows, least, 5)
 
 
+def test_words_of_one_letter_stay_apart_in_every_text_and_source(spark):
+    rows = [(f"{chr(97 + i % 26)} {chr(97 + i // 7 % 26)}", "en", f"s{i % 120}") for i in range(240)]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string").coalesce(1)
+    assert {tuple(r) for r in divergence.divergence(docs, 1, 5).collect()} == expected_divergence(rows, 1, 5)
+
+
 def expected_phrases(rows, least, top):
     counts, total = defaultdict(Counter), Counter()
     for text, lang in rows:

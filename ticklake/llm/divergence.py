@@ -33,6 +33,11 @@ PAIRS = 1 << 20
 WHOLE = 1_000_000_000
 
 
+def _keys(codes: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Keys of words within places (rows or groups). Codes are mixed once more, since a place's number can be a short word's value too."""
+    return mixed(codes) + mixed(place.astype(np.uint64) + np.uint64(1))
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of ``lang, source, term, n, docs`` sorted by term, each from as many texts as fit into memory."""
     names, held, size = {}, [], 0
@@ -52,11 +57,10 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(found.start):
                 continue
             codes = word_codes(block, found)
-            _, one, times = np.unique(mixed(codes + mixed(found.row.astype(np.uint64) + np.uint64(1))), return_index=True, return_counts=True)
+            _, one, times = np.unique(_keys(codes, found.row), return_index=True, return_counts=True)
             group = groups[block.first + found.row[one]]
             terms = cut_out(block.data, found.start[one], found.end[one])
-            key = codes[one] + mixed(group.astype(np.uint64) + np.uint64(1))
-            held.append(added_up([(key, times, np.ones(len(one), np.int64), terms, pa.array(group))], 2))
+            held.append(added_up([(_keys(codes[one], group), times, np.ones(len(one), np.int64), terms, pa.array(group))], 2))
             size += len(held[-1][0])
             if size >= POSTINGS:
                 held = [added_up(held, 2)]
