@@ -91,6 +91,24 @@ def test_shared_passages_are_found_wherever_they_stand(spark):
     assert all(i <= r.start and r.end <= i + 55 for i, row in found.items() for r in row.ranges)
 
 
+def test_paragraphs_with_a_common_phrase_meet_only_if_they_may_be_similar():
+    draw = np.random.default_rng(4)
+    phrase = draw.integers(1, 2**62, 12)
+    sets = [np.append(phrase, draw.integers(1, 2**62, 4)) for _ in range(500)]
+    sets += [np.append(s[:-1], draw.integers(1, 2**62, 1)) for s in sets]
+    flat, opening, count = np.concatenate(sets), np.arange(1000) * 16, passages.bands(0.8)
+    held = np.bincount(flat % passages.COUNTERS, minlength=passages.COUNTERS)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), pa.ListArray.from_arrays(np.append(opening, len(flat)).astype(np.int32), flat)],
+                                       names=["code", "shingles"])
+    on_key = {}
+    for part in passages._spread(count, held, 0.8)([batch]):
+        for key, code in zip(part["key"].to_pylist(), part["code"].to_pylist()):
+            on_key.setdefault(key, set()).add(code)
+    assert max(map(len, on_key.values())) == 2
+    met = np.any([key[:500] == key[500:] for key in passages._keys(flat.view(np.uint64), opening, count)], axis=0)
+    assert met.sum() > 490 and all({i, i + 500} in on_key.values() for i in np.flatnonzero(met))
+
+
 def test_long_texts_encode_as_in_one_piece(told):
     ranks = bpe.rank_file()
     text = " ".join(t for _, t in told) + "  two  blanks\n\n it's 12 " + "é" * 500

@@ -8,7 +8,8 @@ any run of some fifty words holds whole paragraphs (13 words on average).
 Copies of a paragraph have one content code. Near copies meet in a MinHash band.
 Most that meet are ruled out by the parities of their shingles. For the others the
 texts are read again, a Bloom filter of fixed size picks their shingles, and those
-on one key are linked by exact Jaccard similarity, with one link at most for each.
+that share a key and one of their rarest shingles are linked by exact Jaccard
+similarity, with one link at most for each.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ SHINGLE = 5
 #: A repeated run of fewer words, such as a licence line, is left alone.
 LEAST_WORDS = 14
 FILTER_BITS = 1 << 26
-#: Paragraphs on one key whose parities are compared with each other.
+#: Paragraphs on one key whose parities are compared with each other; a shingle in no more of them is rare.
 FEW = 32
+#: Counters of how common shingles are.
+COUNTERS = 1 << 20
 _COUNT = np.uint64(56)
 
 
@@ -136,15 +139,48 @@ def _possible(similarity: float) -> Callable:
     return run
 
 
-def _spread(count: int) -> Callable:
-    """The sets of shingles with the key of each band."""
+def _common(sets: DataFrame) -> np.ndarray:
+    """How many sets hold a shingle, in a table of fixed size that several shingles may share; few holders count as none."""
+    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy(F.pmod("shingle", F.lit(COUNTERS)).alias("at")).count()
+    table = np.zeros(COUNTERS, np.int64)
+    for at, held in counts.where(F.col("count") > FEW).toLocalIterator():
+        table[at] = held
+    return table
+
+
+def _rarest(shingles: np.ndarray, of: np.ndarray, held: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of every set, and the set of each: any two sets of this similarity have one of them in common.
+
+    Similar sets differ in few shingles. In an order that all sets share, one set's first shingles, one more than may
+    be missing from the other, therefore meet those of the other.
+    """
+    order = np.lexsort((shingles, held[(shingles.view(np.int64) % len(held))], of))
+    shingles, of = shingles[order], of[order]
+    new = np.append(True, (np.diff(of) != 0) | (shingles[1:] != shingles[:-1]))[:len(of)]
+    shingles, of = shingles[new], of[new]
+    size = np.bincount(of)
+    place = np.arange(len(of)) - (np.cumsum(size) - size)[of]
+    first = place <= size[of] - np.ceil(similarity * size[of] - 1e-9)
+    return shingles[first], of[first]
+
+
+def _spread(count: int, held: np.ndarray, similarity: float) -> Callable:
+    """The sets of shingles with a key for each band and each of their rarest shingles.
+
+    A common phrase gives many different paragraphs one MinHash value; their rarest shingles keep them apart.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            opening = batch.column(1).offsets.to_numpy()[:-1] - batch.column(1).offsets[0].as_py()
+            sets = batch.column(1)
+            opening = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
             if len(opening):
-                for key in _keys(batch.column(1).flatten().to_numpy().view(np.uint64), opening, count):
-                    yield pa.RecordBatch.from_arrays([*_signed(key), *batch.columns], names=["key", "code", "shingles"])
+                shingles = sets.flatten().to_numpy().view(np.uint64)
+                of = np.repeat(np.arange(len(opening)), np.diff(np.append(opening, len(shingles))))
+                rare, own = _rarest(shingles, of, held, similarity)
+                rows = batch.take(pa.array(own))
+                for key in _keys(shingles, opening, count):
+                    yield pa.RecordBatch.from_arrays([*_signed(mixed(key[own] ^ rare)), *rows.columns], names=["key", "code", "shingles"])
 
     return run
 
@@ -177,10 +213,10 @@ def _linked(similarity: float) -> Callable:
             links = []
             for key, code, own in zip(*(c.to_pylist() for c in batch.columns)) if batch else [(None, None, ())]:
                 if key != last:
-                    links += joined(codes, sets, similarity) if len(codes) > 1 else ()
+                    links += joined(codes, [set(s) for s in sets], similarity) if len(codes) > 1 else ()
                     last, codes, sets = key, [], []
                 codes.append(code)
-                sets.append(set(own))
+                sets.append(own)
             a, b = zip(*links) if links else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
@@ -218,8 +254,8 @@ def near_paragraphs(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
         texts.mapInArrow(_banded(count), "key long, code long, parity long").repartition("key")
         .sortWithinPartitions("key", "code").mapInArrow(_possible(similarity), "code long").distinct(), "near-paragraphs")
     known = texts.mapInArrow(_wanted(_filter(codes)), "code long, shingles array<long>")
-    sets = known.join(codes, "code").groupBy("code").agg(F.first("shingles").alias("shingles"))
-    return sets.mapInArrow(_spread(count), "key long, code long, shingles array<long>").repartition("key").sortWithinPartitions(
+    sets = written(known.join(codes, "code").groupBy("code").agg(F.first("shingles").alias("shingles")), "near-shingles")
+    return sets.mapInArrow(_spread(count, _common(sets), similarity), "key long, code long, shingles array<long>").repartition("key").sortWithinPartitions(
         "key").mapInArrow(_linked(similarity), "a long, b long")
 
 
