@@ -49,6 +49,16 @@ def _random_ticks(seed: int, n: int):
     return rows
 
 
+def test_large_tick_tables_are_dealt_among_more_tasks(spark, monkeypatch):
+    raw = _raw_ticks(spark, _random_ticks(9, 900))
+    few = T.valid_ticks(raw, counted=True)
+    want = tq.tick_numbers(few).collect()
+    monkeypatch.setattr(T, "TASK_ROWS", 50)
+    many = T.valid_ticks(raw, counted=True)
+    assert many.rdd.getNumPartitions() == 18 > few.rdd.getNumPartitions()
+    assert sorted(tq.tick_numbers(many).collect()) == sorted(want)
+
+
 def _walk(ticks: pd.DataFrame, threshold: float) -> pd.Series:
     """The sequential bar counter: add, and on reaching the threshold start the next bar at 0."""
     out = []

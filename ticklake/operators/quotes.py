@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.expr import div, time_us
 from ticklake.operators.numbering import PART_KEYS
-from ticklake.operators.ticks import CHUNK_US, TICK_ORDER, parse_ticks
+from ticklake.operators.ticks import CHUNK_US, TICK_ORDER, dealt, parse_ticks, tasks_for
 
 #: A price this close to the middle of the quote tells nothing about the trade's side.
 AT_MIDDLE = 0.00001
@@ -28,7 +28,7 @@ def _in_order(raw: DataFrame, quotes: DataFrame) -> DataFrame:
     """Distinct valid trades and usable quotes with ``_n``, their place in the chunk; ``_quote``, the last one so far;
     and ``_move``, the sign of the last change of price within the chunk."""
     keyed = usable_quotes(quotes).withColumn("chunk", F.floor(F.col("quote_us") / F.lit(CHUNK_US)))
-    both = parse_ticks(raw).unionByName(keyed, allowMissingColumns=True).repartition(*PART_KEYS).distinct()
+    both = dealt(parse_ticks(raw).unionByName(keyed, allowMissingColumns=True), PART_KEYS, tasks_for(raw, quotes)).distinct()
     both = both.withColumns({"time_us": F.coalesce("quote_us", time_us(F.col("time"))), "session_int": F.expr("try_cast(session AS INT)")})
     # A quote holds for later trades only: at the same time the trade comes first.
     chunk = Window.partitionBy(*PART_KEYS).orderBy("time_us", F.col("quote_us").isNotNull(), "quote_id", *TICK_ORDER[1:])

@@ -80,7 +80,7 @@ def ingest_ticks(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict:
 def tick_bar_job(spark: SparkSession, raw: DataFrame, out_dir: str, bar_size: int = 100) -> dict:
     """Tick bars written per symbol to ``{out_dir}/bars``; a rerun replaces a symbol's bars. Reports this run's ticks and bars."""
     run = Observation()
-    bars = B.tick_bars(T.valid_ticks(raw), bar_size).select(*JOB_BAR_COLUMNS).observe(
+    bars = B.tick_bars(T.valid_ticks(raw, counted=True), bar_size).select(*JOB_BAR_COLUMNS).observe(
         run, F.coalesce(F.sum("tick_count"), F.lit(0)).alias("ticks_in"), F.count(F.lit(1)).alias("bars_out"))
     schema = write_partitioned(bars, f"{out_dir}/bars", ["symbol"])
     return {**run.get, "_schema": schema}
