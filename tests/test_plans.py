@@ -10,7 +10,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from ticklake.operators.signals import feature_signals
 from ticklake.plans import bar_queries as bq
 from ticklake.plans import episode_queries as eq
 from ticklake.plans import tick_queries as tq
@@ -90,3 +92,12 @@ def test_market_wide_queries_join_by_key(spark, sf_small, query):
     plan = _plan(query(spark, sf_small))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert bad not in plan
+
+
+def test_signals_send_bars_once_for_each_feature(spark):
+    features, horizons = [f"x{i}" for i in range(5)], (1, 5, 20, 100)
+    names = [*features, *[f"future_{h}" for h in horizons]]
+    table = spark.range(50).select(F.lit("a").alias("symbol"), *[F.rand(i).alias(c) for i, c in enumerate(names)])
+    plan = feature_signals(table, features, horizons)._jdf.queryExecution().optimizedPlan().toString()
+    made = [line.count("struct(name, ") for line in plan.splitlines() if "Generate explode" in line]
+    assert max(made) == len(features) and "struct(feature, " not in plan
