@@ -147,3 +147,14 @@ def test_partitioned_writes_make_few_files(spark, sf_small, tmp_path):
     bars = table(spark, sf_small, "bar_archive").repartition(8)
     write_partitioned(bars, str(tmp_path / "bars"), ["symbol"])
     assert len(list((tmp_path / "bars").glob("symbol=*/*.parquet"))) == bars.select("symbol").distinct().count()
+
+
+def test_bars_after_warmup_stay_where_they_are_stored(spark, tmp_path):
+    rows = [(s, i, float(i)) for s, n in (("1301", 6), ("7203", 2)) for i in range(n)]
+    for name, more in (("unique", []), ("repeated", [("1301", 5, 50.0), ("1301", 0, 0.0)])):
+        spark.createDataFrame(rows + more, "symbol string, bar_idx long, close double").write.parquet(str(tmp_path / name))
+        kept = jobs.after_warmup(spark, spark.read.parquet(str(tmp_path / name)), 3)
+        assert sorted((r["symbol"], r["bar_idx"]) for r in kept.collect()) == [("1301", 3), ("1301", 4), ("1301", 5)]
+        if name == "unique":
+            plan = kept.select("close")._jdf.queryExecution().optimizedPlan().toString()
+            assert "dropDuplicates" not in plan and "first(close" not in plan

@@ -86,14 +86,30 @@ def tick_bar_job(spark: SparkSession, raw: DataFrame, out_dir: str, bar_size: in
     return {**run.get, "_schema": schema}
 
 
+def after_warmup(spark: SparkSession, stored: DataFrame, warmup: int) -> DataFrame:
+    """A stored bar table without each symbol's first ``warmup`` bars, with one row a bar. Only rows of repeated bars are exchanged."""
+    keys = ["symbol", "bar_idx"]
+    path = f"{scratch_path(spark, 'bar-counts')}/counts"
+    stored.groupBy(*keys).agg(F.count("*").alias("n")).write.parquet(path)
+    counts = spark.read.parquet(path)
+    firsts = FT.warmup_skip(counts.select(*keys), warmup).groupBy("symbol").agg(F.min("bar_idx").alias("_first"))
+    kept = stored.join(F.broadcast(firsts), "symbol").where("bar_idx >= _first").drop("_first")  # one row a symbol
+    repeated = counts.where("n > 1").select(*keys)
+    if repeated.isEmpty():
+        return kept
+    one_each = kept.join(repeated, keys, "left_semi").dropDuplicates(keys).hint("rebalance", F.col("symbol"))
+    return kept.join(repeated, keys, "left_anti").unionByName(one_each)
+
+
 def training_tables(spark: SparkSession, bars: DataFrame, out_dir: str, warmup: int = 100,
                     cfg: FT.FeatureConfig = FT.FeatureConfig()) -> dict:
     """Bars to the feature table and the state table (default 27 columns, after warm-up)."""
     feats = FT.all_features(bars, cfg)
-    schema = write_partitioned(feats, f"{out_dir}/features", ["symbol"])
+    # Features come in whole blocks of a symbol's bars, and the states in the files of these.
+    schema = write_partitioned(feats, f"{out_dir}/features", ["symbol"], together=True)
     stored = read_partitioned(spark, f"{out_dir}/features", schema)
-    state = N.state_vector(FT.warmup_skip(stored, warmup), list(DEFAULT_STATE_COLUMNS))
-    state_schema = write_partitioned(state.select("symbol", "bar_idx", "close", "state"), f"{out_dir}/state", ["symbol"])
+    state = N.state_vector(after_warmup(spark, stored, warmup), list(DEFAULT_STATE_COLUMNS))
+    state_schema = write_partitioned(state.select("symbol", "bar_idx", "close", "state"), f"{out_dir}/state", ["symbol"], together=True)
     return {"feature_rows": stored.count(), "state_rows": _count(spark, f"{out_dir}/state", state_schema),
             "_schema": state_schema}
 
