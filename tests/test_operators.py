@@ -300,3 +300,9 @@ def test_ranks_with_many_equal_values_and_nulls(spark):
     assert len(got) == len(frame)
     assert got["_rank"].astype(float).equals(want.rename("_rank"))
     assert (got["_n"].dropna() == frame.groupby("symbol")["x"].transform("count")[got["_n"].notna().to_numpy()].to_numpy()).all()
+
+
+def test_summaries_of_threshold_bars_are_dealt_like_their_ticks(spark, sf_small):
+    ticks = T.valid_ticks(spark.read.parquet(f"{sf_small}/raw_ticks.parquet"))
+    plan = TB.volume_bars(ticks, 50_000, tasks=13)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [symbol#" in plan and plan.count(", 13") >= 3

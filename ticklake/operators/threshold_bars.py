@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.expr import div
-from ticklake.operators.ticks import TICK_ORDER
+from ticklake.operators.ticks import TICK_ORDER, dealt
 
 PART = ["symbol", "trade_date", "chunk"]
 
@@ -78,7 +78,7 @@ def map_chunks(ticks: DataFrame, per_region, schema: str) -> DataFrame:
     return ticks.sortWithinPartitions(*PART, *TICK_ORDER).mapInPandas(run, schema)
 
 
-def map_groups(df: DataFrame, keys: list[str], order: list[str], per_group, schema: str) -> DataFrame:
+def map_groups(df: DataFrame, keys: list[str], order: list[str], per_group, schema: str, tasks: int | None = None) -> DataFrame:
     """Runs ``per_group`` over every ``keys`` group of ``df`` (rows in ``order``), many groups per task.
 
     The rows are hash-partitioned by ``keys`` and sorted within partitions, so
@@ -89,7 +89,7 @@ def map_groups(df: DataFrame, keys: list[str], order: list[str], per_group, sche
         for pdf in _whole_groups(batches, keys):
             yield pd.concat([per_group(g) for _, g in pdf.groupby(keys, sort=False)], ignore_index=True)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
+    return dealt(df, keys, tasks).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
 
 
 def _chunk_bounds(pdf: pd.DataFrame):
@@ -315,12 +315,12 @@ ASSIGNED_SCHEMA = (
 )
 
 
-def threshold_bar_numbers(ticks: DataFrame, measure, threshold: float) -> DataFrame:
+def threshold_bar_numbers(ticks: DataFrame, measure, threshold: float, tasks: int | None = None) -> DataFrame:
     """Ticks with ``_bar``: their bar number under the reset rule, per symbol.
 
     ``ticks`` are valid distinct ticks partitioned by ``(symbol, trade_date,
     chunk)``; ``measure`` is the column added to the counter per tick, exact to
-    four decimals.
+    four decimals. A chunk's summary can be as long as the chunk, so the summaries are dealt among as many ``tasks`` as the ticks.
     """
     if threshold <= 0:
         raise ValueError("threshold must be positive")
@@ -328,19 +328,20 @@ def threshold_bar_numbers(ticks: DataFrame, measure, threshold: float) -> DataFr
     t = ticks.withColumn("_m", F.round(measure * UNITS).cast("long"))
     cols = ["symbol", "trade_date", "chunk", "_m", *TICK_ORDER]
     day_keys = ["symbol", "trade_date"]
-    summaries = map_chunks(t.select(*cols), _summaries(threshold), SUMMARY_SCHEMA).repartition(*day_keys)
-    days = map_groups(summaries, day_keys, ["chunk", "_cand_cs"], _compose_day(threshold), DAY_SUMMARY_SCHEMA)
+    summaries = map_chunks(t.select(*cols), _summaries(threshold), SUMMARY_SCHEMA)
+    summaries = dealt(summaries, day_keys, tasks)
+    days = map_groups(summaries, day_keys, ["chunk", "_cand_cs"], _compose_day(threshold), DAY_SUMMARY_SCHEMA, tasks)
     day_entries = map_groups(days, ["symbol"], ["trade_date", "_cand_cs"], _fold(threshold, "trade_date"),
-                             DAY_ENTRY_SCHEMA)
+                             DAY_ENTRY_SCHEMA, tasks)
     starts = day_entries.select(*day_keys, F.col("_c_in").alias("_start_c"), F.col("_done").alias("_start_done"))
     entries = map_groups(summaries.join(starts, day_keys), day_keys, ["chunk", "_cand_cs"],
-                         _fold(threshold, "chunk"), ENTRY_SCHEMA)
+                         _fold(threshold, "chunk"), ENTRY_SCHEMA, tasks)
     joined = t.join(entries, PART)
     return map_chunks(joined.select(*cols, "_c_in", "_done"), _assign(threshold), ASSIGNED_SCHEMA)
 
 
-def _threshold_bars(ticks: DataFrame, measure, threshold: int, idx_name: str, dollar: bool) -> DataFrame:
-    numbered = threshold_bar_numbers(ticks, measure, threshold)
+def _threshold_bars(ticks: DataFrame, measure, threshold: int, idx_name: str, dollar: bool, tasks: int | None) -> DataFrame:
+    numbered = threshold_bar_numbers(ticks, measure, threshold, tasks)
     # Day, chunk of the day (below 2^17) and position in the chunk (below 2^30) as one number: with an order of
     # fixed width the bars are built by hashing, without a sort.
     o = F.unix_date("trade_date").cast("long") * F.lit(1 << 47) + F.col("chunk") * F.lit(1 << 30) + F.col("_ord")
@@ -362,17 +363,17 @@ def _threshold_bars(ticks: DataFrame, measure, threshold: int, idx_name: str, do
     return bars.withColumn("bar_return", div(F.col("close") - F.col("open"), F.col("open")))
 
 
-def volume_bars(ticks: DataFrame, threshold: float = 10_000) -> DataFrame:
+def volume_bars(ticks: DataFrame, threshold: float = 10_000, tasks: int | None = None) -> DataFrame:
     """Bars cut when the running share volume reaches ``threshold`` (counter restarts at 0)."""
-    return _threshold_bars(ticks, F.col("volume"), threshold, "volume_bar_idx", False).select(
+    return _threshold_bars(ticks, F.col("volume"), threshold, "volume_bar_idx", False, tasks).select(
         "symbol", "volume_bar_idx", "open", "high", "low", "close", "volume", "tick_count", "date",
         "time_start_us", "time_end_us", "session", "bar_return",
     )
 
 
-def dollar_bars(ticks: DataFrame, threshold: float = 50_000_000) -> DataFrame:
+def dollar_bars(ticks: DataFrame, threshold: float = 50_000_000, tasks: int | None = None) -> DataFrame:
     """Bars cut when the running traded value (price times shares) reaches ``threshold``."""
-    return _threshold_bars(ticks, F.col("price") * F.col("volume"), threshold, "dollar_bar_idx", True).select(
+    return _threshold_bars(ticks, F.col("price") * F.col("volume"), threshold, "dollar_bar_idx", True, tasks).select(
         "symbol", "dollar_bar_idx", "open", "high", "low", "close", "volume", "dollar_value", "tick_count",
         "time_start_us", "time_end_us", "bar_return",
     )
